@@ -79,3 +79,20 @@ def uuid_v1_arrival(uuid_text: str | Column) -> Column:
     ticks = F.conv(hex_ticks, 16, 10).cast("long")
     micros = F.floor((ticks - F.lit(UUID_EPOCH_OFFSET_TICKS)) / 10).cast("long")
     return F.when(u.rlike(UUID_V1_SHAPE), F.timestamp_micros(micros))
+
+
+def utc_text(ts: str | Column, pattern: str, session_tz: str) -> Column:
+    """Format a TIMESTAMP as UTC wall-clock text whatever the session time zone.
+
+    ``date_format`` renders in the session zone; shifting by that zone first
+    makes the rendering show UTC.
+    """
+    c = _col(ts)
+    if session_tz.upper() not in ("UTC", "Z", "GMT", "ETC/UTC", "+00:00"):
+        c = F.to_utc_timestamp(c, session_tz)
+    return F.date_format(c, pattern)
+
+
+def utc_midnight(date: str | Column) -> Column:
+    """The TIMESTAMP of a DATE's 00:00:00 UTC."""
+    return F.timestamp_seconds(F.unix_date(_col(date)).cast("long") * 86400)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from adfunnel.operators.events import STAGES
 
-_IS_CLICK = F.col("custom_track") == F.lit("click")
+def _is_click() -> Column:
+    return F.col("custom_track") == F.lit("click")
 
 
 def _count_stage(stage: str) -> Column:
@@ -27,7 +28,7 @@ def stage_totals() -> list[Column]:
         _count_stage("conversion").alias("conversions"),
         _count_stage("qualified").alias("qualified"),
         _count_stage("unqualified").alias("unqualified"),
-        F.coalesce(F.sum(F.when(_IS_CLICK, F.coalesce(F.col("bid"), F.lit(0)).cast("long"))),
+        F.coalesce(F.sum(F.when(_is_click(), F.coalesce(F.col("bid"), F.lit(0)).cast("long"))),
                    F.lit(0).cast("long")).alias("spend_long"),
     ]
 
@@ -91,7 +92,7 @@ def top_jobs_by_spend(events: DataFrame, k: int = 10) -> DataFrame:
     The ``row_number() <= k`` filter lets Spark keep only each task's local top
     ``k`` per day before the shuffle.
     """
-    clicks = events.where(_IS_CLICK)
+    clicks = events.where(_is_click())
     per_job = clicks.groupBy("date", "job_id").agg(
         F.sum(F.coalesce(F.col("bid"), F.lit(0)).cast("long")).alias("spend_long"),
         F.count(F.lit(1)).alias("clicks"))
@@ -114,7 +115,7 @@ def hourly_traffic_profile(events: DataFrame) -> DataFrame:
 
 def unique_users_per_job(events: DataFrame) -> DataFrame:
     """Exact distinct users per job and day, overall and among clickers."""
-    per_user = events.groupBy("job_id", "date", "uid").agg(F.max(_IS_CLICK).alias("clicked"))
+    per_user = events.groupBy("job_id", "date", "uid").agg(F.max(_is_click()).alias("clicked"))
     agg = per_user.groupBy("job_id", "date").agg(
         F.count("uid").alias("users"),
         F.count_if(F.col("uid").isNotNull() & F.col("clicked")).alias("clicking_users"))
@@ -144,8 +145,8 @@ def spend_rollup(events: DataFrame, job: DataFrame) -> DataFrame:
     filled = (events.withColumn("campaign_id", F.coalesce("campaign_id", F.lit(0)))
               .withColumn("publisher_id", F.coalesce("publisher_id", F.lit(0))))
     per_job = filled.groupBy("job_id", "campaign_id", "publisher_id").agg(
-        F.count_if(_IS_CLICK).alias("clicks"),
-        F.coalesce(F.sum(F.when(_IS_CLICK, F.coalesce(F.col("bid"), F.lit(0)).cast("long"))),
+        F.count_if(_is_click()).alias("clicks"),
+        F.coalesce(F.sum(F.when(_is_click(), F.coalesce(F.col("bid"), F.lit(0)).cast("long"))),
                    F.lit(0).cast("long")).alias("spend_long"))
     attributed = per_job.join(job_companies(job), "job_id", "left")
     rolled = attributed.rollup("company_id", "campaign_id", "publisher_id").agg(
@@ -180,7 +181,7 @@ def click_spike_hours(events: DataFrame, min_cells: int = 24, sigmas: float = 3.
     least ``min_cells`` cells are judged. A job has at most one cell per hour
     of the period, so its window partition stays small however hot the job is.
     """
-    cells = events.where(_IS_CLICK).groupBy("job_id", "date", "hour").agg(
+    cells = events.where(_is_click()).groupBy("job_id", "date", "hour").agg(
         F.count(F.lit(1)).alias("clicks"))
     w = Window.partitionBy("job_id")
     stats = cells.select("*", F.count(F.lit(1)).over(w).alias("cells"),
@@ -194,7 +195,7 @@ def click_spike_hours(events: DataFrame, min_cells: int = 24, sigmas: float = 3.
 def weekly_company_trend(events: DataFrame, job: DataFrame) -> DataFrame:
     """Weekly spend per employer with the spend of the week seven days earlier and the change."""
     per_job = events.groupBy("job_id", F.trunc("date", "week").alias("week_start")).agg(
-        F.coalesce(F.sum(F.when(_IS_CLICK, F.coalesce(F.col("bid"), F.lit(0)).cast("long"))),
+        F.coalesce(F.sum(F.when(_is_click(), F.coalesce(F.col("bid"), F.lit(0)).cast("long"))),
                    F.lit(0).cast("long")).alias("spend_long"))
     weekly = (per_job.join(job_companies(job), "job_id", "left")
               .groupBy("company_id", "week_start").agg(F.sum("spend_long").alias("spend_long"))
