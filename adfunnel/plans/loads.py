@@ -238,8 +238,7 @@ def catch_up_loads_job(spark: SparkSession, folder: str) -> DataFrame:
     tracking, job = _inputs(spark, folder)
     facts = warehouse_copy(spark, folder)
     ids = catch_up(tracking, job, facts)
-    live = facts.loads()
-    return facts._read_entries([live[i] for i in ids if i in live])
+    return facts.read_loads(ids)
 
 
 def full_rebuild_job(spark: SparkSession, folder: str) -> DataFrame:

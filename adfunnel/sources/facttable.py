@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adfunnel.schemas import FACT_COLUMN_NAMES, FACT_SCHEMA
+from adfunnel.schemas import FACT_SCHEMA
 
 
 class CommitConflict(RuntimeError):
@@ -84,13 +84,16 @@ class HadoopFiles:
         return True
 
 
-class FactTable:
-    """An hourly fact table with atomic, replayable loads (see the module notes)."""
+class ManifestTable:
+    """A Parquet table made of named entries (loads, buckets) committed through manifests."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 partition_cols: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = HadoopFiles(spark, self.root)
+        self.schema = schema
+        self.partition_cols = partition_cols
 
     # -- manifests -------------------------------------------------------------
     @property
@@ -106,17 +109,17 @@ class FactTable:
         return n, json.loads(self.files.read_text(f"{self._manifest_dir}/{n}.json"))
 
     def _commit(self, change) -> dict:
-        """Apply ``change(loads) -> loads`` and commit it as the next manifest."""
+        """Apply ``change(entries) -> entries`` and commit it as the next manifest."""
         for _ in range(20):
             n, manifest = self._latest()
-            loads = change(dict(manifest["loads"]))
-            text = json.dumps({"loads": loads}, sort_keys=True)
+            entries = change(dict(manifest["loads"]))
+            text = json.dumps({"loads": entries}, sort_keys=True)
             if self.files.create_exclusive(f"{self._manifest_dir}/{n + 1}.json", text):
-                return loads
+                return entries
         raise CommitConflict(f"could not commit to {self.root}")
 
     def loads(self) -> dict[str, dict]:
-        """Live loads: load id -> {"path": folder, "layout": "managed" | "flat"}."""
+        """Live entries: id -> {"path": folder, "layout": "managed" | "flat"}."""
         return self._latest()[1]["loads"]
 
     def exists(self) -> bool:
@@ -124,38 +127,44 @@ class FactTable:
 
     # -- reading ---------------------------------------------------------------
     def _read_entries(self, entries: list[dict]) -> DataFrame:
+        names = [f.name for f in self.schema.fields]
         managed = [e["path"] for e in entries if e["layout"] == "managed"]
         flat = [e["path"] for e in entries if e["layout"] == "flat"]
         parts = []
         if managed:
-            schema = T.StructType([*FACT_SCHEMA.fields, T.StructField("attempt", T.StringType()),
+            schema = T.StructType([*self.schema.fields, T.StructField("attempt", T.StringType()),
                                    T.StructField("load", T.StringType())])
             parts.append(self.spark.read.schema(schema).option("basePath", f"{self.root}/data")
-                         .parquet(*managed).select(*FACT_COLUMN_NAMES))
+                         .parquet(*managed).select(*names))
         for path in flat:
             parts.append(self.spark.read.parquet(path).select(
-                *[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields]))
+                *[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]))
         if not parts:
-            return self.spark.createDataFrame([], FACT_SCHEMA)
+            return self.spark.createDataFrame([], self.schema)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
     def read(self) -> DataFrame:
-        """All rows of the committed loads."""
+        """All rows of the committed entries."""
         return self._read_entries(list(self.loads().values()))
 
     def read_load(self, load_id: str) -> DataFrame:
         entry = self.loads().get(load_id)
         return self._read_entries([entry] if entry else [])
 
+    def read_loads(self, load_ids: list[str]) -> DataFrame:
+        live = self.loads()
+        return self._read_entries([live[i] for i in load_ids if i in live])
+
     # -- writing ---------------------------------------------------------------
     def _write_attempt(self, rows: DataFrame, load_col) -> dict[str, str]:
-        """Write rows into a new attempt folder, one sub-folder per load; returns load -> folder."""
+        """Write rows into a new attempt folder, one sub-folder per entry; returns id -> folder."""
         path = f"{self.root}/data/attempt={uuid.uuid4().hex}"
-        (rows.select(*FACT_COLUMN_NAMES, load_col.alias("load"))
-         .write.partitionBy("load", "date").parquet(path))
+        names = [f.name for f in self.schema.fields]
+        (rows.select(*names, load_col.cast("string").alias("load"))
+         .write.partitionBy("load", *self.partition_cols).parquet(path))
         written = {}
         for name in self.files.list_names(path):
             if name.startswith("load="):
@@ -163,30 +172,38 @@ class FactTable:
         return written
 
     def write_load(self, rows: DataFrame, load_id: str) -> None:
-        """Write one load and make it visible atomically, replacing an earlier attempt of it."""
+        """Write one entry and make it visible atomically, replacing an earlier attempt of it."""
         self.write_loads(rows.withColumn("_load", F.lit(load_id)), "_load", [load_id])
 
     def write_loads(self, rows: DataFrame, load_col: str, load_ids: list[str]) -> None:
-        """Write several loads in one job (``rows[load_col]`` names each row's load) and commit
+        """Write several entries in one job (``rows[load_col]`` names each row's entry) and commit
         them together. Every id in ``load_ids`` is replaced; an id without rows is dropped."""
         written = self._write_attempt(rows, F.col(load_col))
+        dropped = {str(i) for i in load_ids}
 
         def change(loads):
-            out = {k: v for k, v in loads.items() if k not in load_ids}
+            out = {k: v for k, v in loads.items() if k not in dropped}
             out.update({k: {"path": p, "layout": "managed"} for k, p in written.items()})
             return out
         self._commit(change)
 
     def replace(self, rows: DataFrame, load_id: str) -> None:
-        """Replace the whole table with ``rows`` as one load, atomically."""
+        """Replace the whole table with ``rows`` as one entry, atomically."""
         written = self._write_attempt(rows, F.lit(load_id))
         self._commit(lambda loads: {k: {"path": p, "layout": "managed"} for k, p in written.items()})
 
     def adopt(self, path: str, load_id: str = "adopted") -> None:
-        """Take an existing Parquet fact table (``date`` as a column) in as one load, without copying."""
+        """Take an existing Parquet table in as one entry, without copying."""
         self._commit(lambda loads: {**loads, load_id: {"path": path, "layout": "flat"}})
 
 
+class FactTable(ManifestTable):
+    """An hourly fact table with atomic, replayable loads, partitioned by date within each load."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, FACT_SCHEMA, ("date",))
+
+
 def checkpoint_of(facts: DataFrame, default) -> DataFrame:
     """One row: the newest ``Last_Updated_At``, or ``default`` when there are no rows."""
     return facts.agg(F.coalesce(F.max("Last_Updated_At"), F.lit(default)).alias("sink_high_water"))
