@@ -77,7 +77,8 @@ def uuid_v1_arrival(uuid_text: str | Column) -> Column:
     u = _col(uuid_text)
     hex_ticks = F.concat(F.substring(u, 16, 3), F.substring(u, 10, 4), F.substring(u, 1, 8))
     ticks = F.conv(hex_ticks, 16, 10).cast("long")
-    micros = F.floor((ticks - F.lit(UUID_EPOCH_OFFSET_TICKS)) / 10).cast("long")
+    since_epoch = (ticks - F.lit(UUID_EPOCH_OFFSET_TICKS)).cast("decimal(20,0)")
+    micros = F.floor(since_epoch / F.lit(10)).cast("long")
     return F.when(u.rlike(UUID_V1_SHAPE), F.timestamp_micros(micros))
 
 

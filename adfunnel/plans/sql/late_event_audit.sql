@@ -3,8 +3,8 @@ WITH ev AS (
     SELECT DISTINCT create_time, custom_track,
            CAST(substr(ts, 1, 10) AS DATE) AS date, CAST(substr(ts, 12, 2) AS INTEGER) AS hour,
            strptime(ts, '%Y-%m-%d %H:%M:%S') AS event_time,
-           make_timestamp(CAST(floor((CAST(('0x' || substr(create_time, 16, 3) || substr(create_time, 10, 4) || substr(create_time, 1, 8)) AS BIGINT)
-                                   - 122192928000000000) / 10) AS BIGINT)) AS arrival
+           make_timestamp((CAST(('0x' || substr(create_time, 16, 3) || substr(create_time, 10, 4) || substr(create_time, 1, 8)) AS BIGINT)
+                                   - 122192928000000000) // 10) AS arrival
     FROM tracking
     WHERE job_id IS NOT NULL
       AND custom_track IN ('click', 'conversion', 'qualified', 'unqualified')
