@@ -18,7 +18,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.functions.timeparse import event_date, event_hour, event_time, is_valid_ts
+from adfunnel.functions.timeparse import (event_date, event_hour, event_time, is_valid_ts,
+                                          valid_event_date, valid_event_hour, valid_event_time)
 
 # The four funnel stages, exactly as the tracking log writes them.
 STAGES = ("click", "conversion", "qualified", "unqualified")
@@ -50,8 +51,15 @@ def filter_stage(df: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
     return df.where(F.col("custom_track").isin(*stages))
 
 
-def with_event_time(df: DataFrame, ts_col: str = "ts") -> DataFrame:
-    """Add ``event_time`` (UTC TIMESTAMP), ``date`` and ``hour``; all NULL for unusable text."""
+def with_event_time(df: DataFrame, ts_col: str = "ts", known_valid: bool = False) -> DataFrame:
+    """Add ``event_time`` (UTC TIMESTAMP), ``date`` and ``hour``; all NULL for unusable text.
+
+    With ``known_valid`` the rows already passed ``is_valid_ts`` and the text is
+    not checked again.
+    """
+    if known_valid:
+        return df.withColumns({"event_time": valid_event_time(ts_col),
+                               "date": valid_event_date(ts_col), "hour": valid_event_hour(ts_col)})
     return df.withColumns({
         "event_time": event_time(ts_col),
         "date": event_date(ts_col),
@@ -88,23 +96,28 @@ def fill_click_bids(df: DataFrame) -> DataFrame:
 def clean_events(tracking: DataFrame, columns: Iterable[str] = FUNNEL_COLUMNS, *,
                  require_job: bool = True, stages_only: bool = False,
                  valid_ts_only: bool = True, where: Column | None = None,
+                 prefilter: Column | None = None,
                  dedupe: bool = True, keep_ts: bool = False) -> DataFrame:
     """Distinct events with parsed time, optionally restricted.
 
     The output holds ``create_time``, the requested log ``columns``,
     ``event_time``, ``date`` and ``hour`` (plus the raw ``ts`` text with
     ``keep_ts``). ``where`` is an extra condition on those columns, applied
-    before de-duplication (for time slices).
+    before de-duplication (for time slices). ``prefilter`` is a condition on
+    the raw log columns that keeps a superset of the wanted rows and can be
+    pushed into the scan (see ``ts_text_bounds``).
     """
     carried = [c for c in dict.fromkeys(columns) if c not in ("create_time", "ts")]
     df = tracking.select("create_time", "ts", *carried)
+    if prefilter is not None:
+        df = df.where(prefilter)
     if require_job:
         df = df.where(F.col("job_id").isNotNull())
     if stages_only:
         df = df.where(is_stage())
     if valid_ts_only:
         df = df.where(is_valid_ts("ts"))
-    df = with_event_time(df)
+    df = with_event_time(df, known_valid=valid_ts_only)
     if where is not None:
         df = df.where(where)
     if not keep_ts:
@@ -112,6 +125,24 @@ def clean_events(tracking: DataFrame, columns: Iterable[str] = FUNNEL_COLUMNS, *
     return distinct_events(df) if dedupe else df
 
 
+def ts_text_bounds(lo_text: str | None, hi_text: str | None) -> Column | None:
+    """A scan-pushable bound on the raw ``ts`` text for a time slice ``(lo, hi]``.
+
+    Usable event times are fixed-width ``yyyy-MM-dd HH:mm:ss`` text, which
+    sorts like the times themselves, so ``lo_text < ts <= hi_text`` keeps every
+    usable event of the slice (bounds given as whole-second text, ``lo`` rounded
+    down). Parquet min/max statistics then skip row groups outside the slice.
+    Unusable text that passes is removed later by the exact checks.
+    """
+    cond = None
+    if lo_text is not None:
+        cond = F.col("ts") > F.lit(lo_text)
+    if hi_text is not None:
+        upper = F.col("ts") <= F.lit(hi_text)
+        cond = upper if cond is None else cond & upper
+    return cond
+
+
 def funnel_events(tracking: DataFrame, extra_columns: Iterable[str] = ()) -> DataFrame:
     """Funnel events: distinct events with a job, a valid ts and an exact stage."""
     return clean_events(tracking, [*FUNNEL_COLUMNS, *extra_columns], stages_only=True)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.operators import warehouse as wh
-from adfunnel.operators.events import clean_events, FUNNEL_COLUMNS
+from adfunnel.operators.events import FUNNEL_COLUMNS, clean_events, ts_text_bounds
 from adfunnel.schemas import FACT_SCHEMA
 from adfunnel.session import checkpoint_root, work_dir
 from adfunnel.sources.facttable import FactTable
@@ -46,6 +46,17 @@ def micros_text(micros: int) -> str:
     return t.strftime("%Y%m%dT%H%M%S")
 
 
+def ts_text(micros: int) -> str:
+    """UTC whole-second text (rounded down) in the log's ``ts`` format."""
+    t = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
+    return t.strftime("%Y-%m-%d %H:%M:%S")
+
+
+def slice_prefilter(lo_us: int | None, hi_us: int | None):
+    return ts_text_bounds(None if lo_us is None else ts_text(lo_us),
+                          None if hi_us is None else ts_text(hi_us))
+
+
 def fact_checkpoint_micros(facts: FactTable) -> int:
     """Newest ``Last_Updated_At`` of committed loads, or the default checkpoint."""
     value = facts.read().agg(F.max(F.unix_micros("Last_Updated_At"))).first()[0]
@@ -58,11 +69,14 @@ def _stamp_and_size(aggs: DataFrame) -> tuple[int | None, int]:
 
 
 def run_load(tracking: DataFrame, job: DataFrame, facts: FactTable, load_id: str,
-             where: Column | None) -> LoadResult:
-    """Load the taken events (job, valid ts, ``where``) as one load with id ``load_id``."""
+             where: Column | None, prefilter: Column | None = None) -> LoadResult:
+    """Load the taken events (job, valid ts, ``where``) as one load with id ``load_id``.
+
+    ``prefilter`` is an optional scan-pushable superset of ``where``.
+    """
     spark = tracking.sparkSession
     checkpoint_root(spark)
-    taken = clean_events(tracking, FUNNEL_COLUMNS, where=where)
+    taken = clean_events(tracking, FUNNEL_COLUMNS, where=where, prefilter=prefilter)
     aggs = wh.slice_aggregates(taken).checkpoint(eager=True)
     stamp, n_rows = _stamp_and_size(aggs)
     if stamp is None or n_rows == 0:
@@ -81,7 +95,7 @@ def incremental_load(tracking: DataFrame, job: DataFrame, facts: FactTable) -> L
     """
     lo = fact_checkpoint_micros(facts)
     return run_load(tracking, job, facts, f"after-{micros_text(lo)}",
-                    wh.in_slice(micros_lit(lo), None))
+                    wh.in_slice(micros_lit(lo), None), slice_prefilter(lo, None))
 
 
 def load_window(tracking: DataFrame, job: DataFrame, facts: FactTable,
@@ -91,13 +105,14 @@ def load_window(tracking: DataFrame, job: DataFrame, facts: FactTable,
     if lo_us >= hi_us:
         raise ValueError("lo must be before hi")
     return run_load(tracking, job, facts, window_load_id(lo_us, hi_us),
-                    wh.in_slice(micros_lit(lo_us), micros_lit(hi_us)))
+                    wh.in_slice(micros_lit(lo_us), micros_lit(hi_us)), slice_prefilter(lo_us, hi_us))
 
 
 def daily_load(tracking: DataFrame, job: DataFrame, facts: FactTable, day: dt.date) -> LoadResult:
     """Load one calendar day (UTC); rerunning the day replaces the rows written for it."""
-    return run_load(tracking, job, facts, f"day-{day:%Y%m%d}",
-                    F.col("date") == F.lit(day))
+    return run_load(tracking, job, facts, f"day-{day:%Y%m%d}", F.col("date") == F.lit(day),
+                    ts_text_bounds(f"{day - dt.timedelta(days=1):%Y-%m-%d} 23:59:59",
+                                   f"{day:%Y-%m-%d} 23:59:59"))
 
 
 def window_load_id(lo_us: int, hi_us: int) -> str:
@@ -110,20 +125,22 @@ def _micros(t: dt.datetime) -> int:
     return int(t.timestamp() * 1_000_000)
 
 
-def catch_up(tracking: DataFrame, job: DataFrame, facts: FactTable, slice_hours: int = 6,
-             slices_per_commit: int = 4) -> list[str]:
+def catch_up(tracking: DataFrame, job: DataFrame, facts: FactTable, slice_hours: int = 6
+             ) -> list[str]:
     """Load the backlog after the checkpoint in consecutive slices of ``slice_hours``.
 
-    The backlog is aggregated in one pass, keyed by slice, and checkpointed;
-    slices are then committed in order, ``slices_per_commit`` at a time, each
-    as its own window load. After a stop, the next run starts after the last
-    committed slice. Returns the ids of the loads written.
+    The backlog is aggregated in one pass keyed by slice and written in one
+    job, one folder per slice; the slices are then committed one after the
+    other in time order, each as its own window load. A stop part-way leaves
+    a prefix of slices committed, and the next run starts after the last of
+    them. Returns the ids of the loads committed.
     """
     spark = tracking.sparkSession
     checkpoint_root(spark)
     width = slice_hours * MICROS_PER_HOUR
     start = max(fact_checkpoint_micros(facts), _last_window_end(facts))
-    taken = clean_events(tracking, FUNNEL_COLUMNS, where=wh.in_slice(micros_lit(start), None))
+    taken = clean_events(tracking, FUNNEL_COLUMNS, where=wh.in_slice(micros_lit(start), None),
+                         prefilter=slice_prefilter(start, None))
     slice_no = F.floor((F.unix_micros("event_time") - F.lit(start) - F.lit(1)) / F.lit(width))
     aggs = wh.slice_aggregates(taken.withColumn("slice", slice_no.cast("long")),
                                extra_keys=("slice",)).checkpoint(eager=True)
@@ -137,13 +154,13 @@ def catch_up(tracking: DataFrame, job: DataFrame, facts: FactTable, slice_hours:
     rows = wh.fact_rows(aggs, job, F.timestamp_micros(stamp_map[F.col("slice")]), extra=("slice",))
     rows = rows.withColumn("load_id", F.create_map(
         *[x for i, name in ids.items() for x in (F.lit(i), F.lit(name))])[F.col("slice")])
-    written = []
-    for first in range(0, last + 1, slices_per_commit):
-        chunk = list(range(first, min(first + slices_per_commit, last + 1)))
-        facts.write_loads(rows.where(F.col("slice").isin(chunk)), "load_id",
-                          [ids[i] for i in chunk])
-        written += [ids[i] for i in chunk]
-    return written
+    staged = facts.stage(rows, "load_id")
+    committed = []
+    for i in range(last + 1):
+        if ids[i] in staged:
+            facts.commit({ids[i]: staged[ids[i]]})
+            committed.append(ids[i])
+    return committed
 
 
 def _last_window_end(facts: FactTable) -> int:
@@ -177,7 +194,8 @@ def upsert(tracking: DataFrame, job: DataFrame, facts: FactTable) -> DataFrame:
     spark = tracking.sparkSession
     checkpoint_root(spark)
     lo = fact_checkpoint_micros(facts)
-    taken = clean_events(tracking, FUNNEL_COLUMNS, where=wh.in_slice(micros_lit(lo), None))
+    taken = clean_events(tracking, FUNNEL_COLUMNS, where=wh.in_slice(micros_lit(lo), None),
+                         prefilter=slice_prefilter(lo, None))
     aggs = wh.slice_aggregates(taken).checkpoint(eager=True)
     stamp, n_rows = _stamp_and_size(aggs)
     new_rows = (wh.fact_rows(aggs, job, micros_lit(stamp)) if stamp is not None and n_rows

@@ -159,6 +159,21 @@ class ManifestTable:
         return self._read_entries([live[i] for i in load_ids if i in live])
 
     # -- writing ---------------------------------------------------------------
+    def stage(self, rows: DataFrame, load_col: str) -> dict[str, str]:
+        """Write entries (named by ``rows[load_col]``) without making them visible; returns
+        id -> folder for ``commit``."""
+        return self._write_attempt(rows, F.col(load_col))
+
+    def commit(self, staged: dict[str, str], replaced: list[str] = ()) -> None:
+        """Make staged entries visible in one step, dropping the ids in ``replaced``."""
+        dropped = {str(i) for i in replaced} | set(staged)
+
+        def change(loads):
+            out = {k: v for k, v in loads.items() if k not in dropped}
+            out.update({k: {"path": p, "layout": "managed"} for k, p in staged.items()})
+            return out
+        self._commit(change)
+
     def _write_attempt(self, rows: DataFrame, load_col) -> dict[str, str]:
         """Write rows into a new attempt folder, one sub-folder per entry; returns id -> folder."""
         path = f"{self.root}/data/attempt={uuid.uuid4().hex}"
@@ -178,14 +193,7 @@ class ManifestTable:
     def write_loads(self, rows: DataFrame, load_col: str, load_ids: list[str]) -> None:
         """Write several entries in one job (``rows[load_col]`` names each row's entry) and commit
         them together. Every id in ``load_ids`` is replaced; an id without rows is dropped."""
-        written = self._write_attempt(rows, F.col(load_col))
-        dropped = {str(i) for i in load_ids}
-
-        def change(loads):
-            out = {k: v for k, v in loads.items() if k not in dropped}
-            out.update({k: {"path": p, "layout": "managed"} for k, p in written.items()})
-            return out
-        self._commit(change)
+        self.commit(self.stage(rows, load_col), load_ids)
 
     def replace(self, rows: DataFrame, load_id: str) -> None:
         """Replace the whole table with ``rows`` as one entry, atomically."""
