@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adfunnel.session import checkpoint_root
+
 SAMPLE_BUCKETS = 1 << 20
 
 
@@ -22,14 +24,14 @@ def heavy_jobs(events: DataFrame, share: float = 0.01) -> DataFrame:
     """Jobs holding more than ``share`` of all funnel events, with their counts.
 
     Per-job counts aggregate partially in every task, so the shuffle carries
-    one row per job and task whatever the skew; the total comes from those
-    counts, not from another scan of the events.
+    one row per job and task whatever the skew. The counts are checkpointed
+    once; the total is read from them as one value rather than by scanning
+    the events again.
     """
-    per_job = events.groupBy("job_id").agg(F.count(F.lit(1)).alias("events"))
-    total = per_job.agg(F.sum("events").alias("n"))
-    return (per_job.crossJoin(F.broadcast(total))
-            .where(F.col("events") > F.lit(share) * F.col("n"))
-            .select("job_id", "events"))
+    checkpoint_root(events.sparkSession)
+    per_job = events.groupBy("job_id").agg(F.count(F.lit(1)).alias("events")).checkpoint(eager=True)
+    total = per_job.agg(F.sum("events")).first()[0] or 0
+    return per_job.where(F.col("events") > F.lit(share * total)).select("job_id", "events")
 
 
 def sample_events(events: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:

@@ -93,9 +93,17 @@ def source_high_water(tracking: DataFrame) -> DataFrame:
 
 
 def freshness_check(tracking: DataFrame, facts: DataFrame) -> DataFrame:
-    """One row: both high-water marks and whether the log is ahead of the warehouse."""
-    both = source_high_water(tracking).crossJoin(sink_high_water(facts))
-    return both.withColumn("log_ahead", F.coalesce(
+    """One row: both high-water marks and whether the log is ahead of the warehouse.
+
+    Both maxima come from one aggregate over the union of the two narrow
+    columns, so each table is scanned once and nothing is joined.
+    """
+    src = tracking.select(event_time("ts").alias("src"), F.lit(None).cast("timestamp").alias("sink"))
+    sink = facts.select(F.lit(None).cast("timestamp").alias("src"), F.col("Last_Updated_At").alias("sink"))
+    marks = src.unionByName(sink).agg(
+        F.max("src").alias("source_high_water"),
+        F.coalesce(F.max("sink"), default_checkpoint()).alias("sink_high_water"))
+    return marks.withColumn("log_ahead", F.coalesce(
         F.col("source_high_water") > F.col("sink_high_water"), F.lit(False)))
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from adfunnel.operators import events as ev
 from adfunnel.operators import warehouse as wh
-from adfunnel.schemas import EXPORT_SCHEMA
 from adfunnel.session import work_dir
 from adfunnel.sources.facttable import HadoopFiles
+from adfunnel.sources.files import read_export, write_csv
 from adfunnel.sources.tables import read_table, table_path
 
 
@@ -43,8 +43,8 @@ def conform_fact(spark: SparkSession, folder: str) -> DataFrame:
 def export_fact_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact table as one CSV folder in the 28-column export layout; returns it as read back."""
     out = work_dir(spark, "fact_export_csv")
-    wh.export_rows(_facts(spark, folder)).write.option("header", True).csv(out)
-    return spark.read.option("header", True).schema(EXPORT_SCHEMA).csv(out)
+    write_csv(wh.export_rows(_facts(spark, folder)), out)
+    return read_export(spark, out)
 
 
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:

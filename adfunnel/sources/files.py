@@ -11,7 +11,8 @@ from adfunnel.schemas import EXPORT_SCHEMA
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A CSV with a header line; every column is text unless ``schema`` says otherwise, and an
     empty field is NULL. No schema inference, so reading never scans the data twice."""
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -25,5 +26,8 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new CSV folder with a header line; NULL is written as an empty field."""
-    df.write.option("header", True).option("nullValue", "").option("emptyValue", "").csv(path)
+    """Write a new CSV folder with a header line; NULL is written as an empty field and text
+    keeps its leading and trailing spaces (Spark's writer trims them by default)."""
+    (df.write.option("header", True).option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
