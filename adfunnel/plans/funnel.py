@@ -47,3 +47,10 @@ def distinct_event_types(spark: SparkSession, folder: str) -> DataFrame:
 def preview_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """Any 20 rows of the log, all columns unchanged."""
     return ev.preview_rows(read_table(spark, folder, "tracking"), n)
+
+
+def merge_stage_metrics_nullable(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-stage aggregates without filling NULL ids or bids, merged by full outer joins on the
+    key: a key with a NULL id never equals another and keeps one row per stage."""
+    tracking = read_table(spark, folder, "tracking")
+    return funnel.hourly_funnel_by_joins(ev.funnel_events(tracking), fill=False)

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from adfunnel.operators import warehouse as wh
 from adfunnel.operators.events import FUNNEL_COLUMNS, clean_events, ts_text_bounds
-from adfunnel.schemas import FACT_SCHEMA
+from adfunnel.functions.timeparse import uuid_v1_arrival
+from adfunnel.schemas import FACT_SCHEMA, TRACKING_SCHEMA
 from adfunnel.session import checkpoint_root, work_dir
-from adfunnel.sources.facttable import FactTable
+from adfunnel.sources.facttable import FactTable, ManifestTable
 from adfunnel.sources.tables import read_table, table_path
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -68,22 +69,45 @@ def _stamp_and_size(aggs: DataFrame) -> tuple[int | None, int]:
     return (None if row[0] is None else int(row[0])), int(row[1])
 
 
+def rejects_table(facts: FactTable) -> ManifestTable:
+    """Log rows set aside by the loads of ``facts`` for an unusable ts, one entry per load."""
+    return ManifestTable(facts.spark, f"{facts.root}_rejected", TRACKING_SCHEMA)
+
+
 def run_load(tracking: DataFrame, job: DataFrame, facts: FactTable, load_id: str,
-             where: Column | None, prefilter: Column | None = None) -> LoadResult:
+             where: Column | None, prefilter: Column | None = None,
+             arrived: Column | None = None) -> LoadResult:
     """Load the taken events (job, valid ts, ``where``) as one load with id ``load_id``.
 
-    ``prefilter`` is an optional scan-pushable superset of ``where``.
+    ``prefilter`` is an optional scan-pushable superset of ``where``. Rows with
+    a job but an unusable ts cannot be placed by event time; those whose
+    arrival time (from the event id) satisfies ``arrived`` are set aside in the
+    load's entry of ``rejects_table(facts)``, replaced on a retry.
     """
     spark = tracking.sparkSession
     checkpoint_root(spark)
     taken = clean_events(tracking, FUNNEL_COLUMNS, where=where, prefilter=prefilter)
     aggs = wh.slice_aggregates(taken).checkpoint(eager=True)
     stamp, n_rows = _stamp_and_size(aggs)
+    rejected = wh.rejected_rows(tracking)
+    if arrived is not None:
+        rejected = rejected.where(arrived)
     if stamp is None or n_rows == 0:
-        return LoadResult(load_id, None, spark.createDataFrame([], FACT_SCHEMA),
-                          wh.rejected_rows(tracking))
+        return LoadResult(load_id, None, spark.createDataFrame([], FACT_SCHEMA), rejected)
     facts.write_load(wh.fact_rows(aggs, job, micros_lit(stamp)), load_id)
-    return LoadResult(load_id, stamp, facts.read_load(load_id), wh.rejected_rows(tracking))
+    if arrived is not None:
+        rejects_table(facts).write_load(rejected.select(*TRACKING_SCHEMA.fieldNames()), load_id)
+    return LoadResult(load_id, stamp, facts.read_load(load_id), rejected)
+
+
+def _arrival_in(lo_us: int | None, hi_us: int | None) -> Column:
+    arrival = F.unix_micros(uuid_v1_arrival("create_time"))
+    cond = arrival.isNotNull()
+    if lo_us is not None:
+        cond = cond & (arrival > F.lit(lo_us))
+    if hi_us is not None:
+        cond = cond & (arrival <= F.lit(hi_us))
+    return cond
 
 
 def incremental_load(tracking: DataFrame, job: DataFrame, facts: FactTable) -> LoadResult:
@@ -95,7 +119,8 @@ def incremental_load(tracking: DataFrame, job: DataFrame, facts: FactTable) -> L
     """
     lo = fact_checkpoint_micros(facts)
     return run_load(tracking, job, facts, f"after-{micros_text(lo)}",
-                    wh.in_slice(micros_lit(lo), None), slice_prefilter(lo, None))
+                    wh.in_slice(micros_lit(lo), None), slice_prefilter(lo, None),
+                    arrived=_arrival_in(lo, None))
 
 
 def load_window(tracking: DataFrame, job: DataFrame, facts: FactTable,
@@ -105,14 +130,17 @@ def load_window(tracking: DataFrame, job: DataFrame, facts: FactTable,
     if lo_us >= hi_us:
         raise ValueError("lo must be before hi")
     return run_load(tracking, job, facts, window_load_id(lo_us, hi_us),
-                    wh.in_slice(micros_lit(lo_us), micros_lit(hi_us)), slice_prefilter(lo_us, hi_us))
+                    wh.in_slice(micros_lit(lo_us), micros_lit(hi_us)), slice_prefilter(lo_us, hi_us),
+                    arrived=_arrival_in(lo_us, hi_us))
 
 
 def daily_load(tracking: DataFrame, job: DataFrame, facts: FactTable, day: dt.date) -> LoadResult:
     """Load one calendar day (UTC); rerunning the day replaces the rows written for it."""
+    start = _micros(dt.datetime(day.year, day.month, day.day))
     return run_load(tracking, job, facts, f"day-{day:%Y%m%d}", F.col("date") == F.lit(day),
                     ts_text_bounds(f"{day - dt.timedelta(days=1):%Y-%m-%d} 23:59:59",
-                                   f"{day:%Y-%m-%d} 23:59:59"))
+                                   f"{day:%Y-%m-%d} 23:59:59"),
+                    arrived=_arrival_in(start, start + 24 * MICROS_PER_HOUR))
 
 
 def window_load_id(lo_us: int, hi_us: int) -> str:

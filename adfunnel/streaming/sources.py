@@ -14,3 +14,12 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+
+
+def stream_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
+                 **options: str) -> DataFrame:
+    """Stream a Kafka topic (needs Spark's Kafka connector on the classpath); the rows have the
+    same shape as a topic folder's."""
+    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+            .option("subscribe", topic).option("startingOffsets", starting).options(**options)
+            .load())

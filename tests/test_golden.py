@@ -2,6 +2,7 @@
 unknown jobs, stage case, the stamp and the strict checkpoint."""
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ def tracking_df(spark):
     rows = []
     for i, (ts, job, track, bid, campaign, group, publisher) in enumerate(EVENTS):
         values = dict.fromkeys(names)
-        values.update(create_time=f"00000000-0000-1000-8000-{i:012d}", ts=ts, job_id=job,
+        values.update(create_time=str(uuid.uuid1(node=i, clock_seq=i)), ts=ts, job_id=job,
                       custom_track=track, bid=bid, campaign_id=campaign, group_id=group,
                       publisher_id=publisher)
         rows.append(tuple(values[n] for n in names))
@@ -69,6 +70,8 @@ def test_first_load_matches_hand_worked_rows(spark):
     assert {r.sources for r in rows} == {"Cassandra"}
     rejected = {r.ts for r in result.rejected.collect()}
     assert rejected == {"2024-02-30 10:00:00"}
+    written = loads.rejects_table(facts).read_load(result.load_id).collect()
+    assert {r.ts for r in written} == {"2024-02-30 10:00:00"}
 
 
 def test_second_load_adds_nothing(spark):
