@@ -59,8 +59,8 @@ def slice_prefilter(lo_us: int | None, hi_us: int | None):
 
 
 def fact_checkpoint_micros(facts: FactTable) -> int:
-    """Newest ``Last_Updated_At`` of committed loads, or the default checkpoint."""
-    value = facts.read().agg(F.max(F.unix_micros("Last_Updated_At"))).first()[0]
+    """Newest ``Last_Updated_At`` of committed loads (from the manifest), or the default."""
+    value = facts.checkpoint_micros()
     return DEFAULT_CHECKPOINT_MICROS if value is None else int(value)
 
 
@@ -94,7 +94,7 @@ def run_load(tracking: DataFrame, job: DataFrame, facts: FactTable, load_id: str
         rejected = rejected.where(arrived)
     if stamp is None or n_rows == 0:
         return LoadResult(load_id, None, spark.createDataFrame([], FACT_SCHEMA), rejected)
-    facts.write_load(wh.fact_rows(aggs, job, micros_lit(stamp)), load_id)
+    facts.write_load(wh.fact_rows(aggs, job, micros_lit(stamp)), load_id, {"stamp_us": stamp})
     if arrived is not None:
         rejects_table(facts).write_load(rejected.select(*TRACKING_SCHEMA.fieldNames()), load_id)
     return LoadResult(load_id, stamp, facts.read_load(load_id), rejected)
@@ -186,7 +186,7 @@ def catch_up(tracking: DataFrame, job: DataFrame, facts: FactTable, slice_hours:
     committed = []
     for i in range(last + 1):
         if ids[i] in staged:
-            facts.commit({ids[i]: staged[ids[i]]})
+            facts.commit({ids[i]: staged[ids[i]]}, meta={ids[i]: {"stamp_us": stamps[i]}})
             committed.append(ids[i])
     return committed
 
@@ -207,9 +207,10 @@ def full_rebuild(tracking: DataFrame, job: DataFrame, facts: FactTable) -> DataF
     aggs = wh.slice_aggregates(clean_events(tracking, FUNNEL_COLUMNS)).checkpoint(eager=True)
     stamp, n_rows = _stamp_and_size(aggs)
     if stamp is None or n_rows == 0:
-        facts.replace(spark.createDataFrame([], FACT_SCHEMA), "rebuild")
+        facts.replace(spark.createDataFrame([], FACT_SCHEMA), "rebuild", {"stamp_us": None})
         return facts.read()
-    facts.replace(wh.fact_rows(aggs, job, micros_lit(stamp)), f"rebuild-{micros_text(stamp)}")
+    facts.replace(wh.fact_rows(aggs, job, micros_lit(stamp)), f"rebuild-{micros_text(stamp)}",
+                  {"stamp_us": stamp})
     return facts.read()
 
 
@@ -229,15 +230,19 @@ def upsert(tracking: DataFrame, job: DataFrame, facts: FactTable) -> DataFrame:
     new_rows = (wh.fact_rows(aggs, job, micros_lit(stamp)) if stamp is not None and n_rows
                 else spark.createDataFrame([], FACT_SCHEMA))
     merged = wh.upsert_facts(facts.read(), new_rows, job)
-    facts.replace(merged, f"merged-{micros_text(stamp if stamp else lo)}")
+    newest = facts.checkpoint_micros()
+    if stamp is not None and n_rows:
+        newest = stamp if newest is None else max(newest, stamp)
+    facts.replace(merged, f"merged-{micros_text(stamp if stamp else lo)}", {"stamp_us": newest})
     return facts.read()
 
 
 def compact(facts: FactTable) -> DataFrame:
     """Replace the table with one row per hourly key, atomically."""
     merged = wh.compact_facts(facts.read())
-    checkpoint = fact_checkpoint_micros(facts)
-    facts.replace(merged, f"compacted-{micros_text(checkpoint)}")
+    newest = facts.checkpoint_micros()
+    facts.replace(merged, f"compacted-{micros_text(fact_checkpoint_micros(facts))}",
+                  {"stamp_us": newest})
     return facts.read()
 
 

@@ -164,13 +164,17 @@ class ManifestTable:
         id -> folder for ``commit``."""
         return self._write_attempt(rows, F.col(load_col))
 
-    def commit(self, staged: dict[str, str], replaced: list[str] = ()) -> None:
-        """Make staged entries visible in one step, dropping the ids in ``replaced``."""
+    def commit(self, staged: dict[str, str], replaced: list[str] = (),
+               meta: dict[str, dict] | None = None) -> None:
+        """Make staged entries visible in one step, dropping the ids in ``replaced``; ``meta``
+        adds small facts about an entry (such as its stamp) to the manifest."""
         dropped = {str(i) for i in replaced} | set(staged)
+        meta = meta or {}
 
         def change(loads):
             out = {k: v for k, v in loads.items() if k not in dropped}
-            out.update({k: {"path": p, "layout": "managed"} for k, p in staged.items()})
+            out.update({k: {"path": p, "layout": "managed", **meta.get(k, {})}
+                        for k, p in staged.items()})
             return out
         self._commit(change)
 
@@ -186,31 +190,58 @@ class ManifestTable:
                 written[name[len("load="):]] = f"{path}/{name}"
         return written
 
-    def write_load(self, rows: DataFrame, load_id: str) -> None:
+    def write_load(self, rows: DataFrame, load_id: str, meta: dict | None = None) -> None:
         """Write one entry and make it visible atomically, replacing an earlier attempt of it."""
-        self.write_loads(rows.withColumn("_load", F.lit(load_id)), "_load", [load_id])
+        self.write_loads(rows.withColumn("_load", F.lit(load_id)), "_load", [load_id],
+                         {load_id: meta} if meta else None)
 
-    def write_loads(self, rows: DataFrame, load_col: str, load_ids: list[str]) -> None:
+    def write_loads(self, rows: DataFrame, load_col: str, load_ids: list[str],
+                    meta: dict[str, dict] | None = None) -> None:
         """Write several entries in one job (``rows[load_col]`` names each row's entry) and commit
         them together. Every id in ``load_ids`` is replaced; an id without rows is dropped."""
-        self.commit(self.stage(rows, load_col), load_ids)
+        self.commit(self.stage(rows, load_col), load_ids, meta)
 
-    def replace(self, rows: DataFrame, load_id: str) -> None:
+    def replace(self, rows: DataFrame, load_id: str, meta: dict | None = None) -> None:
         """Replace the whole table with ``rows`` as one entry, atomically."""
         written = self._write_attempt(rows, F.lit(load_id))
-        self._commit(lambda loads: {k: {"path": p, "layout": "managed"} for k, p in written.items()})
+        extra = meta or {}
+        self._commit(lambda loads: {k: {"path": p, "layout": "managed", **extra}
+                                    for k, p in written.items()})
 
-    def adopt(self, path: str, load_id: str = "adopted") -> None:
+    def adopt(self, path: str, load_id: str = "adopted", meta: dict | None = None) -> None:
         """Take an existing Parquet table in as one entry, without copying."""
-        self._commit(lambda loads: {**loads, load_id: {"path": path, "layout": "flat"}})
+        extra = meta or {}
+        self._commit(lambda loads: {**loads, load_id: {"path": path, "layout": "flat", **extra}})
 
 
 class FactTable(ManifestTable):
-    """An hourly fact table with atomic, replayable loads, partitioned by date within each load."""
+    """An hourly fact table with atomic, replayable loads, partitioned by date within each load.
+
+    Each entry records the newest ``Last_Updated_At`` it holds (``stamp_us``, epoch
+    microseconds), so the table's checkpoint is read from the manifest without
+    scanning the facts.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, FACT_SCHEMA, ("date",))
 
+    def adopt(self, path: str, load_id: str = "adopted", meta: dict | None = None) -> None:
+        """Take an existing fact table in as one entry; its newest stamp is measured once."""
+        if meta is None:
+            stamp = self.spark.read.parquet(path).agg(
+                F.max(F.unix_micros("Last_Updated_At"))).first()[0]
+            meta = {"stamp_us": None if stamp is None else int(stamp)}
+        super().adopt(path, load_id, meta)
+
+    def checkpoint_micros(self) -> int | None:
+        """Newest stamp over the committed entries, or None for an empty table."""
+        entries = list(self.loads().values())
+        if any("stamp_us" not in e for e in entries):
+            value = self.read().agg(F.max(F.unix_micros("Last_Updated_At"))).first()[0]
+            return None if value is None else int(value)
+        stamps = [e["stamp_us"] for e in entries if e["stamp_us"] is not None]
+        return max(stamps) if stamps else None
+
 
 def checkpoint_of(facts: DataFrame, default) -> DataFrame:
     """One row: the newest ``Last_Updated_At``, or ``default`` when there are no rows."""

@@ -129,7 +129,7 @@ def start_checkpoint(facts: FactTable, state_dir: str) -> int:
     files = HadoopFiles(facts.spark, state_dir)
     path = f"{state_dir.rstrip('/')}/start.json"
     if not files.exists(path):
-        value = facts.read().agg(F.max(F.unix_micros("Last_Updated_At"))).first()[0]
+        value = facts.checkpoint_micros()
         micros = int(wh.DEFAULT_CHECKPOINT.timestamp() * 1_000_000) if value is None else int(value)
         files.create_exclusive(path, json.dumps({"checkpoint_micros": micros}))
     return int(json.loads(files.read_text(path))["checkpoint_micros"])
@@ -155,7 +155,7 @@ def start_stream_load(stream: DataFrame, job: DataFrame, facts: FactTable, check
             stamp = aggs.agg(F.max(F.unix_micros("newest"))).first()[0]
             if stamp is not None:
                 rows = wh.fact_rows(aggs, job, F.timestamp_micros(F.lit(int(stamp))))
-                facts.write_load(rows, f"stream-{batch_id:012d}")
+                facts.write_load(rows, f"stream-{batch_id:012d}", {"stamp_us": int(stamp)})
         finally:
             aggs.unpersist()
     writer = unique.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
