@@ -25,22 +25,16 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_valid_ts(ts: str | Column) -> Column:
-    """True when ``ts`` is exactly ``yyyy-MM-dd HH:mm:ss`` and a real time; never NULL.
+def _utc_cast(ts: Column) -> Column:
+    """Spark's built-in text-to-timestamp cast with an explicit UTC zone; NULL for impossible
+    dates and times. The cast is a hand-written parser, much cheaper than a pattern formatter."""
+    return F.concat(ts, F.lit("Z")).try_cast("timestamp")
 
-    After the shape check, the fields are range-checked with integer
-    arithmetic (month lengths and the Gregorian leap rule), which is much
-    cheaper per row than running a date parser.
-    """
+
+def is_valid_ts(ts: str | Column) -> Column:
+    """True when ``ts`` is exactly ``yyyy-MM-dd HH:mm:ss`` and a real time; never NULL."""
     ts = _col(ts)
-    y, mo, d = _part(ts, 1, 4), _part(ts, 6, 2), _part(ts, 9, 2)
-    h, mi, sec = _part(ts, 12, 2), _part(ts, 15, 2), _part(ts, 18, 2)
-    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
-    month_days = (F.when(mo == 2, F.when(leap, 29).otherwise(28))
-                  .when(mo.isin(4, 6, 9, 11), 30).otherwise(31))
-    in_range = (mo.between(1, 12) & (d >= 1) & (d <= month_days) & (h <= 23) & (mi <= 59)
-                & (sec <= 59))
-    return F.coalesce(F.when(ts.rlike(TS_SHAPE), in_range), F.lit(False))
+    return F.coalesce(ts.rlike(TS_SHAPE) & _utc_cast(ts).isNotNull(), F.lit(False))
 
 
 def _part(ts: Column, start: int, length: int) -> Column:
@@ -48,36 +42,24 @@ def _part(ts: Column, start: int, length: int) -> Column:
 
 
 def valid_event_time(ts: str | Column) -> Column:
-    """The UTC instant of ``ts`` text already known to be valid (no re-check)."""
-    ts = _col(ts)
-    return F.make_timestamp(_part(ts, 1, 4), _part(ts, 6, 2), _part(ts, 9, 2),
-                            _part(ts, 12, 2), _part(ts, 15, 2), _part(ts, 18, 2), F.lit("UTC"))
-
-
-def valid_event_date(ts: str | Column) -> Column:
-    """Calendar date of ``ts`` text already known to be valid."""
-    ts = _col(ts)
-    return F.make_date(_part(ts, 1, 4), _part(ts, 6, 2), _part(ts, 9, 2))
-
-
-def valid_event_hour(ts: str | Column) -> Column:
-    """Hour of day of ``ts`` text already known to be valid."""
-    return _part(_col(ts), 12, 2)
+    """The UTC instant of ``ts`` text already known to be valid (no shape re-check)."""
+    return _utc_cast(_col(ts))
 
 
 def event_time(ts: str | Column) -> Column:
     """The UTC instant of a valid ``ts`` text, else NULL."""
-    return F.when(is_valid_ts(ts), valid_event_time(ts))
+    ts = _col(ts)
+    return F.when(ts.rlike(TS_SHAPE), _utc_cast(ts))
 
 
 def event_date(ts: str | Column) -> Column:
-    """Calendar date of a valid ``ts`` text, else NULL."""
-    return F.when(is_valid_ts(ts), valid_event_date(ts))
+    """Calendar date (UTC) of a valid ``ts`` text, else NULL."""
+    return utc_date(event_time(ts))
 
 
 def event_hour(ts: str | Column) -> Column:
-    """Hour of day (0-23) of a valid ``ts`` text, else NULL."""
-    return F.when(is_valid_ts(ts), valid_event_hour(ts))
+    """Hour of day (0-23, UTC) of a valid ``ts`` text, else NULL."""
+    return utc_hour(event_time(ts))
 
 
 def utc_date(ts: str | Column) -> Column:

@@ -18,8 +18,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.functions.timeparse import (event_date, event_hour, event_time, is_valid_ts,
-                                          valid_event_date, valid_event_hour, valid_event_time)
+from adfunnel.functions.timeparse import (event_time, is_valid_ts, utc_date, utc_hour,
+                                          valid_event_time)
 
 # The four funnel stages, exactly as the tracking log writes them.
 STAGES = ("click", "conversion", "qualified", "unqualified")
@@ -57,14 +57,9 @@ def with_event_time(df: DataFrame, ts_col: str = "ts", known_valid: bool = False
     With ``known_valid`` the rows already passed ``is_valid_ts`` and the text is
     not checked again.
     """
-    if known_valid:
-        return df.withColumns({"event_time": valid_event_time(ts_col),
-                               "date": valid_event_date(ts_col), "hour": valid_event_hour(ts_col)})
-    return df.withColumns({
-        "event_time": event_time(ts_col),
-        "date": event_date(ts_col),
-        "hour": event_hour(ts_col),
-    })
+    parsed = df.withColumn("event_time", valid_event_time(ts_col) if known_valid
+                           else event_time(ts_col))
+    return parsed.withColumns({"date": utc_date("event_time"), "hour": utc_hour("event_time")})
 
 
 def distinct_events(df: DataFrame) -> DataFrame:
@@ -102,10 +97,14 @@ def clean_events(tracking: DataFrame, columns: Iterable[str] = FUNNEL_COLUMNS, *
 
     The output holds ``create_time``, the requested log ``columns``,
     ``event_time``, ``date`` and ``hour`` (plus the raw ``ts`` text with
-    ``keep_ts``). ``where`` is an extra condition on those columns, applied
-    before de-duplication (for time slices). ``prefilter`` is a condition on
+    ``keep_ts``). ``where`` is an extra condition on the log columns and
+    ``event_time``, applied before de-duplication (for time slices). ``prefilter`` is a condition on
     the raw log columns that keeps a superset of the wanted rows and can be
     pushed into the scan (see ``ts_text_bounds``).
+
+    Only ``event_time`` travels through the de-duplication shuffle; ``date``
+    and ``hour`` are derived from it afterwards, and Spark drops them when a
+    job does not use them.
     """
     carried = [c for c in dict.fromkeys(columns) if c not in ("create_time", "ts")]
     df = tracking.select("create_time", "ts", *carried)
@@ -117,12 +116,16 @@ def clean_events(tracking: DataFrame, columns: Iterable[str] = FUNNEL_COLUMNS, *
         df = df.where(is_stage())
     if valid_ts_only:
         df = df.where(is_valid_ts("ts"))
-    df = with_event_time(df, known_valid=valid_ts_only)
+        df = df.withColumn("event_time", valid_event_time("ts"))
+    else:
+        df = df.withColumn("event_time", event_time("ts"))
     if where is not None:
         df = df.where(where)
     if not keep_ts:
         df = df.drop("ts")
-    return distinct_events(df) if dedupe else df
+    if dedupe:
+        df = distinct_events(df)
+    return df.withColumns({"date": utc_date("event_time"), "hour": utc_hour("event_time")})
 
 
 def ts_text_bounds(lo_text: str | None, hi_text: str | None) -> Column | None:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adfunnel.operators import warehouse as wh
 from adfunnel.operators.events import FUNNEL_COLUMNS, clean_events, ts_text_bounds
@@ -69,9 +70,13 @@ def _stamp_and_size(aggs: DataFrame) -> tuple[int | None, int]:
     return (None if row[0] is None else int(row[0])), int(row[1])
 
 
+REJECT_SCHEMA = StructType([TRACKING_SCHEMA[c] for c in ("create_time", "job_id", "custom_track", "ts")])
+
+
 def rejects_table(facts: FactTable) -> ManifestTable:
-    """Log rows set aside by the loads of ``facts`` for an unusable ts, one entry per load."""
-    return ManifestTable(facts.spark, f"{facts.root}_rejected", TRACKING_SCHEMA)
+    """Log rows set aside by the loads of ``facts`` for an unusable ts, one entry per load
+    (the event id and the fields that place an event; the id finds the full row in the log)."""
+    return ManifestTable(facts.spark, f"{facts.root}_rejected", REJECT_SCHEMA)
 
 
 def run_load(tracking: DataFrame, job: DataFrame, facts: FactTable, load_id: str,
@@ -96,7 +101,7 @@ def run_load(tracking: DataFrame, job: DataFrame, facts: FactTable, load_id: str
         return LoadResult(load_id, None, spark.createDataFrame([], FACT_SCHEMA), rejected)
     facts.write_load(wh.fact_rows(aggs, job, micros_lit(stamp)), load_id, {"stamp_us": stamp})
     if arrived is not None:
-        rejects_table(facts).write_load(rejected.select(*TRACKING_SCHEMA.fieldNames()), load_id)
+        rejects_table(facts).write_load(rejected.select(*REJECT_SCHEMA.fieldNames()), load_id)
     return LoadResult(load_id, stamp, facts.read_load(load_id), rejected)
 
 
@@ -137,10 +142,12 @@ def load_window(tracking: DataFrame, job: DataFrame, facts: FactTable,
 def daily_load(tracking: DataFrame, job: DataFrame, facts: FactTable, day: dt.date) -> LoadResult:
     """Load one calendar day (UTC); rerunning the day replaces the rows written for it."""
     start = _micros(dt.datetime(day.year, day.month, day.day))
-    return run_load(tracking, job, facts, f"day-{day:%Y%m%d}", F.col("date") == F.lit(day),
+    end = start + 24 * MICROS_PER_HOUR
+    on_day = (F.col("event_time") >= micros_lit(start)) & (F.col("event_time") < micros_lit(end))
+    return run_load(tracking, job, facts, f"day-{day:%Y%m%d}", on_day,
                     ts_text_bounds(f"{day - dt.timedelta(days=1):%Y-%m-%d} 23:59:59",
                                    f"{day:%Y-%m-%d} 23:59:59"),
-                    arrived=_arrival_in(start, start + 24 * MICROS_PER_HOUR))
+                    arrived=_arrival_in(start, end))
 
 
 def window_load_id(lo_us: int, hi_us: int) -> str:
