@@ -146,9 +146,16 @@ def ts_text_bounds(lo_text: str | None, hi_text: str | None) -> Column | None:
     return cond
 
 
-def funnel_events(tracking: DataFrame, extra_columns: Iterable[str] = ()) -> DataFrame:
-    """Funnel events: distinct events with a job, a valid ts and an exact stage."""
-    return clean_events(tracking, [*FUNNEL_COLUMNS, *extra_columns], stages_only=True)
+def funnel_events(tracking: DataFrame, extra_columns: Iterable[str] = (),
+                  dedupe: bool = True) -> DataFrame:
+    """Funnel events: distinct events with a job, a valid ts and an exact stage.
+
+    Pass ``dedupe=False`` only for a log that is already free of copies (such
+    as the clean log written by the streaming de-duplication), which saves the
+    de-duplication shuffle.
+    """
+    return clean_events(tracking, [*FUNNEL_COLUMNS, *extra_columns], stages_only=True,
+                        dedupe=dedupe)
 
 
 def distinct_event_types(tracking: DataFrame) -> DataFrame:
