@@ -7,7 +7,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "sql"
 
 
-def reference_sql(name: str) -> str:
+def sql_for(name: str) -> str:
     """The SQL statement stored as ``sql/<name>.sql``."""
     return (SQL_DIR / f"{name}.sql").read_text()
 

@@ -46,6 +46,7 @@ def test_kafka_connector_probe(spark):
 
 
 def test_jdbc_and_cassandra_options():
+    # Host names and credentials are made up for the test.
     conn = jdbc.JdbcOptions(url="jdbc:example://warehouse/db", user="u", password="p",
                             driver="org.example.Driver", extra={"fetchsize": "100"})
     opts = conn.as_options()
