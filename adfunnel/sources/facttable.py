@@ -94,6 +94,7 @@ class ManifestTable:
         self.files = HadoopFiles(spark, self.root)
         self.schema = schema
         self.partition_cols = partition_cols
+        self._known: tuple[int, dict] | None = None
 
     # -- manifests -------------------------------------------------------------
     @property
@@ -109,13 +110,21 @@ class ManifestTable:
         return n, json.loads(self.files.read_text(f"{self._manifest_dir}/{n}.json"))
 
     def _commit(self, change) -> dict:
-        """Apply ``change(entries) -> entries`` and commit it as the next manifest."""
+        """Apply ``change(entries) -> entries`` and commit it as the next manifest.
+
+        The manifest this writer committed last is tried first; if another
+        writer has committed since, the exclusive create fails and the newest
+        manifest is read from storage before trying again.
+        """
+        state = self._known
         for _ in range(20):
-            n, manifest = self._latest()
+            n, manifest = state if state is not None else self._latest()
             entries = change(dict(manifest["loads"]))
             text = json.dumps({"loads": entries}, sort_keys=True)
             if self.files.create_exclusive(f"{self._manifest_dir}/{n + 1}.json", text):
+                self._known = (n + 1, {"loads": entries})
                 return entries
+            state = None
         raise CommitConflict(f"could not commit to {self.root}")
 
     def loads(self) -> dict[str, dict]:
