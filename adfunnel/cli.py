@@ -48,7 +48,18 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--lo", help="window start (exclusive), yyyy-MM-dd HH:mm:ss")
     load.add_argument("--hi", help="window end (inclusive), yyyy-MM-dd HH:mm:ss")
     load.add_argument("--master")
+    stream = sub.add_parser("stream-load", help="keep loading newly arrived log files")
+    stream.add_argument("--tracking-dir", required=True, help="folder the log's Parquet files land in")
+    stream.add_argument("--job-format", default="parquet")
+    stream.add_argument("--job-path")
+    stream.add_argument("--job-option", action="append", default=[])
+    stream.add_argument("--facts", required=True, help="fact-table folder")
+    stream.add_argument("--checkpoint", required=True, help="shared folder for the stream's progress")
+    stream.add_argument("--trigger-seconds", type=int, default=10)
+    stream.add_argument("--master")
     args = parser.parse_args(argv)
+    if args.command == "stream-load":
+        return _stream_load(args)
 
     spark = build_session("adfunnel-load", master=args.master)
     tracking = _read(spark, args.tracking_format, args.tracking_path, args.tracking_option)
@@ -67,5 +78,19 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _stream_load(args) -> int:
+    from adfunnel.schemas import TRACKING_SCHEMA
+    from adfunnel.streaming import jobs
+    from adfunnel.streaming.sources import stream_table
+    spark = build_session("adfunnel-stream-load", master=args.master)
+    job = _read(spark, args.job_format, args.job_path, args.job_option)
+    facts = FactTable(spark, args.facts)
+    stream = stream_table(spark, args.tracking_dir, "tracking", TRACKING_SCHEMA)
+    query = jobs.start_stream_load(stream, job, facts, args.checkpoint,
+                                   {"processingTime": f"{args.trigger_seconds} seconds"})
+    query.awaitTermination()
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())
