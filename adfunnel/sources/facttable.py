@@ -88,12 +88,15 @@ class ManifestTable:
     """A Parquet table made of named entries (loads, buckets) committed through manifests."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 partition_cols: tuple[str, ...] = ()):
+                 partition_cols: tuple[str, ...] = (), cluster_by: tuple[str, ...] = (),
+                 files_per_partition: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = HadoopFiles(spark, self.root)
         self.schema = schema
         self.partition_cols = partition_cols
+        self.cluster_by = cluster_by
+        self.files_per_partition = files_per_partition
         self._known: tuple[int, dict] | None = None
 
     # -- manifests -------------------------------------------------------------
@@ -191,8 +194,15 @@ class ManifestTable:
         """Write rows into a new attempt folder, one sub-folder per entry; returns id -> folder."""
         path = f"{self.root}/data/attempt={uuid.uuid4().hex}"
         names = [f.name for f in self.schema.fields]
-        (rows.select(*names, load_col.cast("string").alias("load"))
-         .write.partitionBy("load", *self.partition_cols).parquet(path))
+        out = rows.select(*names, load_col.cast("string").alias("load"))
+        if self.partition_cols:
+            # Rows of one folder (load, date) go to at most ``files_per_partition`` tasks, so
+            # each folder gets a bounded number of files however many tasks produced the rows;
+            # adaptive execution still merges the groups when the data is small.
+            spread = [F.pmod(F.xxhash64(*self.cluster_by), F.lit(self.files_per_partition))] \
+                if self.cluster_by else []
+            out = out.repartition(F.col("load"), *[F.col(c) for c in self.partition_cols], *spread)
+        out.write.partitionBy("load", *self.partition_cols).parquet(path)
         written = {}
         for name in self.files.list_names(path):
             if name.startswith("load="):
@@ -231,8 +241,8 @@ class FactTable(ManifestTable):
     scanning the facts.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, FACT_SCHEMA, ("date",))
+    def __init__(self, spark: SparkSession, root: str, files_per_date: int = 16):
+        super().__init__(spark, root, FACT_SCHEMA, ("date",), ("job_id", "hour"), files_per_date)
 
     def adopt(self, path: str, load_id: str = "adopted", meta: dict | None = None) -> None:
         """Take an existing fact table in as one entry; its newest stamp is measured once."""
