@@ -55,6 +55,12 @@ class HadoopFiles:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(self._p(p))]
 
+    def size_bytes(self, p: str) -> int:
+        """Total bytes under ``p`` (0 when it does not exist)."""
+        if not self.exists(p):
+            return 0
+        return int(self._fs.getContentSummary(self._p(p)).getLength())
+
     def read_text(self, p: str) -> str:
         stream = self._fs.open(self._p(p))
         try:
