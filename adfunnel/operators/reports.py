@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adfunnel.operators.events import STAGES
 
 def _is_click() -> Column:
     return F.col("custom_track") == F.lit("click")

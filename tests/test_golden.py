@@ -109,3 +109,23 @@ def test_stage_filter_is_exact(spark):
     events = ev.funnel_events(tracking_df(spark))
     assert events.where(F.col("custom_track") == "Click").count() == 0
     assert events.count() == 10
+
+
+def test_step_by_step_operators_agree_with_one_pass(spark):
+    from adfunnel.operators import funnel
+    from adfunnel.operators import warehouse as wh
+    log = tracking_df(spark)
+    stepwise = ev.filter_has_job(ev.project_events(log, ["create_time", "ts", *ev.FUNNEL_COLUMNS]))
+    stepwise = ev.with_event_time(stepwise).where(F.col("event_time").isNotNull())
+    stepwise = ev.distinct_events(stepwise.drop("ts"))
+    per_stage = []
+    for stage in ev.STAGES:
+        rows = ev.fill_ids(ev.filter_stage(stepwise, [stage]))
+        if stage == "click":
+            rows = ev.fill_click_bids(rows)
+        per_stage.append(funnel.stage_aggregate(rows, stage))
+    merged = funnel.merge_stage_metrics(per_stage)
+    one_pass = funnel.hourly_funnel(ev.funnel_events(log))
+    assert merged.exceptAll(one_pass).count() == 0 and one_pass.exceptAll(merged).count() == 0
+    assert ev.dedupe_log(log).count() == len(EVENTS)
+    assert wh.has_stage_event is not None
