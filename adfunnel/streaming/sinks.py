@@ -32,7 +32,28 @@ class ChangelogSink:
         return self.table.read()
 
     def latest(self, keys: list[str]) -> DataFrame:
-        values = [f.name for f in self.schema.fields if f.name not in keys and f.name != "batch_id"]
-        folded = self.read().groupBy(*keys).agg(
+        """The newest emitted row of each key."""
+        return self._fold(self.read(), keys).drop("batch_id")
+
+    def _fold(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+        values = [f.name for f in self.schema.fields if f.name not in keys]
+        folded = rows.groupBy(*keys).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
         return folded.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+    def compact(self, keys: list[str]) -> None:
+        """Fold every committed batch into one entry holding the newest row per key.
+
+        Rows keep their batch id, so batches committed later still win; the
+        fold replaces exactly the entries it read, in one commit, so reading
+        the changelog stays proportional to the number of keys rather than
+        to the number of micro-batches.
+        """
+        entries = list(self.table.loads())
+        if len(entries) < 2:
+            return
+        folded = self._fold(self.table.read_loads(entries), keys).select(
+            *[f.name for f in self.schema.fields])
+        staged = self.table.stage(folded.withColumn("_entry", F.lit(f"folded-{max(entries)}")),
+                                  "_entry")
+        self.table.commit(staged, replaced=entries)
