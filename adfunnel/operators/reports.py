@@ -226,3 +226,41 @@ def campaign_mismatch_report(events: DataFrame, job: DataFrame) -> DataFrame:
                    F.lit(0).cast("long")).alias("group_mismatches"))
 
 
+
+
+# Scheme, optional user info, then the host of an absolute URL.
+REFERRER_HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^@/?#]*@)?([^/?#:]+)"
+
+
+def referrer_host() -> Column:
+    """Lower-cased host of the referrer URL; ``(direct)`` when there is no usable referrer."""
+    host = F.lower(F.regexp_extract(F.coalesce(F.col("rl"), F.lit("")), REFERRER_HOST, 1))
+    return F.when(host == F.lit(""), F.lit("(direct)")).otherwise(host)
+
+
+def referrer_funnel(events: DataFrame) -> DataFrame:
+    """Funnel counts and spend per referring host, to see which sites send applicants."""
+    agg = events.groupBy(referrer_host().alias("referrer")).agg(
+        F.count(F.lit(1)).alias("events"), *stage_totals())
+    return agg.select("referrer", "events", "clicks", "conversions", "qualified", "unqualified",
+                      _spend())
+
+
+def utm_campaign_performance(events: DataFrame) -> DataFrame:
+    """Funnel counts, spend and distinct jobs per marketing campaign tag (case and spaces ignored)."""
+    per_job = events.groupBy(normalized_tag("utm_campaign").alias("utm_campaign"), "job_id").agg(
+        *stage_totals())
+    agg = per_job.groupBy("utm_campaign").agg(*resum_totals(), F.count(F.lit(1)).alias("jobs"))
+    return agg.select("utm_campaign", "clicks", "conversions", "qualified", "unqualified", _spend(),
+                      "jobs", _ratio("spend_long", "qualified").alias("cost_per_qualified"))
+
+
+def company_performance(events: DataFrame, job: DataFrame) -> DataFrame:
+    """Whole-period funnel per employer: jobs with traffic, stage counts, spend, cost per
+    qualified application and qualified applications per click (unknown jobs: NULL company)."""
+    per_job = events.groupBy("job_id").agg(*stage_totals())
+    attributed = per_job.join(job_companies(job), "job_id", "left")
+    agg = attributed.groupBy("company_id").agg(*resum_totals(), F.count(F.lit(1)).alias("jobs"))
+    return agg.select("company_id", "jobs", "clicks", "conversions", "qualified", "unqualified",
+                      _spend(), _ratio("spend_long", "qualified").alias("cost_per_qualified"),
+                      _ratio("qualified", "clicks").alias("qualified_rate"))

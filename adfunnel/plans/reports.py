@@ -87,3 +87,18 @@ def weekly_company_trend(spark: SparkSession, folder: str) -> DataFrame:
 def campaign_mismatch_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per job, events whose campaign or group differ from the job's own."""
     return reports.campaign_mismatch_report(_funnel(spark, folder), _job(spark, folder))
+
+
+def referrer_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel counts and spend per referring host."""
+    return reports.referrer_funnel(_funnel(spark, folder, "rl"))
+
+
+def utm_campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel counts, spend and distinct jobs per normalized marketing campaign tag."""
+    return reports.utm_campaign_performance(_funnel(spark, folder, "utm_campaign"))
+
+
+def company_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-period funnel, spend and cost per qualified application per employer."""
+    return reports.company_performance(_funnel(spark, folder), _job(spark, folder))
