@@ -264,3 +264,18 @@ def company_performance(events: DataFrame, job: DataFrame) -> DataFrame:
     return agg.select("company_id", "jobs", "clicks", "conversions", "qualified", "unqualified",
                       _spend(), _ratio("spend_long", "qualified").alias("cost_per_qualified"),
                       _ratio("qualified", "clicks").alias("qualified_rate"))
+
+
+def browser_family() -> Column:
+    """The browser name without its trailing version number; ``(unknown)`` when missing."""
+    family = F.regexp_replace(F.trim(F.col("bn")), r"\s+[0-9][0-9.]*$", "")
+    return F.when(family.isNull() | (family == F.lit("")), F.lit("(unknown)")).otherwise(family)
+
+
+def browser_funnel(events: DataFrame) -> DataFrame:
+    """Funnel counts and per-click rates per browser family, to find where applicants drop off."""
+    agg = events.groupBy(browser_family().alias("browser")).agg(
+        F.count(F.lit(1)).alias("events"), *stage_totals())
+    return agg.select("browser", "events", "clicks", "conversions", "qualified", "unqualified",
+                      _ratio("conversions", "clicks").alias("conversion_rate"),
+                      _ratio("qualified", "clicks").alias("qualified_rate"))

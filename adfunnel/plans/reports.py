@@ -102,3 +102,8 @@ def utm_campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
 def company_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-period funnel, spend and cost per qualified application per employer."""
     return reports.company_performance(_funnel(spark, folder), _job(spark, folder))
+
+
+def browser_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel counts and per-click rates per browser family."""
+    return reports.browser_funnel(_funnel(spark, folder, "bn"))
