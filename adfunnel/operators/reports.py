@@ -279,3 +279,25 @@ def browser_funnel(events: DataFrame) -> DataFrame:
     return agg.select("browser", "events", "clicks", "conversions", "qualified", "unqualified",
                       _ratio("conversions", "clicks").alias("conversion_rate"),
                       _ratio("qualified", "clicks").alias("qualified_rate"))
+
+
+def session_funnel(events: DataFrame) -> DataFrame:
+    """Per browsing session and job: when each stage was first reached, how many stages were
+    reached, and the seconds from the first click to the first qualified application.
+
+    Only minimums are kept per group, so partial aggregation bounds the work of a session
+    however many events it holds.
+    """
+    def first(stage: str) -> Column:
+        return F.min(F.when(F.col("custom_track") == F.lit(stage), F.col("event_time")))
+    agg = events.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("session_id"), "job_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        first("click").alias("first_click"), first("conversion").alias("first_conversion"),
+        first("qualified").alias("first_qualified"), first("unqualified").alias("first_unqualified"))
+    reached = sum((F.col(f"first_{s}").isNotNull().cast("int")
+                   for s in ("click", "conversion", "qualified", "unqualified")), F.lit(0))
+    wait = F.when(F.col("first_qualified") >= F.col("first_click"),
+                  F.unix_seconds("first_qualified") - F.unix_seconds("first_click"))
+    return agg.select("session_id", "job_id", "events", "first_click", "first_conversion",
+                      "first_qualified", "first_unqualified", reached.alias("stages_reached"),
+                      wait.alias("click_to_qualified_seconds"))

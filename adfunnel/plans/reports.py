@@ -107,3 +107,8 @@ def company_performance(spark: SparkSession, folder: str) -> DataFrame:
 def browser_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Funnel counts and per-click rates per browser family."""
     return reports.browser_funnel(_funnel(spark, folder, "bn"))
+
+
+def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """First time of each stage per session and job, and the wait from click to qualified."""
+    return reports.session_funnel(_funnel(spark, folder, "id"))
