@@ -179,6 +179,7 @@ def catch_up(tracking: DataFrame, job: DataFrame, facts: FactTable, slice_hours:
     slice_no = F.floor((F.unix_micros("event_time") - F.lit(start) - F.lit(1)) / F.lit(width))
     aggs = wh.slice_aggregates(taken.withColumn("slice", slice_no.cast("long")),
                                extra_keys=("slice",)).checkpoint(eager=True)
+    # One value per six-hour slice of the backlog reaches the driver.
     stamps = {int(r[0]): int(r[1]) for r in aggs.groupBy("slice").agg(
         F.max(F.unix_micros("newest"))).collect()}
     if not stamps:

@@ -205,6 +205,7 @@ class KeyedTarget:
         incoming = parsed.select(*[f.name for f in self.schema.fields]).withColumn("bucket", self.bucket())
         incoming = incoming.persist()
         try:
+            # At most ``buckets`` small ids reach the driver.
             touched = [str(r[0]) for r in incoming.select("bucket").distinct().collect()]
             if not touched:
                 return
