@@ -68,3 +68,32 @@ def test_replayed_batch_replaces_itself(spark):
     assert {r.k: r.v for r in sink.latest(["k"]).collect()} == {"a": 5, "b": 9}
     table = ManifestTable(spark, work_dir(spark, "entries"), spark.createDataFrame([], schema).schema)
     assert table.read().count() == 0
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=27 * 24), min_size=1, max_size=3, unique=True))
+def test_loads_split_anywhere_sum_to_one_load(spark, data_dir, hours):
+    import os
+
+    from adfunnel.operators import warehouse as wh
+    from adfunnel.plans import loads
+    from adfunnel.sources.facttable import FactTable
+    from adfunnel.sources.tables import read_table
+    folder = os.path.join(data_dir, "sf0.001")
+    tracking, job = read_table(spark, folder, "tracking"), read_table(spark, folder, "job")
+    whole = FactTable(spark, work_dir(spark, "whole"))
+    loads.run_load(tracking, job, whole, "all", None)
+    split = FactTable(spark, work_dir(spark, "split"))
+    start = dt.datetime(2024, 5, 1)
+    bounds = [dt.datetime(1998, 1, 1)] + [start + dt.timedelta(hours=h) for h in sorted(hours)]
+    for lo, hi in zip(bounds, bounds[1:]):
+        loads.load_window(tracking, job, split, lo, hi)
+    loads.incremental_load(tracking, job, split)
+    a = whole.read().agg(F.sum("click"), F.sum("conversion"), F.sum("qualified"),
+                         F.sum("unqualified"), F.sum("spend_hour")).first()
+    b = split.read().agg(F.sum("click"), F.sum("conversion"), F.sum("qualified"),
+                         F.sum("unqualified"), F.sum("spend_hour")).first()
+    assert tuple(a) == tuple(b)
+    merged = wh.compact_facts(split.read()).drop("Last_Updated_At")
+    one = whole.read().drop("Last_Updated_At")
+    assert merged.exceptAll(one).count() == 0 and one.exceptAll(merged).count() == 0
