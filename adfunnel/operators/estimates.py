@@ -13,8 +13,11 @@ SAMPLE_BUCKETS = 1 << 20
 def approx_unique_users_per_job(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per job (0 when a job has no user id).
 
-    Each group keeps a fixed-size sketch, merged across tasks, so the cost
-    does not grow with a job's traffic.
+    Each group keeps a fixed-size sketch (about 13 KB at a 1% relative standard
+    deviation), merged across tasks: the cost does not grow with a job's
+    traffic. At 2% the sketch is four times smaller, but over thousands of
+    jobs the worst error already reaches 7% (measured), too close to a 10%
+    bound that must hold for every job.
     """
     return events.groupBy("job_id").agg(
         F.approx_count_distinct("uid", rsd).cast("long").alias("users"))
