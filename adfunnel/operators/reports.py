@@ -301,3 +301,39 @@ def session_funnel(events: DataFrame) -> DataFrame:
     return agg.select("session_id", "job_id", "events", "first_click", "first_conversion",
                       "first_qualified", "first_unqualified", reached.alias("stages_reached"),
                       wait.alias("click_to_qualified_seconds"))
+
+
+def publisher_click_anomalies(events: DataFrame, min_clicks: int = 50,
+                              sigmas: float = 3.0) -> DataFrame:
+    """Publishers whose clicks concentrate on few users, compared with their peers.
+
+    Per publisher (NULL as 0): clicks, distinct clicking users, clicks per
+    clicking user, and the share of clicks made by its busiest user.
+    ``flagged`` marks publishers with at least ``min_clicks`` clicks whose
+    clicks per user or busiest-user share is more than ``sigmas`` population
+    standard deviations above the mean of those publishers. Clicks are first
+    counted per (publisher, user), so a user clicking millions of times is one
+    row before the shuffle; the peer statistics are two numbers.
+    """
+    clicks = (events.where(_is_click())
+              .withColumn("publisher_id", F.coalesce("publisher_id", F.lit(0))))
+    per_user = clicks.groupBy("publisher_id", "uid").agg(F.count(F.lit(1)).alias("n"))
+    per_pub = per_user.groupBy("publisher_id").agg(
+        F.sum("n").alias("clicks"), F.count("uid").alias("clicking_users"),
+        F.max(F.when(F.col("uid").isNotNull(), F.col("n"))).alias("top_user_clicks"))
+    per_pub = per_pub.select(
+        "publisher_id", "clicks", "clicking_users",
+        F.when(F.col("clicking_users") > 0,
+               F.col("clicks") / F.col("clicking_users")).alias("clicks_per_user"),
+        (F.coalesce(F.col("top_user_clicks"), F.lit(0)) / F.col("clicks")).alias("top_user_share"))
+    peers = per_pub.where(F.col("clicks") >= min_clicks).agg(
+        F.avg("clicks_per_user"), F.stddev_pop("clicks_per_user"),
+        F.avg("top_user_share"), F.stddev_pop("top_user_share")).first()
+
+    def above(c: str, mean, std) -> Column:
+        if mean is None or std is None:
+            return F.lit(False)
+        return F.coalesce(F.col(c) > F.lit(mean + sigmas * std), F.lit(False))
+    flagged = (F.col("clicks") >= min_clicks) & (
+        above("clicks_per_user", peers[0], peers[1]) | above("top_user_share", peers[2], peers[3]))
+    return per_pub.withColumn("flagged", flagged)

@@ -112,3 +112,8 @@ def browser_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """First time of each stage per session and job, and the wait from click to qualified."""
     return reports.session_funnel(_funnel(spark, folder, "id"))
+
+
+def publisher_click_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishers whose clicks concentrate on few users compared with their peers."""
+    return reports.publisher_click_anomalies(_funnel(spark, folder, "uid"))
