@@ -68,7 +68,9 @@ def distinct_events(df: DataFrame) -> DataFrame:
     Re-delivered copies are equal in every column, so a plain ``distinct`` over
     a projection that includes ``create_time`` keeps exactly one of them. It
     plans as a keys-only hash aggregate, cheaper than keeping the first value
-    of every other column.
+    of every other column, and its map-side step collapses copies inside each
+    task before the shuffle, so even a copy group holding much of the log
+    never lands whole in one task.
     """
     return df.distinct()
 
@@ -98,9 +100,9 @@ def clean_events(tracking: DataFrame, columns: Iterable[str] = FUNNEL_COLUMNS, *
     The output holds ``create_time``, the requested log ``columns``,
     ``event_time``, ``date`` and ``hour`` (plus the raw ``ts`` text with
     ``keep_ts``). ``where`` is an extra condition on the log columns and
-    ``event_time``, applied before de-duplication (for time slices). ``prefilter`` is a condition on
-    the raw log columns that keeps a superset of the wanted rows and can be
-    pushed into the scan (see ``ts_text_bounds``).
+    ``event_time``, applied before de-duplication (for time slices).
+    ``prefilter`` is a condition on the raw log columns that keeps a superset
+    of the wanted rows and can be pushed into the scan (see ``ts_text_bounds``).
 
     Only ``event_time`` travels through the de-duplication shuffle; ``date``
     and ``hour`` are derived from it afterwards, and Spark drops them when a
