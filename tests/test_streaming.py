@@ -119,3 +119,64 @@ def test_late_events_side_output(spark, split_log):
     late = side.read()
     assert late.count() > 0
     assert late.where(F.col("job_id").isNull()).count() == 0
+
+
+def _split_file(src_path, folder, name, parts, order_by=None):
+    table = pq.read_table(src_path)
+    if order_by:
+        table = table.sort_by(order_by)
+    step = -(-table.num_rows // parts)
+    paths = []
+    for i in range(parts):
+        path = folder / f"{name}-{i:03d}.parquet"
+        pq.write_table(table.slice(i * step, step), path)
+        stamp = time.time() - 100 + i
+        os.utime(path, (stamp, stamp))
+        paths.append(path)
+    return paths
+
+
+def test_message_ingest_restart_equals_batch_compaction(spark, data_dir, tmp_path):
+    from adfunnel.plans import messages
+    from adfunnel.schemas import TOPIC_SCHEMA
+    from adfunnel.sources.facttable import ManifestTable
+    from adfunnel.plans.streams import QUARANTINE_SCHEMA
+    source = os.path.join(data_dir, "sf0.1")
+    parts = _split_file(os.path.join(source, "fact_messages.parquet"), tmp_path, "stage", 4,
+                        order_by=[("timestamp", "ascending")])
+    live = tmp_path / "live"
+    live.mkdir()
+    target = jobs.KeyedTarget(spark, work_dir(spark, "target"), buckets=4)
+    quarantine = ManifestTable(spark, work_dir(spark, "quarantine"), QUARANTINE_SCHEMA)
+    checkpoint = work_dir(spark, "ingest-ck")
+
+    def run():
+        stream = stream_table(spark, str(live), "fact_messages", TOPIC_SCHEMA, max_files_per_trigger=1)
+        jobs.start_message_ingest(stream, target, quarantine, checkpoint, DRAIN).awaitTermination()
+    for i, path in enumerate(parts):
+        os.link(path, live / f"fact_messages-{i:03d}.parquet")
+        if i in (1, 3):
+            run()
+    got = target.read()
+    want = messages.latest_message_per_key(spark, source)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    topic = spark.read.parquet(os.path.join(source, "fact_messages.parquet"))
+    keyed = topic.where(F.col("key").isNotNull()).withColumn("text", F.col("value").cast("string"))
+    malformed = keyed.where(F.json_object_keys("text").isNull()).count()
+    assert malformed > 0 and quarantine.read().count() == malformed
+
+
+def test_dedupe_restart_neither_loses_nor_repeats(spark, split_log, tmp_path):
+    folder, _ = split_log
+    live = tmp_path / "live"
+    live.mkdir()
+    names = sorted(os.listdir(folder))
+    out, checkpoint = work_dir(spark, "clean"), work_dir(spark, "ck")
+    for i, name in enumerate(names):
+        os.link(os.path.join(folder, name), live / name)
+        if i in (1, len(names) - 1):
+            jobs.start_dedupe(_stream(spark, str(live)), out, checkpoint, DRAIN).awaitTermination()
+    clean = spark.read.schema(TRACKING_SCHEMA).parquet(out)
+    raw = spark.read.parquet(folder)
+    assert clean.count() == raw.select("create_time").distinct().count()
+    assert clean.select("create_time").distinct().count() == clean.count()
