@@ -337,3 +337,28 @@ def publisher_click_anomalies(events: DataFrame, min_clicks: int = 50,
     flagged = (F.col("clicks") >= min_clicks) & (
         above("clicks_per_user", peers[0], peers[1]) | above("top_user_share", peers[2], peers[3]))
     return per_pub.withColumn("flagged", flagged)
+
+
+# Screen width bounds (pixels) of the device classes: below 768 a phone, below 1280 a tablet.
+PHONE_MAX_WIDTH = 768
+TABLET_MAX_WIDTH = 1280
+
+
+def screen_class() -> Column:
+    """Device class from the screen resolution ``WxH``; ``(unknown)`` when missing or malformed."""
+    width = F.when(F.col("sr").rlike(r"^[0-9]{1,5}x[0-9]{1,5}$"),
+                   F.substring_index(F.col("sr"), "x", 1).cast("int"))
+    return (F.when(width.isNull(), F.lit("(unknown)"))
+            .when(width < PHONE_MAX_WIDTH, F.lit("phone"))
+            .when(width < TABLET_MAX_WIDTH, F.lit("tablet"))
+            .otherwise(F.lit("desktop")))
+
+
+def screen_funnel(events: DataFrame) -> DataFrame:
+    """Funnel counts and per-click rates per device class, to find layouts where applicants
+    drop off."""
+    agg = events.groupBy(screen_class().alias("device")).agg(
+        F.count(F.lit(1)).alias("events"), *stage_totals())
+    return agg.select("device", "events", "clicks", "conversions", "qualified", "unqualified",
+                      _ratio("conversions", "clicks").alias("conversion_rate"),
+                      _ratio("qualified", "clicks").alias("qualified_rate"))

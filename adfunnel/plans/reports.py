@@ -117,3 +117,8 @@ def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def publisher_click_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Publishers whose clicks concentrate on few users compared with their peers."""
     return reports.publisher_click_anomalies(_funnel(spark, folder, "uid"))
+
+
+def screen_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel counts and per-click rates per device class (phone, tablet, desktop)."""
+    return reports.screen_funnel(_funnel(spark, folder, "sr"))
