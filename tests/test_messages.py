@@ -65,3 +65,24 @@ def test_stream_ingest_equals_batch_compaction(spark, data_dir):
     a = streams.stream_message_ingest(spark, folder)
     b = messages.latest_message_per_key(spark, folder)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_export_then_typing_round_trips_the_facts(spark, data_dir):
+    from adfunnel.operators import exports
+    from adfunnel.plans import warehouse
+    folder = os.path.join(data_dir, "odd")
+    typed = exports.type_fact_export(warehouse.export_fact_csv(spark, folder))
+    assert typed.where(F.size("bad_fields") > 0).count() == 0
+    back = typed.select(
+        "job_id", F.col("dates").alias("date"), F.col("hours").alias("hour"), "publisher_id",
+        "company_id", "campaign_id", "group_id",
+        F.col("disqualified_application").cast("long").alias("unqualified"),
+        F.col("qualified_application").cast("long").alias("qualified"),
+        F.col("conversion").cast("long").alias("conversion"),
+        F.col("clicks").cast("long").alias("click"),
+        F.col("bid_set").cast("double").alias("bid_set"),
+        F.col("spend_hour").cast("double").alias("spend_hour"),
+        F.col("created_date").alias("Last_Updated_At"), "sources")
+    facts = read_table(spark, folder, "events_etl").withColumn(
+        "bid_set", F.round("bid_set", 4)).withColumn("spend_hour", F.round("spend_hour", 4))
+    assert back.exceptAll(facts).count() == 0 and facts.exceptAll(back).count() == 0
