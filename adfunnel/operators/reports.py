@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adfunnel.functions.timeparse import utc_date
+
 
 def _is_click() -> Column:
     return F.col("custom_track") == F.lit("click")
@@ -362,3 +364,28 @@ def screen_funnel(events: DataFrame) -> DataFrame:
     return agg.select("device", "events", "clicks", "conversions", "qualified", "unqualified",
                       _ratio("conversions", "clicks").alias("conversion_rate"),
                       _ratio("qualified", "clicks").alias("qualified_rate"))
+
+
+# Posting age buckets in days (lower bounds), youngest first.
+AGE_BUCKETS = ((0, "0-6 days"), (7, "7-13 days"), (14, "14-29 days"), (30, "30-89 days"),
+               (90, "90+ days"))
+
+
+def job_age_funnel(events: DataFrame, job: DataFrame) -> DataFrame:
+    """Funnel counts and per-click rates by the posting's age (event day minus the job's
+    creation day, UTC); ``(unknown)`` for unknown jobs or jobs without a creation time.
+
+    Events are first reduced to per-job, per-day totals, and only those meet the
+    job dimension.
+    """
+    per_day = events.groupBy("job_id", "date").agg(*stage_totals())
+    created = job.select(F.col("id").alias("job_id"), utc_date("created_date").alias("created"))
+    aged = per_day.join(created, "job_id", "left").withColumn(
+        "age", F.datediff("date", "created"))
+    bucket = F.when(F.col("age").isNull() | (F.col("age") < 0), F.lit("(unknown)"))
+    for low, label in reversed(AGE_BUCKETS):
+        bucket = bucket.when(F.col("age") >= low, F.lit(label))
+    agg = aged.groupBy(bucket.alias("posting_age")).agg(*resum_totals())
+    return agg.select("posting_age", "clicks", "conversions", "qualified", "unqualified", _spend(),
+                      _ratio("conversions", "clicks").alias("conversion_rate"),
+                      _ratio("qualified", "clicks").alias("qualified_rate"))

@@ -122,3 +122,8 @@ def publisher_click_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def screen_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Funnel counts and per-click rates per device class (phone, tablet, desktop)."""
     return reports.screen_funnel(_funnel(spark, folder, "sr"))
+
+
+def job_age_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel counts and per-click rates by the age of the job posting."""
+    return reports.job_age_funnel(_funnel(spark, folder), _job(spark, folder))
