@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import licenses, packing, sharding, toxicity, urlfilter
+from adfunnel.llm import decontamination, licenses, packing, sharding, toxicity, urlfilter
+from adfunnel.llm.text import words
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +76,19 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_texts(docs, model).select(
         "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), F.size("passages").alias("n_passages"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the number of its words that stand in benchmark passages, and the items
+    these come from."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_items(docs, _table(spark, folder, "benchmark")).toDF(
+        "hit_doc", "text_hash", "n_hit", "items")
+    n_hit, items = F.coalesce("n_hit", F.lit(0)), F.coalesce("items", F.array().cast("array<string>"))
+    counted = docs.select("doc_id", F.xxhash64("text").alias("own_hash"),
+                          F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    same = F.col("doc_id").eqNullSafe(F.col("hit_doc")) & (F.col("own_hash") == F.col("text_hash"))
+    return counted.join(found, same, "left").select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"))

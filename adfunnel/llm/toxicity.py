@@ -1,9 +1,10 @@
 """Toxic passages by maximum-scoring segment search, and a calibrated score per document.
 
-Each token's score is its log-odds between toxic and other documents under a Dirichlet prior. One
-linear scan finds every maximal segment of positive total score; extreme-value statistics say how
-likely such a segment is by chance in a text of that length, and a logistic fit on labelled
-documents turns the evidence of the significant segments into a score from 0 to 1.
+Each word's score is its log-odds between toxic and other documents. Rare and inflected words lean
+on their beginnings: the odds of a longer beginning have those of the next shorter one as their
+Dirichlet prior. One linear scan finds every maximal segment of positive total score; extreme-value
+statistics say how likely such a segment is by chance in a text of that length, and a logistic fit
+on labelled documents turns the evidence of the significant segments into a score from 0 to 1.
 """
 
 from __future__ import annotations
@@ -17,14 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.llm.text import word_list, words
+from adfunnel.llm.text import stored, word_list, words
+
+#: Lengths, in bytes, of the beginnings of a word (with a space at its end) that are counted.
+SHORTEST, LONGEST = 4, 11
 
 PASSAGES = "array<struct<first_word:bigint,last_word:bigint,score:double>>"
 
 
 @dataclass(frozen=True)
 class Model:
-    """Scores of the tokens that speak for toxicity; every other token scores ``-drift``."""
+    """Scores of word beginnings; a word has that of the longest listed one, and ``-drift`` if none
+    is listed or the score is not positive."""
 
     scores: dict[bytes, float]
     drift: float
@@ -33,6 +38,23 @@ class Model:
     slope: float = 1.0
 
 
+def beginnings(word: bytes) -> list[bytes]:
+    """The counted beginnings of ``word``, the longest first; the whole word is one of them."""
+    whole = word + b" "
+    return [whole, *(whole[:n] for n in range(min(LONGEST, len(whole) - 1), SHORTEST - 1, -1))]
+
+
+def scored_words(tokens: list[bytes], scores: dict[bytes, float]) -> list[tuple[int, float]]:
+    """Positions and scores of the words with a positive score."""
+    positive = {}
+    for word in set(tokens):
+        if (word + b" ")[:SHORTEST] in scores:
+            score = next(scores[x] for x in beginnings(word) if x in scores)
+            if score > 0:
+                positive[word] = score
+    return [(i, positive[w]) for i, w in enumerate(tokens) if w in positive] if positive else []
+
+
 def segments(found: list[tuple[int, float]], drift: float) -> list[tuple[int, int, float]]:
     """All maximal scoring segments (first word, last word, score) of a text whose words at the
     ``found`` positions have positive scores and whose other words score ``-drift``."""
@@ -54,23 +76,22 @@ def segments(found: list[tuple[int, float]], drift: float) -> list[tuple[int, in
     return [(first, last, after - before) for before, after, first, last, _ in kept]
 
 
-def passages(text: str | None, model: Model, chance: float = 0.01
+def passages(text: str | None, model: Model, chance: float = 0.1
              ) -> tuple[list[tuple[int, int, float]], float]:
     """The significant toxic passages of ``text`` (expected by chance fewer than ``chance`` times
-    in a text of its length) and their summed evidence."""
+    in a text of its length), and the evidence of all its segments: log(1 + 1 / expected times)."""
     tokens = word_list(text)
-    if model.scores.keys().isdisjoint(tokens):
-        return [], 0.0
-    found = [(i, model.scores[w]) for i, w in enumerate(tokens) if w in model.scores]
+    found = scored_words(tokens, model.scores)
     evidence = [(first, last, model.decay * score - math.log(len(tokens)))
                 for first, last, score in segments(found, model.drift)]
-    evidence = [x for x in evidence if x[2] > -math.log(chance)]
-    return evidence, sum(x[2] for x in evidence)
+    total = sum(float(np.logaddexp(0, x[2])) for x in evidence)
+    return [x for x in evidence if x[2] > -math.log(chance)], total
 
 
 def _decay(scores: np.ndarray, rates: np.ndarray, drift: float) -> float:
-    """The positive root of sum(rate * exp(root * score)) = 1 over all tokens of clean text."""
-    low, high = 0.0, 20.0
+    """The positive root of sum(rate * exp(root * score)) = 1 over the words of clean text, 3 at
+    most."""
+    low, high = 0.0, 3.0
     for _ in range(60):
         root = (low + high) / 2
         mass = (rates * np.exp(root * scores)).sum() + (1 - rates.sum()) * math.exp(-root * drift)
@@ -78,51 +99,74 @@ def _decay(scores: np.ndarray, rates: np.ndarray, drift: float) -> float:
     return low
 
 
+def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of toxic and of other documents with each beginning, in parts."""
+    counts: dict[bytes, list[int]] = {}
+
+    def part() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(counts, pa.binary()), pa.array([x[1] for x in counts.values()], pa.int64()),
+             pa.array([x[0] for x in counts.values()], pa.int64())], names=["start", "toxic", "other"])
+
+    for batch in batches:
+        for text, label in zip(batch.column(0), batch.column(1)):
+            for start in {x for w in set(word_list(text.as_py())) for x in beginnings(w)}:
+                counts.setdefault(start, [0, 0])[label.as_py()] += 1
+            if len(counts) > 200_000:
+                yield part()
+                counts = {}
+    yield part()
+
+
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = 20_000,
-        prior: float = 1000.0, certainty: float = 4.0, drift: float = 0.05) -> Model:
+        prior: float = 1.0, certainty: float = 12.0, drift: float = 0.02) -> Model:
     """Learn a model from rows with a text and a 0/1 label.
 
     At most ``max_rows`` rows are used, those whose text hashes lowest. ``prior`` is the weight, in
-    tokens, of the Dirichlet prior, which is spread as the tokens of both classes together. Tokens
-    count as toxic if their log-odds exceed ``certainty`` standard deviations. Rows without a label
-    are ignored; with only one class every text scores that class's share.
+    documents, of the Dirichlet prior. Beginnings count if their log-likelihood ratio against the
+    class shares exceeds ``certainty``, and with them all longer ones. Rows without a label are
+    ignored; with only one class every text scores that class's share.
     """
-    rows = (labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-            .where(F.col("label").isin(0, 1))
-            .orderBy(F.xxhash64("text"), "text", "label").limit(max_rows)).persist()
+    rows = stored(labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
+                  .where(F.col("label").isin(0, 1))
+                  .orderBy(F.xxhash64("text"), "text", "label").limit(max_rows).repartition(32, "text"),
+                  "toxicity-training")
     by_class = dict(rows.groupBy("label").count().collect())
-    share = (by_class.get(1, 0) + 0.5) / (sum(by_class.values()) + 1)
-    flat = Model({}, drift, 1.0, math.log(share / (1 - share)), 0.0)
-    if len(by_class) < 2:
-        rows.unpersist()
-        return flat
-    counts = (rows.select("label", F.explode(words(F.col("text"))).alias("token")).groupBy("token")
-              .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other")))
-    both = counts.agg(F.sum("toxic"), F.sum("other")).first()
-    n_toxic, n_other = float(both[0] or 0), float(both[1] or 0)
+    n_toxic, n_other = by_class.get(1, 0), by_class.get(0, 0)
+    base = math.log((n_toxic + 0.5) / (n_other + 0.5))
+    flat = Model({}, drift, 1.0, base, 0.0)
     if not n_toxic or not n_other:
-        rows.unpersist()
         return flat
-    alpha = (F.col("toxic") + F.col("other")) * (prior / (n_toxic + n_other))
-
-    def log_odds(count: str, n: float):
-        return F.log((F.col(count) + alpha) / (F.lit(n + prior) - F.col(count) - alpha))
-
-    deviation = F.sqrt(1 / (F.col("toxic") + alpha) + 1 / (F.col("other") + alpha))
-    telling = (counts.withColumn("score", log_odds("toxic", n_toxic) - log_odds("other", n_other))
-               .where(F.col("score") > certainty * deviation)
-               .select("token", "score", ((F.col("other") + alpha) / (n_other + prior)).alias("rate")))
-    found = telling.collect()
-    if not found:
-        rows.unpersist()
+    share = n_toxic / (n_toxic + n_other)
+    counts = stored(rows.mapInArrow(_count_beginnings, "start binary, toxic bigint, other bigint")
+                    .groupBy("start").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+                    .where(F.col("toxic") + F.col("other") > 2), "toxicity-counts")
+    n = F.col("toxic") + F.col("other")
+    ratio = (F.col("toxic") * F.log(F.greatest("toxic", F.lit(0.5)) / (n * share))
+             + F.col("other") * F.log(F.greatest("other", F.lit(0.5)) / (n * (1 - share))))
+    telling = [bytes(x[0]) for x in counts.where((ratio > certainty) & (F.col("toxic") > n * share))
+               .select("start").collect()]
+    if not telling:
         return flat
-    scores = np.array([x["score"] for x in found])
-    decay = _decay(scores, np.array([x["rate"] for x in found]), drift)
-    model = Model({x["token"].encode(): x["score"] for x in found}, drift, decay)
+    below = F.lit(False)
+    for size in range(SHORTEST, LONGEST + 1):
+        below |= F.substring("start", 1, size).isin(telling)
+    n_words = rows.where("label = 0").agg(F.sum(F.size(words(F.col("text"))))).first()[0]
+    shares, scores, clean = {}, {}, []
+    for x in sorted(counts.where(below | F.col("start").isin(telling)).collect(), key=lambda x: len(x[0])):
+        start = bytes(x["start"])
+        above = next((shares[start[:k]] for k in range(min(len(start) - 1, LONGEST), 0, -1)
+                      if start[:k] in shares), share)
+        shares[start] = (x["toxic"] + prior * above) / (x["toxic"] + x["other"] + prior)
+        scores[start] = math.log(shares[start] / (1 - shares[start])) - base
+        if start.endswith(b" ") and scores[start] > 0:
+            clean.append((scores[start], (x["other"] + 0.5) / max(n_words, 1)))
+    for start in list(scores):  # so that a word's first bytes tell whether to look further
+        scores.setdefault(start[:SHORTEST], 0.0)
+    model = Model(scores, drift, _decay(*np.array(clean or [(1.0, 0.0)]).T, drift))
     seen = score_texts(rows, model).select("evidence", "label").toPandas()
-    rows.unpersist()
     intercept, slope = _logistic(np.log1p(seen["evidence"].to_numpy()), seen["label"].to_numpy())
-    return Model(model.scores, drift, decay, intercept, slope)
+    return Model(model.scores, drift, model.decay, intercept, slope)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1) -> tuple[float, float]:
