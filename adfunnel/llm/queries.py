@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import decontamination, licenses, packing, sharding, toxicity, urlfilter
+from adfunnel.llm import decontamination, licenses, ngram_join, packing, sharding, toxicity, urlfilter
 from adfunnel.llm.text import words
 
 
@@ -92,3 +92,10 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"))
+
+
+def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its number of near duplicates and its class; one per class is kept."""
+    found = ngram_join.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(F.col("id").alias("doc_id"), "n_links", "class_id",
+                        (F.col("id") == F.col("class_id")).alias("kept"))
