@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import decontamination, licenses, ngram_join, packing, sharding, toxicity, urlfilter
+from adfunnel.llm import decontamination, embeddings, licenses, linededup, ngram_join, packing, sharding, toxicity, urlfilter
 from adfunnel.llm.text import words
 
 
@@ -99,3 +99,15 @@ def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     found = ngram_join.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select(F.col("id").alias("doc_id"), "n_links", "class_id",
                         (F.col("id") == F.col("class_id")).alias("kept"))
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier place of the corpus already holds."""
+    return linededup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def link_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and its class; one per class is kept."""
+    return embeddings.near_vectors(_table(spark, folder, "embeddings")).select(
+        F.col("id").alias("vec_id"), "n_links", F.col("class_id").alias("component_id"),
+        (F.col("id") == F.col("class_id")).alias("kept"))
