@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import decontamination, embeddings, licenses, linededup, ngram_join, packing, sharding, toxicity, urlfilter
+from adfunnel.llm import (decontamination, embeddings, htmltext, licenses, linededup, ngram_join, packing,
+                          sharding, toxicity, urlfilter)
 from adfunnel.llm.text import words
 
 
@@ -111,3 +112,9 @@ def link_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return embeddings.near_vectors(_table(spark, folder, "embeddings")).select(
         F.col("id").alias("vec_id"), "n_links", F.col("class_id").alias("component_id"),
         (F.col("id") == F.col("class_id")).alias("kept"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    found = htmltext.extract_main_text(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
