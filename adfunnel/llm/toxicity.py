@@ -157,7 +157,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows:
         start = bytes(x["start"])
         above = next((shares[start[:k]] for k in range(min(len(start) - 1, LONGEST), 0, -1)
                       if start[:k] in shares), share)
-        shares[start] = (x["toxic"] + prior * above) / (x["toxic"] + x["other"] + prior)
+        shares[start] = (x["toxic"] + prior * above + 0.01) / (x["toxic"] + x["other"] + prior + 0.02)
         scores[start] = math.log(shares[start] / (1 - shares[start])) - base
         if start.endswith(b" ") and scores[start] > 0:
             clean.append((scores[start], (x["other"] + 0.5) / max(n_words, 1)))
