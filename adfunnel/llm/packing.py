@@ -8,7 +8,9 @@ other on the curve are similar. The ordered corpus is cut into sequences, range
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +21,19 @@ from tokenizers import Tokenizer
 from adfunnel.llm.text import stored
 
 DIMENSIONS, BITS = 4, 12
-#: Tokenized words that a task keeps for reuse.
-CACHED_WORDS = 300_000
+#: Tokenized words that a worker keeps for reuse.
+CACHED_WORDS = 400_000
+#: ASCII punctuation that a tokenizer parts from the letters before it. Apostrophes may join them.
+_TRAILING = "".join(c for c in string.punctuation if c != "'")
 
 
 class WordTokenizer:
-    """Ids of whole texts from a tokenizer that never joins text across white space, by looking up
-    words already seen. Texts are split at white space, and each new word is encoded by itself."""
+    """Ids of whole texts, by looking up words already seen.
+
+    For tokenizers that never join text across white space, nor letters with the punctuation after
+    them: a new word is looked up as letters and punctuation, and all new runs of letters are
+    encoded in one call.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -33,16 +41,57 @@ class WordTokenizer:
         self.kind = id_type(self.tokenizer.get_vocab_size(with_added_tokens=True))
         self.known: dict[bytes, bytes] = {}
 
-    def ids(self, text: str | None) -> bytes:
-        """The packed ids of ``text``."""
-        words = (text or "").encode().split()
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known, new = {}, list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(x.ids, self.kind).tobytes()) for w, x in zip(new, found))
-        return b"".join(map(self.known.__getitem__, words))
+    def packed(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.kind).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def encode_runs(self, runs: list[str]) -> list[bytes]:
+        """Ids of each run of letters."""
+        found = self.tokenizer.encode(" ".join(runs), add_special_tokens=False)
+        of = np.array(found.word_ids, np.int64)
+        if not len(of) or of[-1] != len(runs) - 1 or len(np.unique(of)) != len(runs):
+            return [self.encode(x) for x in runs]  # a letter that turns into several characters
+        data, width = self.packed(found.ids), int(self.kind[-1])
+        ends = np.r_[np.flatnonzero(np.diff(of)) + 1, len(of)] * width
+        return [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+    def learn(self, words: set[bytes]) -> None:
+        """Make all ``words`` known."""
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known, new = {}, list(words)
+        parts, runs = [], {}
+        for word in new:
+            text = word.decode()
+            letters = text.rstrip(_TRAILING)
+            if letters.isalpha():
+                runs[letters] = b""
+                parts.append((word, letters, text[len(letters):]))
+            else:
+                self.known[word] = self.encode(text)
+        if runs:
+            runs = dict(zip(runs, self.encode_runs(list(runs))))
+        ends = {end: self.encode(end) if end else b"" for end in {x[2] for x in parts}}
+        self.known.update((word, runs[letters] + ends[end]) for word, letters, end in parts)
+
+    def ids(self, texts: list[str | None]) -> list[bytes]:
+        """The packed ids of each text."""
+        found = []
+        for at in range(0, len(texts), 64):
+            data = [(x or "").encode() for x in texts[at:at + 64]]
+            # Lower-casing A-Z first saves look-ups; names of special tokens must stay as they are.
+            words = [(x if b"<|" in x else x.lower()).split() for x in data]
+            self.learn(set().union(*words))
+            found += [b"".join(map(self.known.__getitem__, x)) for x in words]
+        return found
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """This worker's tokenizer, with what it knows from earlier tasks."""
+    return WordTokenizer(path)
 
 
 def id_type(n_ids: int) -> str:
@@ -79,11 +128,11 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id",
     after the document's own) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         directions = np.random.default_rng(7).standard_normal((1 << 16, DIMENSIONS), np.float32)
         end = np.array([end_id], encoder.kind).tobytes()
         for batch in batches:
-            ids = [encoder.ids(x.as_py()) + end for x in batch.column(1)]
+            ids = [x + end for x in encoder.ids(batch.column(1).to_pylist())]
             points = np.array([directions[np.frombuffer(x, encoder.kind) & 0xFFFF].mean(axis=0)
                                for x in ids]).reshape(-1, DIMENSIONS)
             cells = (1 / (1 + np.exp(-8 * points)) * ((1 << BITS) - 1)).astype(np.int64)
@@ -130,7 +179,8 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, k
          text: str = "text") -> DataFrame:
     """Cut all documents into sequences of at most ``length`` tokens, similar documents together.
 
-    ``tokenizer`` is the path of a tokenizer file that every task can read. Returns one row per
+    ``tokenizer`` is the path of a tokenizer file that every task can read, of a lower-casing kind
+    that fits ``WordTokenizer``. Returns one row per
     piece: ``key``, ``start`` (the document's ids before the piece), ``ids`` (little-endian, 2 bytes
     each, or 4 for vocabularies over 65,536), ``doc_tokens``, ``sequence_id`` and ``offset`` there.
     Each id of a document, ``end_id`` at its end included, is in exactly one piece. NULL is an
