@@ -3,8 +3,8 @@
 Lines are compared by their words. Equal lines share a hash. Lines one word apart are found through
 their deletion neighbourhoods: a line stands under the hash of each variant with one word left out,
 and under its own, so two lines one edit apart share a key; equal keys are then verified on the
-words themselves. Only lines whose first or last words occur in another line can have such a
-neighbour, so only those are expanded.
+words themselves. Two such lines also share their first or their last half, so only lines that
+share a half are expanded, and only in the other half.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from adfunnel.llm.text import stored, words
 
 #: Lines of fewer words are always kept; from ``EDIT_WORDS`` on, one word may differ.
 MIN_WORDS, EDIT_WORDS = 5, 10
-#: Words at either end of which one end stays the same when one word of a line changes.
-END_WORDS = EDIT_WORDS // 2
 _MASK = (1 << 62) - 1
 
 
@@ -25,22 +23,35 @@ def _pair(left: Column, right: Column) -> Column:
     return F.xxhash64(left, right).bitwiseAND(F.lit(_MASK))
 
 
-def deletion_keys(w: Column) -> Column:
+def half_keys(w: Column) -> Column:
+    """Hashes of a line's first and last half, each also as for a line with one word less."""
+    n = F.size(w)
+
+    def key(length: Column, first: bool) -> Column:
+        part = F.slice(w, F.lit(1) if first else -length, length)
+        return F.struct(F.xxhash64(part, F.lit(first)).alias("half"), F.lit(first).alias("first"))
+
+    first, last = F.floor(n / 2).cast("int"), F.ceil(n / 2).cast("int")
+    return F.array_distinct(F.array(key(first, True), key(F.floor((n - 1) / 2).cast("int"), True),
+                                    key(last, False), key(F.ceil((n - 1) / 2).cast("int"), False)))
+
+
+def deletion_keys(w: Column, low: Column, high: Column) -> Column:
     """Array of ``key`` and ``role`` for a line's words: ``same`` for each variant with one word
-    left out and its position (shared by lines that differ in that word), ``less`` for the variant
-    alone, and ``whole`` for the line itself (shared by lines of which one lacks a word).
+    from number ``low`` to ``high`` left out and its position (shared by lines that differ in that
+    word), ``less`` for the variant alone, and ``whole`` for the line itself (shared by lines of
+    which one lacks a word).
 
     A sequence is hashed as the sum of its word pairs' hashes, so each variant takes constant time.
     """
     padded = F.concat(F.array(F.lit("")), w, F.array(F.lit("")))
-    positions = F.sequence(F.lit(1), F.size(w))
 
     def with_ends(line: Column) -> Column:
         p = line["p"]
         total = F.aggregate(
             F.sequence(F.lit(0), F.size(p) - 2), F.lit(0).cast("long"),
             lambda sum_, i: (sum_ + _pair(F.get(p, i), F.get(p, i + 1))).bitwiseAND(F.lit(_MASK)))
-        return F.struct(p.alias("p"), total.alias("total"))
+        return F.struct(p.alias("p"), total.alias("total"), line["low"].alias("low"), line["high"].alias("high"))
 
     def variants(line: Column) -> Column:
         p, total = line["p"], line["total"]
@@ -49,14 +60,15 @@ def deletion_keys(w: Column) -> Column:
             key = (total - _pair(before, word) - _pair(word, after) + _pair(before, after)
                    ).bitwiseAND(F.lit(_MASK))
             return F.struct(key.alias("key"), i.alias("at"))
-        lacking = F.transform(F.sequence(F.lit(1), F.size(p) - 2), without)
+        lacking = F.transform(F.sequence(line["low"], line["high"]), without)
         return F.concat(
             F.transform(lacking, lambda v: F.struct(F.xxhash64(v["key"], v["at"]).alias("key"),
                                                     F.lit("same").alias("role"))),
             F.transform(lacking, lambda v: F.struct(v["key"].alias("key"), F.lit("less").alias("role"))),
             F.array(F.struct(total.alias("key"), F.lit("whole").alias("role"))))
 
-    return F.flatten(F.transform(F.transform(F.array(F.struct(padded.alias("p"))), with_ends), variants))
+    start = F.struct(padded.alias("p"), low.alias("low"), high.alias("high"))
+    return F.flatten(F.transform(F.transform(F.array(start), with_ends), variants))
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -74,19 +86,21 @@ def one_edit_apart(a: Column, b: Column) -> Column:
 
 def _near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """``at`` of each distinct line that is one word apart from an earlier one."""
-    long = distinct.where(F.col("n") >= EDIT_WORDS)
-
-    def shared(end: str) -> DataFrame:
-        return long.groupBy(end).count().where("count > 1").select(end)
-
-    possible = long.join(shared("head"), "head", "left_semi").select("at").union(
-        long.join(shared("tail"), "tail", "left_semi").select("at"))
-    by_doc = possible.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_set("at.line").alias("wanted"))
+    halves = distinct.select("at", F.inline("halves"))
+    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
+    possible = (halves.join(shared, "half").groupBy("at")
+                .agg(F.max("first").alias("first"), F.max(~F.col("first")).alias("last")))
+    by_doc = possible.groupBy(F.col("at.doc").alias("doc")).agg(
+        F.collect_list(F.struct("at.line", "first", "last")).alias("wanted"))
     lines = (docs.join(by_doc, "doc").select("doc", "wanted", F.split("text", "\n").alias("lines"))
-             .select("doc", "lines", F.explode("wanted").alias("line"))
-             .select(F.struct("doc", "line").alias("at"), words(F.get("lines", F.col("line"))).alias("w")))
+             .select("doc", "lines", F.inline("wanted"))
+             .select(F.struct("doc", "line").alias("at"), "first", "last",
+                     words(F.get("lines", F.col("line"))).alias("w")))
     lines = stored(lines, "near-lines")
-    keys = lines.select("at", F.inline(deletion_keys(F.col("w"))))
+    middle = F.floor(F.size("w") / 2).cast("int")
+    low = F.when(F.col("last"), 1).otherwise(middle)
+    high = F.when(F.col("first"), F.size("w")).otherwise(middle + 1)
+    keys = lines.select("at", F.inline(deletion_keys(F.col("w"), low, high)))
 
     def earliest(role: str) -> Column:
         return F.min(F.when(F.col("role") == role, F.col("at"))).alias(role)
@@ -112,14 +126,15 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """
     source = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     w = F.col("w")
+    halves = F.when(F.size(w) >= EDIT_WORDS, half_keys(w))
     lines = stored(
         source.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-        .select("doc", "line", words(F.col("content")).alias("w")).where(F.size(w) >= MIN_WORDS)
+        .select("doc", "line", words(F.col("content")).alias("w"))
         .select(F.struct("doc", "line").alias("at"), F.size(w).alias("n"), F.xxhash64(w).alias("hash"),
-                F.hash(w).alias("hash2"), F.xxhash64(F.slice(w, 1, END_WORDS)).alias("head"),
-                F.xxhash64(F.slice(w, -END_WORDS, END_WORDS)).alias("tail")), "lines")
-    distinct = stored(lines.groupBy("hash", "hash2", "n", "head", "tail")
-                      .agg(F.min("at").alias("at"), F.count("*").alias("times")), "distinct-lines")
+                F.hash(w).alias("hash2"), halves.alias("halves")), "lines").where(F.col("n") >= MIN_WORDS)
+    distinct = stored(lines.groupBy("hash", "hash2").agg(
+        F.min(F.struct("at", "halves")).alias("first"), F.count("*").alias("times"))
+        .select("hash", "hash2", "times", "first.*"), "distinct-lines")
     near = _near_repeats(source, distinct).withColumn("near", F.lit(True))
     repeated = (distinct.join(near, "at", "left").where("times > 1 or near")
                 .select("hash", "hash2", F.col("at").alias("first"), F.coalesce("near", F.lit(False)).alias("near")))
