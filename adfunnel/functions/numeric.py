@@ -1,10 +1,13 @@
-"""Exact decimal ratios."""
+"""Exact decimal amounts and ratios."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Bids and sums of them, which may have fractions.
+MONEY = "decimal(18,4)"
+
 
 def half_up_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """``numerator / denominator`` rounded half up to ``places`` as DOUBLE.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.functions.numeric import half_up_ratio
+from adfunnel.functions.numeric import MONEY, half_up_ratio
 from adfunnel.functions.timeparse import utc_date, utc_hour
 from adfunnel.operators.events import HOUR_KEY, STAGES
 from adfunnel.operators.reports import job_companies
@@ -54,7 +54,7 @@ def nullable_stage_rows(events: DataFrame) -> DataFrame:
     present. Written as one aggregate and one re-aggregate instead of joins.
     """
     per_stage = events.groupBy(*HOUR_KEY, "custom_track").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("bid").cast("long")).alias("bid_sum"),
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("bid").cast(MONEY)).alias("bid_sum"),
         F.count("bid").alias("bid_count"))
     complete = F.lit(True)
     for k in HOUR_KEY:

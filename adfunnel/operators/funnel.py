@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.functions.numeric import half_up_ratio
+from adfunnel.functions.numeric import MONEY, half_up_ratio
 from adfunnel.operators.events import FILLED_IDS, HOUR_KEY, STAGES, fill_ids
 
 # Measure columns of the hourly fact, in warehouse order.
@@ -31,7 +31,7 @@ def stage_count(name: str) -> Column:
 
 def click_spend() -> Column:
     """Sum of click bids, a NULL bid counting 0; NULL without clicks."""
-    return F.sum(F.when(_stage("click"), F.coalesce(F.col("bid"), F.lit(0)).cast("long")))
+    return F.sum(F.when(_stage("click"), F.coalesce(F.col("bid"), F.lit(0)).cast(MONEY)))
 
 
 def funnel_aggregates() -> list[Column]:
@@ -41,15 +41,15 @@ def funnel_aggregates() -> list[Column]:
         stage_count("qualified").alias("qualified"),
         stage_count("conversion").alias("conversion"),
         stage_count("click").alias("click"),
-        click_spend().alias("spend_long"),
+        click_spend().alias("spend_sum"),
     ]
 
 
 def finish_measures(df: DataFrame) -> DataFrame:
     """Turn the summed spend into ``spend_hour`` and ``bid_set`` = spend/click, half up to 2 places."""
-    return (df.withColumn("spend_hour", F.col("spend_long").cast("double"))
-              .withColumn("bid_set", half_up_ratio(F.col("spend_long"), F.col("click")))
-              .drop("spend_long"))
+    return (df.withColumn("spend_hour", F.col("spend_sum").cast("double"))
+              .withColumn("bid_set", half_up_ratio(F.col("spend_sum"), F.col("click")))
+              .drop("spend_sum"))
 
 
 def hourly_funnel(events: DataFrame, key=HOUR_KEY, fill: bool = True) -> DataFrame:
@@ -68,7 +68,7 @@ def hourly_clicks(events: DataFrame) -> DataFrame:
     """Clicks, mean bid and spend per hourly key from click events only."""
     clicks = fill_ids(events.where(_stage("click")))
     agg = clicks.groupBy(*HOUR_KEY).agg(stage_count("click").alias("click"),
-                                        click_spend().alias("spend_long"))
+                                        click_spend().alias("spend_sum"))
     return finish_measures(agg).select(*HOUR_KEY, "click", "bid_set", "spend_hour")
 
 
@@ -89,7 +89,7 @@ def hourly_stage_nullable(events: DataFrame) -> DataFrame:
     agg = (events.withColumnRenamed("custom_track", "stage")
            .groupBy(*HOUR_KEY, "stage")
            .agg(F.count(F.lit(1)).alias("events"),
-                F.sum(F.col("bid").cast("long")).alias("bid_sum"),
+                F.sum(F.col("bid").cast(MONEY)).alias("bid_sum"),
                 F.count("bid").alias("bid_count")))
     return agg.select(
         *HOUR_KEY, "stage", "events",
@@ -111,7 +111,7 @@ def stage_aggregate(events: DataFrame, stage: str, fill: bool = True) -> DataFra
     if stage != "click":
         return df.groupBy(*HOUR_KEY).agg(F.count(F.lit(1)).alias(stage))
     bid = F.coalesce(F.col("bid"), F.lit(0)) if fill else F.col("bid")
-    agg = df.groupBy(*HOUR_KEY).agg(F.sum(bid.cast("long")).alias("bid_sum"),
+    agg = df.groupBy(*HOUR_KEY).agg(F.sum(bid.cast(MONEY)).alias("bid_sum"),
                                     F.count(bid).alias("bid_count"),
                                     F.count(F.lit(1)).alias("click"))
     return agg.select(*HOUR_KEY,

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adfunnel.functions.numeric import MONEY
 from adfunnel.functions.timeparse import utc_date
 
 
@@ -23,21 +24,21 @@ def _count_stage(stage: str) -> Column:
 
 
 def stage_totals() -> list[Column]:
-    """clicks, conversions, qualified, unqualified (0 when none) and spend_long."""
+    """clicks, conversions, qualified, unqualified (0 when none) and spend_sum."""
     return [
         _count_stage("click").alias("clicks"),
         _count_stage("conversion").alias("conversions"),
         _count_stage("qualified").alias("qualified"),
         _count_stage("unqualified").alias("unqualified"),
-        F.coalesce(F.sum(F.when(_is_click(), F.coalesce(F.col("bid"), F.lit(0)).cast("long"))),
-                   F.lit(0).cast("long")).alias("spend_long"),
+        F.coalesce(F.sum(F.when(_is_click(), F.coalesce(F.col("bid"), F.lit(0)).cast(MONEY))),
+                   F.lit(0).cast(MONEY)).alias("spend_sum"),
     ]
 
 
 def resum_totals() -> list[Column]:
     """Re-aggregate totals produced by ``stage_totals``."""
     return [F.sum(c).alias(c) for c in ("clicks", "conversions", "qualified", "unqualified",
-                                        "spend_long")]
+                                        "spend_sum")]
 
 
 def _ratio(num: str, den: str) -> Column:
@@ -45,7 +46,7 @@ def _ratio(num: str, den: str) -> Column:
 
 
 def _spend() -> Column:
-    return F.col("spend_long").cast("double").alias("spend")
+    return F.col("spend_sum").cast("double").alias("spend")
 
 
 def daily_job_funnel(events: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def publisher_performance(events: DataFrame) -> DataFrame:
     agg = (events.withColumn("publisher_id", F.coalesce("publisher_id", F.lit(0)))
            .groupBy("publisher_id", "date").agg(*stage_totals()))
     return agg.select("publisher_id", "date", "clicks", "conversions", "qualified", "unqualified",
-                      _spend(), _ratio("spend_long", "qualified").alias("cost_per_qualified"))
+                      _spend(), _ratio("spend_sum", "qualified").alias("cost_per_qualified"))
 
 
 def campaign_performance(events: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def campaign_performance(events: DataFrame) -> DataFrame:
                .groupBy("campaign_id", "job_id").agg(*stage_totals()))
     agg = per_job.groupBy("campaign_id").agg(*resum_totals(), F.count(F.lit(1)).alias("jobs"))
     return agg.select("campaign_id", "clicks", "conversions", "qualified", "unqualified", _spend(),
-                      "jobs", _ratio("spend_long", "qualified").alias("cost_per_qualified"))
+                      "jobs", _ratio("spend_sum", "qualified").alias("cost_per_qualified"))
 
 
 def job_companies(job: DataFrame) -> DataFrame:
@@ -95,9 +96,9 @@ def top_jobs_by_spend(events: DataFrame, k: int = 10) -> DataFrame:
     """
     clicks = events.where(_is_click())
     per_job = clicks.groupBy("date", "job_id").agg(
-        F.sum(F.coalesce(F.col("bid"), F.lit(0)).cast("long")).alias("spend_long"),
+        F.sum(F.coalesce(F.col("bid"), F.lit(0)).cast(MONEY)).alias("spend_sum"),
         F.count(F.lit(1)).alias("clicks"))
-    w = Window.partitionBy("date").orderBy(F.col("spend_long").desc(), F.col("job_id").asc())
+    w = Window.partitionBy("date").orderBy(F.col("spend_sum").desc(), F.col("job_id").asc())
     ranked = per_job.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("date", F.col("rank").cast("int").alias("rank"), "job_id", _spend(),
                          "clicks")
@@ -147,11 +148,11 @@ def spend_rollup(events: DataFrame, job: DataFrame) -> DataFrame:
               .withColumn("publisher_id", F.coalesce("publisher_id", F.lit(0))))
     per_job = filled.groupBy("job_id", "campaign_id", "publisher_id").agg(
         F.count_if(_is_click()).alias("clicks"),
-        F.coalesce(F.sum(F.when(_is_click(), F.coalesce(F.col("bid"), F.lit(0)).cast("long"))),
-                   F.lit(0).cast("long")).alias("spend_long"))
+        F.coalesce(F.sum(F.when(_is_click(), F.coalesce(F.col("bid"), F.lit(0)).cast(MONEY))),
+                   F.lit(0).cast(MONEY)).alias("spend_sum"))
     attributed = per_job.join(job_companies(job), "job_id", "left")
     rolled = attributed.rollup("company_id", "campaign_id", "publisher_id").agg(
-        F.sum("clicks").alias("clicks"), F.sum("spend_long").alias("spend_long"),
+        F.sum("clicks").alias("clicks"), F.sum("spend_sum").alias("spend_sum"),
         F.grouping_id().alias("gid"))
     level = (F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1)
              .when(F.col("gid") == 3, 2).otherwise(3))
@@ -196,11 +197,11 @@ def click_spike_hours(events: DataFrame, min_cells: int = 24, sigmas: float = 3.
 def weekly_company_trend(events: DataFrame, job: DataFrame) -> DataFrame:
     """Weekly spend per employer with the spend of the week seven days earlier and the change."""
     per_job = events.groupBy("job_id", F.trunc("date", "week").alias("week_start")).agg(
-        F.coalesce(F.sum(F.when(_is_click(), F.coalesce(F.col("bid"), F.lit(0)).cast("long"))),
-                   F.lit(0).cast("long")).alias("spend_long"))
+        F.coalesce(F.sum(F.when(_is_click(), F.coalesce(F.col("bid"), F.lit(0)).cast(MONEY))),
+                   F.lit(0).cast(MONEY)).alias("spend_sum"))
     weekly = (per_job.join(job_companies(job), "job_id", "left")
-              .groupBy("company_id", "week_start").agg(F.sum("spend_long").alias("spend_long"))
-              .select("company_id", "week_start", F.col("spend_long").cast("double").alias("spend")))
+              .groupBy("company_id", "week_start").agg(F.sum("spend_sum").alias("spend_sum"))
+              .select("company_id", "week_start", F.col("spend_sum").cast("double").alias("spend")))
     prev = weekly.select(F.col("company_id").alias("p_company"),
                          F.date_add("week_start", 7).alias("p_week"),
                          F.col("spend").alias("prev_spend"))
@@ -254,7 +255,7 @@ def utm_campaign_performance(events: DataFrame) -> DataFrame:
         *stage_totals())
     agg = per_job.groupBy("utm_campaign").agg(*resum_totals(), F.count(F.lit(1)).alias("jobs"))
     return agg.select("utm_campaign", "clicks", "conversions", "qualified", "unqualified", _spend(),
-                      "jobs", _ratio("spend_long", "qualified").alias("cost_per_qualified"))
+                      "jobs", _ratio("spend_sum", "qualified").alias("cost_per_qualified"))
 
 
 def company_performance(events: DataFrame, job: DataFrame) -> DataFrame:
@@ -264,7 +265,7 @@ def company_performance(events: DataFrame, job: DataFrame) -> DataFrame:
     attributed = per_job.join(job_companies(job), "job_id", "left")
     agg = attributed.groupBy("company_id").agg(*resum_totals(), F.count(F.lit(1)).alias("jobs"))
     return agg.select("company_id", "jobs", "clicks", "conversions", "qualified", "unqualified",
-                      _spend(), _ratio("spend_long", "qualified").alias("cost_per_qualified"),
+                      _spend(), _ratio("spend_sum", "qualified").alias("cost_per_qualified"),
                       _ratio("qualified", "clicks").alias("qualified_rate"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.functions.timeparse import UUID_EPOCH_OFFSET_TICKS, utc_text
+from adfunnel.session import checkpoint_root
 
 # Stage weights of simulated traffic, in percent (click, conversion, qualified, unqualified).
 STAGE_WEIGHTS = (("click", 70), ("conversion", 10), ("qualified", 10), ("unqualified", 10))
@@ -35,8 +36,9 @@ def numbered_pool(values: DataFrame, value_col: str) -> tuple[DataFrame, int]:
     """
     ordered = values.select(F.col(value_col).alias("value")).orderBy(
         F.col("value").asc_nulls_first())
+    checkpoint_root(values.sparkSession)
     tagged = ordered.withColumn("part", F.spark_partition_id()).withColumn(
-        "mid", F.monotonically_increasing_id())
+        "mid", F.monotonically_increasing_id()).checkpoint()  # counts and numbers see one sort
     counts = sorted((int(r[0]), int(r[1])) for r in
                     tagged.groupBy("part").agg(F.count(F.lit(1))).collect())
     offsets, total = [], 0

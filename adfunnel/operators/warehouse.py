@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.functions.numeric import half_up_ratio
+from adfunnel.functions.numeric import MONEY, half_up_ratio
 from adfunnel.functions.timeparse import event_time, is_valid_ts, utc_midnight, utc_text
 from adfunnel.operators.events import FUNNEL_COLUMNS, HOUR_KEY, clean_events, fill_ids
 from adfunnel.operators.funnel import finish_measures, funnel_aggregates
@@ -206,7 +206,7 @@ def reconcile_fact_with_log(events: DataFrame, facts: DataFrame, checkpoint: Col
         cnt("click").alias("log_click"), cnt("conversion").alias("log_conversion"),
         cnt("qualified").alias("log_qualified"), cnt("unqualified").alias("log_unqualified"),
         F.coalesce(F.sum(F.when(F.col("custom_track") == F.lit("click"),
-                                F.coalesce(F.col("bid"), F.lit(0)).cast("long"))),
+                                F.coalesce(F.col("bid"), F.lit(0)).cast(MONEY))),
                    F.lit(0).cast("long")).cast("double").alias("log_spend"))
     fact = facts.distinct().groupBy("date").agg(
         *[F.sum(c).alias(f"fact_{c}") for c in ("click", "conversion", "qualified", "unqualified")],

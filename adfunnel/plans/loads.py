@@ -167,13 +167,14 @@ def catch_up(tracking: DataFrame, job: DataFrame, facts: FactTable, slice_hours:
     The backlog is aggregated in one pass keyed by slice and written in one
     job, one folder per slice; the slices are then committed one after the
     other in time order, each as its own window load. A stop part-way leaves
-    a prefix of slices committed, and the next run starts after the last of
-    them. Returns the ids of the loads committed.
+    a prefix of slices committed, and the next run starts after the newest
+    event loaded, so a slice that was loaded before its last events landed is
+    completed. Slices without events are skipped. Returns the ids of the loads committed.
     """
     spark = tracking.sparkSession
     checkpoint_root(spark)
     width = slice_hours * MICROS_PER_HOUR
-    start = max(fact_checkpoint_micros(facts), _last_window_end(facts))
+    start = fact_checkpoint_micros(facts)
     taken = clean_events(tracking, FUNNEL_COLUMNS, where=wh.in_slice(micros_lit(start), None),
                          prefilter=slice_prefilter(start, None))
     slice_no = F.floor((F.unix_micros("event_time") - F.lit(start) - F.lit(1)) / F.lit(width))
@@ -184,30 +185,20 @@ def catch_up(tracking: DataFrame, job: DataFrame, facts: FactTable, slice_hours:
         F.max(F.unix_micros("newest"))).collect()}
     if not stamps:
         return []
-    last = max(stamps)
-    ids = {i: window_load_id(start + i * width, start + (i + 1) * width) for i in range(last + 1)}
+    ids = {i: window_load_id(start + i * width, start + (i + 1) * width) for i in sorted(stamps)}
     stamp_map = F.create_map(*[x for i, s in stamps.items() for x in (F.lit(i), F.lit(s))])
     rows = wh.fact_rows(aggs, job, F.timestamp_micros(stamp_map[F.col("slice")]), extra=("slice",))
     rows = rows.withColumn("load_id", F.create_map(
         *[x for i, name in ids.items() for x in (F.lit(i), F.lit(name))])[F.col("slice")])
     staged = facts.stage(rows, "load_id")
     committed = []
-    for i in range(last + 1):
+    for i in ids:
         if ids[i] in staged:
             facts.commit({ids[i]: staged[ids[i]]}, meta={ids[i]: {"stamp_us": stamps[i]}})
             committed.append(ids[i])
     return committed
 
 
-def _last_window_end(facts: FactTable) -> int:
-    ends = []
-    for load_id in facts.loads():
-        if load_id.startswith("window-"):
-            end = dt.datetime.strptime(load_id.split("-")[2], "%Y%m%dT%H%M%S")
-            ends.append(_micros(end))
-    return max(ends, default=0)
-
-
 def full_rebuild(tracking: DataFrame, job: DataFrame, facts: FactTable) -> DataFrame:
     """Replace the fact table with one row per hourly key over the whole log, atomically."""
     spark = tracking.sparkSession
@@ -237,20 +228,22 @@ def upsert(tracking: DataFrame, job: DataFrame, facts: FactTable) -> DataFrame:
     stamp, n_rows = _stamp_and_size(aggs)
     new_rows = (wh.fact_rows(aggs, job, micros_lit(stamp)) if stamp is not None and n_rows
                 else spark.createDataFrame([], FACT_SCHEMA))
-    merged = wh.upsert_facts(facts.read(), new_rows, job)
+    read = list(facts.loads())
+    merged = wh.upsert_facts(facts.read_loads(read), new_rows, job)
     newest = facts.checkpoint_micros()
     if stamp is not None and n_rows:
         newest = stamp if newest is None else max(newest, stamp)
-    facts.replace(merged, f"merged-{micros_text(stamp if stamp else lo)}", {"stamp_us": newest})
+    facts.replace(merged, f"merged-{micros_text(stamp if stamp else lo)}", {"stamp_us": newest}, read)
     return facts.read()
 
 
 def compact(facts: FactTable) -> DataFrame:
     """Replace the table with one row per hourly key, atomically."""
-    merged = wh.compact_facts(facts.read())
+    read = list(facts.loads())
+    merged = wh.compact_facts(facts.read_loads(read))
     newest = facts.checkpoint_micros()
     facts.replace(merged, f"compacted-{micros_text(fact_checkpoint_micros(facts))}",
-                  {"stamp_us": newest})
+                  {"stamp_us": newest}, read)
     return facts.read()
 
 

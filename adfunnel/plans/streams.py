@@ -7,8 +7,6 @@ returns the final state of its output.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
@@ -20,36 +18,14 @@ from adfunnel.operators.funnel import MEASURES
 from adfunnel.plans.loads import warehouse_copy
 from adfunnel.schemas import FACT_SCHEMA, TOPIC_SCHEMA, TRACKING_SCHEMA
 from adfunnel.session import work_dir
-from adfunnel.sources.facttable import HadoopFiles, ManifestTable
-from adfunnel.sources.tables import read_table, table_path
+from adfunnel.sources.facttable import ManifestTable
+from adfunnel.sources.tables import read_table
 from adfunnel.sources.topics import ParquetTopic
 from adfunnel.streaming import jobs
 from adfunnel.streaming.sinks import ChangelogSink
 from adfunnel.streaming.sources import stream_table
 
 DRAIN = {"availableNow": True}
-# Input bytes per state partition when a drain run sizes its streaming state.
-BYTES_PER_STATE_PARTITION = 128 * 1024 * 1024
-
-
-@contextmanager
-def sized_state(spark: SparkSession, folder: str, name: str):
-    """Start a stream with state partitions sized to the table it drains.
-
-    A streaming query fixes its number of state partitions at first start from
-    ``spark.sql.shuffle.partitions`` and keeps its own copy of the session's
-    settings, so the setting is changed only around ``start()``: about one
-    partition per 128 MB of input, at least one per core, at most the
-    configured value.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    size = HadoopFiles(spark, folder).size_bytes(table_path(folder, name))
-    wanted = max(spark.sparkContext.defaultParallelism, -(-size // BYTES_PER_STATE_PARTITION))
-    spark.conf.set("spark.sql.shuffle.partitions", str(min(configured, wanted)))
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", str(configured))
 
 
 def _tracking(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,8 +41,7 @@ def _finish(query) -> None:
 def stream_dedupe_tracking(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the log and append each event once to a clean log; returns the clean log."""
     base = work_dir(spark, "stream-dedupe")
-    with sized_state(spark, folder, "tracking"):
-        query = jobs.start_dedupe(_tracking(spark, folder), f"{base}/clean", f"{base}/checkpoint", DRAIN)
+    query = jobs.start_dedupe(_tracking(spark, folder), f"{base}/clean", f"{base}/checkpoint", DRAIN)
     _finish(query)
     return spark.read.schema(TRACKING_SCHEMA).parquet(f"{base}/clean")
 
@@ -77,9 +52,8 @@ def stream_hourly_funnel(spark: SparkSession, folder: str) -> DataFrame:
     schema = StructType([f for f in FACT_SCHEMA.fields if f.name in (*HOUR_KEY, *MEASURES)])
     schema = StructType([schema[c] for c in (*HOUR_KEY, *MEASURES)])
     sink = ChangelogSink(spark, f"{base}/out", schema)
-    with sized_state(spark, folder, "tracking"):
-        query = jobs.start_hourly_funnel(_tracking(spark, folder), sink, f"{base}/checkpoint",
-                                         trigger=DRAIN)
+    query = jobs.start_hourly_funnel(_tracking(spark, folder), sink, f"{base}/checkpoint",
+                                     trigger=DRAIN)
     _finish(query)
     return sink.latest(list(HOUR_KEY)).select(*HOUR_KEY, *MEASURES)
 
@@ -90,9 +64,8 @@ def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
     side = ManifestTable(spark, f"{base}/late", TRACKING_SCHEMA)
     marks = ManifestTable(spark, f"{base}/marks", StructType(
         [StructField("max_us", LongType()), StructField("batch_id", LongType())]))
-    with sized_state(spark, folder, "tracking"):
-        query = jobs.start_late_events(_tracking(spark, folder), side, marks, f"{base}/checkpoint",
-                                       trigger=DRAIN)
+    query = jobs.start_late_events(_tracking(spark, folder), side, marks, f"{base}/checkpoint",
+                                   trigger=DRAIN)
     _finish(query)
     return side.read()
 
@@ -101,9 +74,8 @@ def stream_load(spark: SparkSession, folder: str) -> DataFrame:
     """Continuous load into the fact table; returns the appended rows summed per key."""
     base = work_dir(spark, "stream-load")
     facts = warehouse_copy(spark, folder)
-    with sized_state(spark, folder, "tracking"):
-        query = jobs.start_stream_load(_tracking(spark, folder), read_table(spark, folder, "job"),
-                                       facts, f"{base}/checkpoint", DRAIN)
+    query = jobs.start_stream_load(_tracking(spark, folder), read_table(spark, folder, "job"),
+                                   facts, f"{base}/checkpoint", DRAIN)
     _finish(query)
     streamed = [i for i in facts.loads() if i.startswith("stream-")]
     return wh.merge_partial_rows(facts.read_loads(streamed))
@@ -114,9 +86,8 @@ def stream_publisher_spend(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "stream-publisher")
     sample = jobs.publisher_spend_stream(_tracking(spark, folder))
     sink = ChangelogSink(spark, f"{base}/out", sample.schema)
-    with sized_state(spark, folder, "tracking"):
-        query = jobs.start_publisher_spend(_tracking(spark, folder), sink, f"{base}/checkpoint",
-                                           DRAIN)
+    query = jobs.start_publisher_spend(_tracking(spark, folder), sink, f"{base}/checkpoint",
+                                       DRAIN)
     _finish(query)
     return sink.latest(["publisher_id", "date"])
 
@@ -133,8 +104,7 @@ def stream_message_ingest(spark: SparkSession, folder: str) -> DataFrame:
     target = jobs.KeyedTarget(spark, f"{base}/target")
     quarantine = ManifestTable(spark, f"{base}/quarantine", QUARANTINE_SCHEMA)
     topic = stream_table(spark, folder, "fact_messages", TOPIC_SCHEMA)
-    with sized_state(spark, folder, "fact_messages"):
-        query = jobs.start_message_ingest(topic, target, quarantine, f"{base}/checkpoint", DRAIN)
+    query = jobs.start_message_ingest(topic, target, quarantine, f"{base}/checkpoint", DRAIN)
     _finish(query)
     return target.read()
 
@@ -144,8 +114,7 @@ def stream_publish_facts(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "stream-publish")
     topic = ParquetTopic(spark, f"{base}/topic", "warehouse_fact_rows")
     facts = stream_table(spark, folder, "events_etl", FACT_SCHEMA)
-    with sized_state(spark, folder, "events_etl"):
-        query = jobs.start_publish_facts(facts, topic, f"{base}/checkpoint", DRAIN)
+    query = jobs.start_publish_facts(facts, topic, f"{base}/checkpoint", DRAIN)
     _finish(query)
     return topic.read().select(F.col("key").cast("string").alias("key"),
                                F.col("value").cast("string").alias("value"))

@@ -226,12 +226,15 @@ class ManifestTable:
         them together. Every id in ``load_ids`` is replaced; an id without rows is dropped."""
         self.commit(self.stage(rows, load_col), load_ids, meta)
 
-    def replace(self, rows: DataFrame, load_id: str, meta: dict | None = None) -> None:
-        """Replace the whole table with ``rows`` as one entry, atomically."""
+    def replace(self, rows: DataFrame, load_id: str, meta: dict | None = None,
+                read: list[str] | None = None) -> None:
+        """Replace the entries named in ``read`` (all, if None) with ``rows`` as one entry,
+        atomically. Entries committed since those were read stay."""
         written = self._write_attempt(rows, F.lit(load_id))
         extra = meta or {}
-        self._commit(lambda loads: {k: {"path": p, "layout": "managed", **extra}
-                                    for k, p in written.items()})
+        self._commit(lambda loads: {
+            **{k: entry for k, entry in loads.items() if read is not None and k not in read},
+            **{k: {"path": p, "layout": "managed", **extra} for k, p in written.items()}})
 
     def adopt(self, path: str, load_id: str = "adopted", meta: dict | None = None) -> None:
         """Take an existing Parquet table in as one entry, without copying."""

@@ -59,7 +59,7 @@ def job_dimension(spark: SparkSession, conn: JdbcOptions) -> DataFrame:
 
 def checkpoint_query(table: str = "events_etl") -> str:
     """The warehouse checkpoint computed by the database (Spark does not push ``max`` itself)."""
-    return f'SELECT max("Last_Updated_At") AS sink_high_water FROM {table}'
+    return f"SELECT max(Last_Updated_At) AS sink_high_water FROM {table}"
 
 
 def append(df: DataFrame, conn: JdbcOptions, table: str, batch_size: int = 10000,

@@ -7,6 +7,7 @@ polls by default, ``availableNow`` to drain what is there and stop).
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from adfunnel.functions.timeparse import event_time, utc_date, utc_hour, uuid_v1_arrival
+from adfunnel.functions.numeric import MONEY
+from adfunnel.functions.timeparse import event_time, utc_date, utc_hour
 from adfunnel.operators import messages as msg
 from adfunnel.operators import warehouse as wh
 from adfunnel.operators.events import FILLED_IDS, HOUR_KEY, fill_ids, is_stage
@@ -23,8 +25,8 @@ from adfunnel.schemas import MESSAGE_FIELDS, MESSAGE_FIELDS_SCHEMA
 from adfunnel.sources.facttable import FactTable, HadoopFiles, ManifestTable
 from adfunnel.streaming.sinks import ChangelogSink, batch_entry
 
-# Copies of an event land at most six hours after the original; arrival-time
-# state is kept a little longer than that.
+# Copies of an event land at most six hours after the original; an event's id is kept a little
+# longer than that after it was read.
 REDELIVERY_WINDOW = "7 hours"
 POLL = {"processingTime": "10 seconds"}
 
@@ -36,12 +38,12 @@ def _trigger(writer, trigger: dict | None):
 def distinct_arrivals(stream: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
     """Drop re-delivered copies of an event as they stream in.
 
-    State is keyed by ``create_time`` and bounded by a watermark on arrival
-    time (decoded from the id), not event time, so events that arrive long
-    after their event time still pass once.
+    State is keyed by ``create_time`` and bounded by a watermark on the time an
+    event is read. That time never runs backwards, so no event counts as late,
+    whatever its own times are and in whatever order files land.
     """
-    return (stream.withColumn("arrival", uuid_v1_arrival("create_time"))
-            .withWatermark("arrival", window)
+    return (stream.withColumn("read_at", F.current_timestamp())
+            .withWatermark("read_at", window)
             .dropDuplicatesWithinWatermark(["create_time"]))
 
 
@@ -140,9 +142,11 @@ def start_stream_load(stream: DataFrame, job: DataFrame, facts: FactTable, check
     """Keep appending hourly facts of newly arrived events after the start checkpoint.
 
     Each micro-batch follows the incremental load's rules on its own events
-    and is appended as the load ``stream-<batch id>``, so a replayed batch
-    replaces its earlier attempt.
+    and is appended as the load ``stream-<stream>-<batch id>``, so a replayed batch
+    replaces its earlier attempt and no other stream's load. The checkpoint
+    folder identifies the stream.
     """
+    name = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
     lo = start_checkpoint(facts, f"{checkpoint.rstrip('/')}_start")
     unique = distinct_arrivals(stream.where(F.col("job_id").isNotNull()))
 
@@ -155,7 +159,7 @@ def start_stream_load(stream: DataFrame, job: DataFrame, facts: FactTable, check
             stamp = aggs.agg(F.max(F.unix_micros("newest"))).first()[0]
             if stamp is not None:
                 rows = wh.fact_rows(aggs, job, F.timestamp_micros(F.lit(int(stamp))))
-                facts.write_load(rows, f"stream-{batch_id:012d}", {"stamp_us": int(stamp)})
+                facts.write_load(rows, f"stream-{name}-{batch_id:012d}", {"stamp_us": int(stamp)})
         finally:
             aggs.unpersist()
     writer = unique.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -172,7 +176,7 @@ def publisher_spend_stream(stream: DataFrame) -> DataFrame:
     return (clicks.groupBy(F.coalesce("publisher_id", F.lit(0)).alias("publisher_id"),
                            utc_date("event_time").alias("date"))
             .agg(F.count(F.lit(1)).alias("clicks"),
-                 F.sum(F.coalesce(F.col("bid"), F.lit(0)).cast("long")).cast("double").alias("spend")))
+                 F.sum(F.coalesce(F.col("bid"), F.lit(0)).cast(MONEY)).cast("double").alias("spend")))
 
 
 def start_publisher_spend(stream: DataFrame, sink: ChangelogSink, checkpoint: str,

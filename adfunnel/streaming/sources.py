@@ -8,12 +8,12 @@ from pyspark.sql.types import StructType
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (``<name>.parquet`` or
-    ``<name>.parquet`` files inside ``<name>/``) in arrival order."""
+    """Stream table ``name`` in ``folder`` in arrival order: every file whose name starts with the
+    table's and ends in ``.parquet``, and all files in folders so named, as Spark writes tables."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def stream_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",

@@ -74,12 +74,12 @@ def test_split_loads_sum_to_one_load(spark, small):
     assert merged.exceptAll(whole.read().drop("Last_Updated_At")).count() == 0
 
 
-def test_catch_up_resumes_after_last_committed_slice(spark, small):
+def test_catch_up_completes_a_slice_cut_short(spark, small):
     tracking, job = _inputs(spark, small)
     facts = loads.warehouse_copy(spark, small)
     start = loads.fact_checkpoint_micros(facts)
-    stop = start + 24 * loads.MICROS_PER_HOUR
-    # A first run that stopped after one day of slices.
+    stop = start + 28 * loads.MICROS_PER_HOUR + 10 * 60_000_000
+    # A first run over a log that ends in the middle of a slice.
     partial = tracking.where(F.col("ts") <= F.lit(
         (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=stop)).strftime("%Y-%m-%d %H:%M:%S")))
     first_ids = loads.catch_up(partial, job, facts)
@@ -88,9 +88,9 @@ def test_catch_up_resumes_after_last_committed_slice(spark, small):
     assert not set(first_ids) & set(rest_ids)
     fresh = loads.warehouse_copy(spark, small)
     all_ids = loads.catch_up(tracking, job, fresh)
-    assert sorted(first_ids + rest_ids) == sorted(all_ids)
-    got = facts.read_loads(first_ids + rest_ids)
-    want = fresh.read_loads(all_ids)
+    columns = [*wh.HOUR_KEY, "click", "conversion", "qualified", "unqualified", "spend_hour"]
+    got = wh.merge_partial_rows(facts.read_loads(first_ids + rest_ids)).select(*columns)
+    want = wh.merge_partial_rows(fresh.read_loads(all_ids)).select(*columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
