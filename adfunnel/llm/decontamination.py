@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 
 from adfunnel.llm.text import stored, words
 
-#: Windows sent to the executors at a time; one takes about 200 bytes.
-WINDOWS_PER_BLOCK = 100_000
+#: Windows, and words, sent to the executors at a time; a window takes about 200 bytes.
+WINDOWS_PER_BLOCK, WORDS_PER_BLOCK = 100_000, 500_000
+
+
+def in_blocks(rows: DataFrame, by: str, block_rows: int) -> list[DataFrame]:
+    """``rows``, a stored table, in blocks of about ``block_rows`` rows to be sent to all executors."""
+    n_blocks = rows.count() // block_rows + 1
+    return [F.broadcast(rows.where(F.pmod(F.xxhash64(by), F.lit(n_blocks)) == i)) for i in range(n_blocks)]
 
 
 def item_windows(items: DataFrame, size: int, key: str, text: str) -> DataFrame:
@@ -32,9 +38,10 @@ def item_windows(items: DataFrame, size: int, key: str, text: str) -> DataFrame:
 def rarest_words(windows: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """``windows`` with ``word``, the one that all texts hold the fewest times, and ``offset``, its
     first position in the window."""
-    vocabulary = windows.select(F.explode("window").alias("word")).distinct()
-    found = (docs.select(F.explode(words(F.col(text))).alias("word")).join(vocabulary, "word")
-             .groupBy("word").count())
+    vocabulary = stored(windows.select(F.explode("window").alias("word")).distinct(), "vocabulary")
+    places = docs.select(F.explode_outer(words(F.col(text))).alias("word"))
+    found = reduce(DataFrame.union, [places.join(part, "word").groupBy("word").count()
+                                     for part in in_blocks(vocabulary, "word", WORDS_PER_BLOCK)])
     ranked = (windows.select("window_id", "window", F.posexplode("window").alias("offset", "word"))
               .join(found, "word", "left"))
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "word", "offset"))
@@ -54,22 +61,20 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = 10, key: str = "do
                    .withColumn("window_id", F.xxhash64("window")), "item-windows")
     windows = stored(rarest_words(pairs.select("window_id", "window").distinct(), docs, text),
                      "windows")
-    n_blocks = windows.count() // WINDOWS_PER_BLOCK + 1
     tokens = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("text_hash"),
                          words(F.col(text)).alias("w"))
     places = tokens.select("doc", "text_hash", "w", F.posexplode_outer("w").alias("at", "word"))
 
-    def hits(block: int) -> DataFrame:
-        part = windows.where(F.pmod("window_id", F.lit(n_blocks)) == block)
+    def hits(part: DataFrame) -> DataFrame:
         start = F.col("at") - F.col("offset")
         length = F.size("window")
-        return (places.join(F.broadcast(part), "word")
+        return (places.join(part, "word")
                 .where((start >= 0) & (start + length <= F.size("w")))
                 .where(F.slice("w", start + 1, length) == F.col("window"))
                 .select("doc", "text_hash", "window_id", start.alias("start"),
                         (start + length).alias("end")))
 
-    found = reduce(DataFrame.union, map(hits, range(n_blocks)))
+    found = reduce(DataFrame.union, map(hits, in_blocks(windows, "window_id", WINDOWS_PER_BLOCK)))
     covered = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end"))),
         F.struct(F.lit(0).alias("n"), F.lit(0).alias("upto")),
