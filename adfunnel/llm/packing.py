@@ -22,7 +22,7 @@ from adfunnel.llm.text import stored
 
 DIMENSIONS, BITS = 4, 12
 #: Tokenized words that a worker keeps for reuse.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 #: ASCII punctuation that a tokenizer parts from the letters before it. Apostrophes may join them.
 _TRAILING = "".join(c for c in string.punctuation if c != "'")
 
