@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("tracking", "job", "company", "master_publisher", "events_etl", "fact_export",
-          "fact_messages")
+          "fact_messages", "visit_log", "job_changes")
 
 
 class Result:
