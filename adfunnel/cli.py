@@ -5,7 +5,8 @@
         --tracking-option keyspace=ks --tracking-option table=tracking \\
         --job-format jdbc --job-option url=jdbc:... --job-option dbtable=job --facts FACTS
 
-``--facts`` is the fact-table folder. Formats and options go straight to
+``--facts`` is the fact-table folder; ``--facts-url jdbc:...`` with ``--facts-option`` names a
+relational warehouse instead, whose checkpoint is read and which receives the load. Formats and options go straight to
 ``spark.read``; nothing about hosts or credentials is built in.
 """
 
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adfunnel.plans import loads
 from adfunnel.session import build_session
 from adfunnel.sources.facttable import FactTable
+from adfunnel.sources.jdbc import JdbcOptions, RelationalFacts
 
 
 def _options(pairs: list[str]) -> dict[str, str]:
@@ -43,7 +45,12 @@ def main(argv: list[str] | None = None) -> int:
         load.add_argument(f"--{name}-format", default="parquet")
         load.add_argument(f"--{name}-path")
         load.add_argument(f"--{name}-option", action="append", default=[])
-    load.add_argument("--facts", required=True, help="fact-table folder")
+    target = load.add_mutually_exclusive_group(required=True)
+    target.add_argument("--facts", help="fact-table folder")
+    target.add_argument("--facts-url", help="JDBC address of a warehouse with the fact table")
+    load.add_argument("--facts-option", action="append", default=[], help="JDBC option, such as user=...")
+    load.add_argument("--facts-table", default="events_etl", help="fact table in that warehouse; "
+                      "loads are staged in the table of that name with _staging at its end")
     load.add_argument("--adopt", help="existing Parquet fact table to start from")
     load.add_argument("--lo", help="window start (exclusive), yyyy-MM-dd HH:mm:ss")
     load.add_argument("--hi", help="window end (inclusive), yyyy-MM-dd HH:mm:ss")
@@ -58,12 +65,20 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--trigger-seconds", type=int, default=10)
     stream.add_argument("--master")
     args = parser.parse_args(argv)
+    if args.command == "load" and args.facts_url and (args.adopt or args.lo or args.hi):
+        parser.error("--adopt, --lo and --hi need --facts")
     if args.command == "stream-load":
         return _stream_load(args)
 
     spark = build_session("adfunnel-load", master=args.master)
     tracking = _read(spark, args.tracking_format, args.tracking_path, args.tracking_option)
     job = _read(spark, args.job_format, args.job_path, args.job_option)
+    if args.facts_url:
+        conn = JdbcOptions(args.facts_url, extra=_options(args.facts_option))
+        written = loads.relational_load(tracking, job, RelationalFacts(
+            spark, conn, args.facts_table, f"{args.facts_table}_staging"))
+        print(f"load: {written} rows")
+        return 0
     facts = FactTable(spark, args.facts)
     if args.adopt and not facts.exists():
         facts.adopt(args.adopt, "existing")

@@ -23,6 +23,7 @@ from adfunnel.functions.timeparse import uuid_v1_arrival
 from adfunnel.schemas import FACT_SCHEMA, TRACKING_SCHEMA
 from adfunnel.session import checkpoint_root, work_dir
 from adfunnel.sources.facttable import FactTable, ManifestTable
+from adfunnel.sources.jdbc import RelationalFacts
 from adfunnel.sources.tables import read_table, table_path
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -87,10 +88,15 @@ def run_load(tracking: DataFrame, job: DataFrame, facts: FactTable, load_id: str
     ``prefilter`` is an optional scan-pushable superset of ``where``. Rows with
     a job but an unusable ts cannot be placed by event time; those whose
     arrival time (from the event id) satisfies ``arrived`` are set aside in the
-    load's entry of ``rejects_table(facts)``, replaced on a retry.
+    load's entry of ``rejects_table(facts)``, replaced on a retry. A load whose rows
+    a compaction, merge or rebuild has taken in is not run again; a full rebuild
+    brings in what has reached its slice since.
     """
     spark = tracking.sparkSession
     checkpoint_root(spark)
+    if facts.absorbed(load_id):
+        return LoadResult(load_id, None, spark.createDataFrame([], FACT_SCHEMA),
+                          wh.rejected_rows(tracking).where(F.lit(True) if arrived is None else arrived))
     taken = clean_events(tracking, FUNNEL_COLUMNS, where=where, prefilter=prefilter)
     aggs = wh.slice_aggregates(taken).checkpoint(eager=True)
     stamp, n_rows = _stamp_and_size(aggs)
@@ -128,6 +134,21 @@ def incremental_load(tracking: DataFrame, job: DataFrame, facts: FactTable) -> L
                     arrived=_arrival_in(lo, None))
 
 
+def relational_load(tracking: DataFrame, job: DataFrame, facts: RelationalFacts) -> int:
+    """One load of the events newer than a relational fact table's checkpoint, appended there in
+    one statement that a retry cannot repeat. Returns the number of hourly rows of the load."""
+    checkpoint_root(tracking.sparkSession)
+    found = facts.checkpoint_micros()
+    lo = DEFAULT_CHECKPOINT_MICROS if found is None else found
+    aggs = wh.slice_aggregates(clean_events(
+        tracking, FUNNEL_COLUMNS, where=wh.in_slice(micros_lit(lo), None),
+        prefilter=slice_prefilter(lo, None))).checkpoint(eager=True)
+    stamp, n_rows = _stamp_and_size(aggs)
+    if stamp is not None and n_rows:
+        facts.append(wh.fact_rows(aggs, job, micros_lit(stamp)))
+    return n_rows
+
+
 def load_window(tracking: DataFrame, job: DataFrame, facts: FactTable,
                 lo: dt.datetime, hi: dt.datetime) -> LoadResult:
     """Load the closed slice ``(lo, hi]``; rerunning the same slice replaces its rows."""

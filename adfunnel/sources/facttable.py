@@ -14,6 +14,8 @@ adopted external Parquet path). So
 * a retried or rerun load with the same id replaces the previous attempt in
   one step, so its rows are never doubled,
 * replacing the whole table commits a manifest that names only the new rows,
+* an entry that replaces others remembers their ids, so a rerun of a load whose rows
+  were merged into it adds nothing,
 * the checkpoint (newest ``Last_Updated_At``) only moves after a complete write.
 
 Superseded attempt folders stay where they are; nothing here deletes files.
@@ -23,6 +25,7 @@ Manifests are small (one entry per load) and are read on the driver.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,6 +93,22 @@ class HadoopFiles:
         return True
 
 
+def absorbed_ids(entries: dict[str, dict]) -> dict[str, int]:
+    """Loads whose rows were merged into ``entries``. Numbered loads of one stream, which are
+    merged in order, are kept as the stream's name and the highest number."""
+    found: dict[str, int] = {}
+    for entry in entries.values():
+        for name, last in entry.get("absorbed", {}).items():
+            found[name] = max(last, found.get(name, -1))
+    return found
+
+
+def numbered(load_id: str) -> tuple[str, int]:
+    """A stream load's series and number; other loads are a series of their own."""
+    match = re.fullmatch(r"(.+)-(\d{12})", load_id)
+    return (match[1], int(match[2])) if match else (load_id, 0)
+
+
 class ManifestTable:
     """A Parquet table made of named entries (loads, buckets) committed through manifests."""
 
@@ -143,6 +162,11 @@ class ManifestTable:
     def exists(self) -> bool:
         return bool(self.files.list_names(self._manifest_dir))
 
+    def absorbed(self, load_id: str) -> bool:
+        """Whether the load's rows are already part of a merged entry."""
+        series, number = numbered(load_id)
+        return absorbed_ids(self.loads()).get(series, -1) >= number
+
     # -- reading ---------------------------------------------------------------
     def _read_entries(self, entries: list[dict]) -> DataFrame:
         names = [f.name for f in self.schema.fields]
@@ -185,14 +209,17 @@ class ManifestTable:
     def commit(self, staged: dict[str, str], replaced: list[str] = (),
                meta: dict[str, dict] | None = None) -> None:
         """Make staged entries visible in one step, dropping the ids in ``replaced``; ``meta``
-        adds small facts about an entry (such as its stamp) to the manifest."""
+        adds small facts about an entry (such as its stamp) to the manifest. Loads already merged
+        into another entry are left out."""
         dropped = {str(i) for i in replaced} | set(staged)
         meta = meta or {}
 
         def change(loads):
+            merged = absorbed_ids(loads)
             out = {k: v for k, v in loads.items() if k not in dropped}
             out.update({k: {"path": p, "layout": "managed", **meta.get(k, {})}
-                        for k, p in staged.items()})
+                        for k, p in staged.items()
+                        if merged.get(numbered(k)[0], -1) < numbered(k)[1]})
             return out
         self._commit(change)
 
@@ -231,10 +258,16 @@ class ManifestTable:
         """Replace the entries named in ``read`` (all, if None) with ``rows`` as one entry,
         atomically. Entries committed since those were read stay."""
         written = self._write_attempt(rows, F.lit(load_id))
-        extra = meta or {}
-        self._commit(lambda loads: {
-            **{k: entry for k, entry in loads.items() if read is not None and k not in read},
-            **{k: {"path": p, "layout": "managed", **extra} for k, p in written.items()}})
+
+        def change(loads):
+            gone = {k: entry for k, entry in loads.items() if read is None or k in read}
+            merged = absorbed_ids(gone)
+            for series, number in map(numbered, gone):
+                merged[series] = max(number, merged.get(series, -1))
+            return {**{k: entry for k, entry in loads.items() if k not in gone},
+                    **{k: {"path": p, "layout": "managed", "absorbed": merged, **(meta or {})}
+                       for k, p in written.items()}}
+        self._commit(change)
 
     def adopt(self, path: str, load_id: str = "adopted", meta: dict | None = None) -> None:
         """Take an existing Parquet table in as one entry, without copying."""
@@ -261,6 +294,19 @@ class FactTable(ManifestTable):
             meta = {"stamp_us": None if stamp is None else int(stamp)}
         super().adopt(path, load_id, meta)
 
+    def fold(self, name: str, most: int = 100) -> None:
+        """Put the loads of the series ``name`` into one entry, rows unchanged, once there are
+        ``most``; entries made so are put together in the same way. A long stream thus leaves a
+        number of entries that grows with the logarithm of its batches."""
+        for level in range(10):
+            series = f"{name}-level{level}" if level else name
+            entries = {k: v for k, v in self.loads().items() if numbered(k)[0] == series}
+            if len(entries) < most:
+                return
+            stamps = [v["stamp_us"] for v in entries.values() if v.get("stamp_us") is not None]
+            self.replace(self.read_loads(list(entries)), f"{name}-level{level + 1}-{numbered(max(entries))[1]:012d}",
+                         {"stamp_us": max(stamps, default=None)}, list(entries))
+
     def checkpoint_micros(self) -> int | None:
         """Newest stamp over the committed entries, or None for an empty table."""
         entries = list(self.loads().values())

@@ -1,10 +1,10 @@
 """Relational warehouse access over JDBC.
 
 Reads can be split across tasks by a numeric column; aggregates such as the
-checkpoint maximum are pushed into the database as a query. Appends go
-through a staging table, so the visible fact table receives a load in one
-transaction on the database side (``INSERT ... SELECT`` run by the caller's
-``finalize`` statement), and a failed write leaves only the staging table.
+checkpoint maximum are pushed into the database as a query. A load goes
+through a staging table, from which one ``INSERT ... SELECT`` statement moves it
+into the fact table, so a failed write leaves only the staging table. The
+database's driver must be on the class path of the Spark driver and executors.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adfunnel.schemas import FACT_COLUMN_NAMES
 
 
 @dataclass
@@ -62,17 +65,42 @@ def checkpoint_query(table: str = "events_etl") -> str:
     return f"SELECT max(Last_Updated_At) AS sink_high_water FROM {table}"
 
 
-def append(df: DataFrame, conn: JdbcOptions, table: str, batch_size: int = 10000,
-           partitions: int | None = None) -> None:
-    """Append rows to ``table``; each task commits its own rows, so use ``append_staged`` for loads."""
-    out = df.coalesce(partitions) if partitions else df
-    (out.write.format("jdbc").options(**conn.as_options()).option("dbtable", table)
-     .option("batchsize", batch_size).mode("append").save())
+def append_statement(table: str, staging: str, columns: list[str] = FACT_COLUMN_NAMES) -> str:
+    """Moves a staged load into the fact table, unless that holds it or a newer one already."""
+    names = ", ".join(columns)
+    return (f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} WHERE NOT EXISTS "
+            f"(SELECT 1 FROM {table} WHERE Last_Updated_At >= (SELECT max(Last_Updated_At) FROM {staging}))")
 
 
-def append_staged(df: DataFrame, conn: JdbcOptions, staging_table: str, finalize) -> None:
-    """Write a load to ``staging_table`` (replacing it), then call ``finalize(staging_table)``,
-    which moves the rows into the fact table in one database transaction."""
-    (df.write.format("jdbc").options(**conn.as_options()).option("dbtable", staging_table)
-     .option("truncate", True).mode("overwrite").save())
-    finalize(staging_table)
+@dataclass
+class RelationalFacts:
+    """The hourly fact table in a relational database; ``staging`` is a table there that each load
+    replaces."""
+    spark: SparkSession
+    conn: JdbcOptions
+    table: str = "events_etl"
+    staging: str = "events_etl_staging"
+
+    def checkpoint_micros(self) -> int | None:
+        """The newest ``Last_Updated_At``, computed by the database."""
+        newest = read_query(self.spark, self.conn, checkpoint_query(self.table))
+        return newest.select(F.unix_micros(F.col("sink_high_water").cast("timestamp"))).first()[0]
+
+    def append(self, rows: DataFrame) -> None:
+        """Stage ``rows`` in parallel, then add them to the fact table in one statement."""
+        (rows.write.format("jdbc").options(**self.conn.as_options()).option("dbtable", self.staging)
+         .option("truncate", True).mode("overwrite").save())
+        self.execute(append_statement(self.table, self.staging))
+
+    def execute(self, statement: str) -> None:
+        """Run one statement in the database."""
+        jvm = self.spark.sparkContext._jvm
+        properties = jvm.java.util.Properties()
+        for name, value in self.conn.as_options().items():
+            if name not in ("url", "driver"):
+                properties.setProperty(name, str(value))
+        connection = jvm.java.sql.DriverManager.getConnection(self.conn.url, properties)
+        try:
+            connection.createStatement().executeUpdate(statement)
+        finally:
+            connection.close()

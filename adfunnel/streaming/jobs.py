@@ -160,6 +160,7 @@ def start_stream_load(stream: DataFrame, job: DataFrame, facts: FactTable, check
             if stamp is not None:
                 rows = wh.fact_rows(aggs, job, F.timestamp_micros(F.lit(int(stamp))))
                 facts.write_load(rows, f"stream-{name}-{batch_id:012d}", {"stamp_us": int(stamp)})
+                facts.fold(f"stream-{name}")
         finally:
             aggs.unpersist()
     writer = unique.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)

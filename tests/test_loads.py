@@ -125,3 +125,28 @@ def test_sink_high_water_of_missing_table(spark, tmp_path):
     from adfunnel.plans import warehouse
     row = warehouse.sink_high_water(spark, str(tmp_path)).first()
     assert row[0] == dt.datetime(1998, 1, 1, 23, 59, 59)
+
+
+def test_loads_merged_by_a_compaction_are_not_added_again(spark, small):
+    tracking, job = _inputs(spark, small)
+    facts = FactTable(spark, work_dir(spark, "merged"))
+    lo, hi = dt.datetime(2024, 5, 12), dt.datetime(2024, 5, 13, 12)
+    loads.load_window(tracking, job, facts, lo, hi)
+    clicks = facts.read().agg(F.sum("click")).first()[0]
+    loads.compact(facts)
+    loads.load_window(tracking, job, facts, lo, hi)
+    assert facts.read().agg(F.sum("click")).first()[0] == clicks > 0
+    loads.load_window(tracking, job, facts, hi, hi + dt.timedelta(days=1))
+    assert facts.read().agg(F.sum("click")).first()[0] > clicks
+
+
+def test_stream_loads_are_put_together(spark, small):
+    facts = FactTable(spark, work_dir(spark, "folded"))
+    rows = read_table(spark, small, "events_etl").limit(3).coalesce(1)
+    for batch in range(5):
+        facts.write_load(rows, f"stream-a-{batch:012d}", {"stamp_us": batch})
+        facts.fold("stream-a", most=2)
+    assert len(facts.loads()) == 2 and facts.read().count() == 15 and facts.checkpoint_micros() == 4
+    facts.write_load(rows, "stream-a-000000000001", {"stamp_us": 1})  # a replayed batch
+    facts.write_load(rows, "stream-b-000000000001", {"stamp_us": 1})
+    assert facts.read().count() == 18

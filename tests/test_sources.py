@@ -3,11 +3,13 @@
 import json
 import os
 
+import duckdb
 from pyspark.sql import functions as F
 
 from adfunnel import cli
 from adfunnel.operators import messages as msg
 from adfunnel.operators.sqlviews import sql_over
+from adfunnel.plans import loads
 from adfunnel.schemas import EXPORT_COLUMNS
 from adfunnel.session import work_dir
 from adfunnel.sources import cassandra, files, jdbc
@@ -57,6 +59,35 @@ def test_jdbc_and_cassandra_options():
     assert conf["spark.cassandra.connection.port"] == "9042"
 
 
+def test_relational_append_adds_a_load_once():
+    con = duckdb.connect()
+    for name in ("facts", "staging"):
+        con.execute(f"CREATE TABLE {name} (job_id BIGINT, Last_Updated_At TIMESTAMP)")
+    statement = jdbc.append_statement("facts", "staging", ["job_id", "Last_Updated_At"])
+    con.execute("INSERT INTO staging VALUES (1, '2024-05-12 10:00:00'), (2, '2024-05-12 10:00:00')")
+    con.execute(statement)
+    con.execute(statement)
+    assert con.execute("SELECT count(*) FROM facts").fetchone()[0] == 2
+    con.execute("UPDATE staging SET Last_Updated_At = '2024-05-12 11:00:00'")
+    con.execute(statement)
+    assert con.execute("SELECT count(*) FROM facts").fetchone()[0] == 4
+
+
+def test_relational_load_from_the_command_line(spark, data_dir, monkeypatch):
+    """The load reads its checkpoint from the warehouse and stages only newer facts."""
+    folder, staged = os.path.join(data_dir, "sf0.001"), []
+    newest = read_table(spark, folder, "events_etl").agg(F.max(F.unix_micros("Last_Updated_At"))).first()[0]
+    monkeypatch.setattr(jdbc.RelationalFacts, "checkpoint_micros", lambda self: newest)
+    monkeypatch.setattr(jdbc.RelationalFacts, "append", lambda self, rows: staged.append((self, rows.collect())))
+    # The address and the user are made up for the test.
+    assert cli.main(["load", "--tracking-path", os.path.join(folder, "tracking.parquet"), "--job-path",
+                     os.path.join(folder, "job.parquet"), "--facts-url", "jdbc:example://warehouse/db",
+                     "--facts-option", "user=u", "--facts-table", "facts"]) == 0
+    (target, rows), = staged
+    assert (target.table, target.staging, target.conn.as_options()["user"]) == ("facts", "facts_staging", "u")
+    assert len(rows) == loads.incremental_load_job(spark, folder).count() > 0
+
+
 def test_sql_over_frames(spark, sf001):
     job = read_table(spark, sf001, "job")
     out = sql_over(spark, "SELECT count(*) AS n FROM {job} WHERE company_id IS NOT NULL", job=job)
