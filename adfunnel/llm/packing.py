@@ -131,7 +131,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id",
         encoder = word_tokenizer(tokenizer)
         directions = np.random.default_rng(7).standard_normal((1 << 16, DIMENSIONS), np.float32)
         end = np.array([end_id], encoder.kind).tobytes()
-        for batch in batches:
+        for batch in (whole.slice(at, 256) for whole in batches for at in range(0, whole.num_rows, 256)):
             ids = [x + end for x in encoder.ids(batch.column(1).to_pylist())]
             points = np.array([directions[np.frombuffer(x, encoder.kind) & 0xFFFF].mean(axis=0)
                                for x in ids]).reshape(-1, DIMENSIONS)
