@@ -104,6 +104,8 @@ def link_classes(copies: DataFrame, found: DataFrame) -> DataFrame:
     found = stored(found, "links")
     totals = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = connected_components(found.select("node", "least"))
-    return (copies.join(totals.join(classes, "node"), "node", "left")
+    # Stored, so that a node with very many copies can be joined with them in several tasks.
+    linked = stored(totals.join(classes, "node"), "classes")
+    return (copies.join(linked, "node", "left")
             .select("id", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                     F.coalesce("component", "node").alias("class_id")))

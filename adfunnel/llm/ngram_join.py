@@ -125,7 +125,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, key:
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).dropna(subset=["id"])
     sketches = stored(rows.mapInArrow(sketch, "id bigint, mark binary, prefixes array<bigint>"), "sketches")
     marks = sketches.groupBy("id").agg(F.min("mark").alias("mark"))
-    sets = marks.groupBy("mark").agg(F.min("id").alias("node"), F.count("*").alias("weight"))
+    # Stored, so that a text with very many copies can be joined with them in several tasks.
+    sets = stored(marks.groupBy("mark").agg(F.min("id").alias("node"), F.count("*").alias("weight")), "texts")
     nodes = stored(sketches.withColumnRenamed("id", "node").join(sets, ["node", "mark"])
                    .dropDuplicates(["node"]), "distinct-texts")
 
