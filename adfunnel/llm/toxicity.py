@@ -129,7 +129,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows:
     """
     rows = stored(labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
                   .where(F.col("label").isin(0, 1))
-                  .orderBy(F.xxhash64("text"), "text", "label").limit(max_rows).repartition(32, "text"),
+                  .orderBy(F.xxhash64("text"), "text", "label").limit(max_rows).repartition(32),
                   "toxicity-training")
     by_class = dict(rows.groupBy("label").count().collect())
     n_toxic, n_other = by_class.get(1, 0), by_class.get(0, 0)
