@@ -40,8 +40,9 @@ def rarest_words(windows: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     first position in the window."""
     vocabulary = stored(windows.select(F.explode("window").alias("word")).distinct(), "vocabulary")
     places = docs.select(F.explode_outer(words(F.col(text))).alias("word"))
-    found = reduce(DataFrame.union, [places.join(part, "word").groupBy("word").count()
-                                     for part in in_blocks(vocabulary, "word", WORDS_PER_BLOCK)])
+    found = stored(reduce(DataFrame.union, [places.join(part, "word").groupBy("word").count()
+                                            for part in in_blocks(vocabulary, "word", WORDS_PER_BLOCK)]),
+                   "word-counts")
     ranked = (windows.select("window_id", "window", F.posexplode("window").alias("offset", "word"))
               .join(found, "word", "left"))
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "word", "offset"))
