@@ -100,6 +100,20 @@ def _linked(threshold: float):
     return compare
 
 
+def probably_in(rows: DataFrame, wanted: DataFrame, key: str, bits: int = 1 << 26) -> DataFrame:
+    """``rows`` whose ``key`` is in ``wanted``, and a few others, found without a shuffle of them.
+
+    All executors get one bit for each hash of a key, ``bits`` in all (8 MB). The more keys are
+    wanted, the more other rows pass; none that is wanted is lost.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(bits))
+    bucket, at = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    maps = wanted.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(at).alias("_map"))
+    byte = F.conv(F.hex(F.substring("_map", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(maps), bucket == F.col("_bucket"))
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """``id``, ``n_links`` (other documents at least ``threshold`` similar) and ``class_id`` (the
@@ -148,7 +162,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5, key:
                  pa.array(grams, pa.binary())], names=["node", "weight", "entries", "payload"]).filter(same)
 
     kind = "node bigint, weight bigint, entries array<struct<group:bigint,group_rows:bigint>>, payload binary"
-    members = (rows.withColumnRenamed("id", "node").join(wanted, "node").mapInArrow(sets_of, kind)
+    texts = probably_in(rows.withColumnRenamed("id", "node"), wanted, "node")
+    members = (texts.join(wanted, "node").mapInArrow(sets_of, kind)
                .select("node", "weight", F.col("entries.group").alias("groups"), "payload", F.inline("entries")))
     found = link_members(members, _linked(threshold))
     copies = marks.join(sets, "mark").select("id", "node", "weight")

@@ -57,6 +57,12 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert got == {i: (links[i], component[i]) for i in range(len(texts))}
 
 
+def test_wanted_rows_pass_and_few_others(spark):
+    found = ngram_join.probably_in(spark.range(20_000), spark.range(0, 20_000, 10), "id")
+    ids = {r.id for r in found.collect()}
+    assert ids >= set(range(0, 20_000, 10)) and len(ids) < 2_100
+
+
 def test_repeated_lines_equal_brute_force(spark, texts):
     got = {r.doc_id: (r.text, r.n_removed) for r in linededup.drop_repeated_lines(_docs(spark, texts)).collect()}
     seen = []
