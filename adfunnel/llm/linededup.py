@@ -1,10 +1,10 @@
 """Remove repeated lines from a corpus, counting lines that differ in one word as repeats.
 
-Lines are compared by their words. Equal lines share a hash. Lines one word apart are found through
-their deletion neighbourhoods: a line stands under the hash of each variant with one word left out,
-and under its own, so two lines one edit apart share a key; equal keys are then verified on the
-words themselves. Two such lines also share their first or their last half, so only lines that
-share a half are expanded, and only in the other half.
+Lines are compared by their words, lines without words by their marks. Equal lines share a hash. Lines
+one word apart are found through their deletion neighbourhoods: a line stands under the hash of each
+variant with one word left out, and under its own, so two lines one edit apart share a key; equal keys
+are then verified on the words themselves. Two such lines also share their first or their last half, so
+only lines that share a half are expanded, and only in the other half.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from adfunnel.llm.text import stored, words
 
-#: Lines of fewer words are always kept; from ``EDIT_WORDS`` on, one word may differ.
-MIN_WORDS, EDIT_WORDS = 5, 10
+#: From so many words on, one word may differ; shorter lines must be equal.
+EDIT_WORDS = 10
 _MASK = (1 << 62) - 1
 
 
@@ -23,6 +23,12 @@ def _pair(left: Column, right: Column) -> Column:
     return F.xxhash64(left, right).bitwiseAND(F.lit(_MASK))
 
 
+def line_parts(content: Column, w: Column) -> Column:
+    """What a line is compared by: its words ``w``, or else its marks as one part. A blank line has none."""
+    marks = F.regexp_replace(content, r"\s+", "")
+    return F.when(F.size(w) > 0, w).otherwise(F.array_remove(F.array(marks), ""))
+
+
 def half_keys(w: Column) -> Column:
     """Hashes of a line's first and last half, each also as for a line with one word less."""
     n = F.size(w)
@@ -119,9 +125,9 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """``docs`` with every repeated line taken out of ``text``, and ``n_removed``, their number (an
     input column of that name is replaced).
 
-    The earliest line, by ``key`` and place in the text, stays. Lines end at a line feed; those of
-    fewer than five words always stay. From ten words on, one word may differ from an earlier line,
-    itself kept or not. NULL texts stay NULL. Rows that repeat a key are not compared with each
+    The earliest line, by ``key`` and place in the text, stays. Lines end at a line feed; blank
+    ones always stay, as they part paragraphs. From ten words on, one word may differ from an earlier
+    line, itself kept or not. NULL texts stay NULL. Rows that repeat a key are not compared with each
     other line by line at the same place; texts of rows without a key stay as they are.
     """
     source = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
@@ -129,9 +135,10 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     halves = F.when(F.size(w) >= EDIT_WORDS, half_keys(w))
     lines = stored(
         source.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-        .select("doc", "line", words(F.col("content")).alias("w"))
+        .select("doc", "line", "content", words(F.col("content")).alias("w"))
+        .select("doc", "line", line_parts(F.col("content"), w).alias("w"))
         .select(F.struct("doc", "line").alias("at"), F.size(w).alias("n"), F.xxhash64(w).alias("hash"),
-                F.hash(w).alias("hash2"), halves.alias("halves")), "lines").where(F.col("n") >= MIN_WORDS)
+                F.hash(w).alias("hash2"), halves.alias("halves")), "lines").where("n > 0")
     distinct = stored(lines.groupBy("hash", "hash2").agg(
         F.min(F.struct("at", "halves")).alias("first"), F.count("*").alias("times"))
         .select("hash", "hash2", "times", "first.*"), "distinct-lines")

@@ -78,9 +78,9 @@ def test_repeated_lines_equal_brute_force(spark, texts):
     for doc, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            w = word_list(line)
-            repeated = len(w) >= 5 and any(one_edit(w, x) for x in seen)
-            seen += [w] if len(w) >= 5 else []
+            w = word_list(line) or line.split()
+            repeated = bool(w) and any(one_edit(w, x) for x in seen)
+            seen += [w] if w else []
             kept += [] if repeated else [line]
         if text is None:
             assert got[doc] == (None, 0)
@@ -88,6 +88,12 @@ def test_repeated_lines_equal_brute_force(spark, texts):
             assert got[doc] == ("\n".join(kept), len(text.split("\n")) - len(kept))
 
 
+def test_short_lines_repeat_too(spark):
+    made_up = ["Share\n\n* * *\nread more here", "share!\n\n***\nRead more here\n- - -\nread more", None]
+    got = linededup.drop_repeated_lines(_docs(spark, made_up)).orderBy("doc_id").collect()
+    assert [(r.text, r.n_removed) for r in got] == [(made_up[0], 0), ("\n- - -\nread more", 3), (None, 0)]
+
+
 def test_benchmark_windows_equal_brute_force(spark, texts):
     items = [(1, " ".join(texts[12].split()[:14])), (2, "same words"), (3, None), (4, "?"), (5, "same words")]
     found = decontamination.find_items(_docs(spark, texts), spark.createDataFrame(items, "item_id int, text string"))
