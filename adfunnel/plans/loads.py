@@ -27,6 +27,8 @@ from adfunnel.sources.jdbc import RelationalFacts
 from adfunnel.sources.tables import read_table, table_path
 
 MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+BEGINNING = -(1 << 62)
 DEFAULT_CHECKPOINT_MICROS = int(wh.DEFAULT_CHECKPOINT.timestamp() * 1_000_000)
 
 
@@ -80,23 +82,85 @@ def rejects_table(facts: FactTable) -> ManifestTable:
     return ManifestTable(facts.spark, f"{facts.root}_rejected", REJECT_SCHEMA)
 
 
+def joined_spans(entries: list[dict]) -> list[list[int]]:
+    """The event times that fact-table entries stand for, as sorted spans ``lo < time <= hi`` in epoch
+    microseconds. An entry that does not record them stands for all times up to its stamp."""
+    spans = [span for e in entries for span in e.get("spans") or
+             ([[BEGINNING, e["stamp_us"]]] if e.get("stamp_us") is not None else [])]
+    out: list[list[int]] = []
+    for lo, hi in sorted(spans):
+        if out and lo <= out[-1][1]:
+            out[-1][1] = max(hi, out[-1][1])
+        else:
+            out.append([lo, hi])
+    return out
+
+
+def _in_spans(spans: list[list[int]]) -> Column:
+    time, found = F.unix_micros("event_time"), F.lit(False)
+    for lo, hi in spans:
+        found = found | ((time > lo) & (time <= hi))
+    return found
+
+
+def _reload_merged(tracking: DataFrame, job: DataFrame, facts: FactTable, home: str,
+                   span: tuple[int, int]) -> tuple[int | None, DataFrame]:
+    """Compute the dates of ``span`` in the merged entry ``home`` anew from the log; returns the newest
+    stamp and the rows of those dates.
+
+    An hourly row of a merged entry can hold events of several loads, so whole dates are replaced.
+    They take the events that the entry stands for, and those of ``span``, but none that another
+    entry holds or that a later load will bring.
+    """
+    first, last = (span[0] + 1) // MICROS_PER_DAY, span[1] // MICROS_PER_DAY
+    start, end = first * MICROS_PER_DAY - 1, (last + 1) * MICROS_PER_DAY - 1
+    entries = facts.loads()
+    merged = entries.pop(home)
+    spans = joined_spans([merged, {"spans": [list(span)]}])
+    others = joined_spans([e for e in entries.values() if "spans" in e])
+
+    def near(found: list[list[int]]) -> Column:
+        return _in_spans([[max(lo, start), min(hi, end)] for lo, hi in found if lo < end and hi > start])
+
+    aggs = wh.slice_aggregates(clean_events(
+        tracking, FUNNEL_COLUMNS, where=near(spans) & ~near(others),
+        prefilter=slice_prefilter(start, end))).checkpoint(eager=True)
+    stamp, n_rows = _stamp_and_size(aggs)
+    if stamp is None or n_rows == 0:
+        return None, tracking.sparkSession.createDataFrame([], FACT_SCHEMA)
+    stamp = max(stamp, merged.get("stamp_us") or stamp)
+    replaced = F.unix_date("date").between(first, last)
+    facts.replace(facts.read_load(home).where(~replaced).unionByName(wh.fact_rows(aggs, job, micros_lit(stamp))),
+                  home, {"stamp_us": stamp, "spans": spans}, [home])
+    return stamp, facts.read_load(home).where(replaced)
+
+
 def run_load(tracking: DataFrame, job: DataFrame, facts: FactTable, load_id: str,
              where: Column | None, prefilter: Column | None = None,
-             arrived: Column | None = None) -> LoadResult:
+             arrived: Column | None = None, span: tuple[int, int | None] | None = None) -> LoadResult:
     """Load the taken events (job, valid ts, ``where``) as one load with id ``load_id``.
 
     ``prefilter`` is an optional scan-pushable superset of ``where``. Rows with
     a job but an unusable ts cannot be placed by event time; those whose
     arrival time (from the event id) satisfies ``arrived`` are set aside in the
-    load's entry of ``rejects_table(facts)``, replaced on a retry. A load whose rows
-    a compaction, merge or rebuild has taken in is not run again; a full rebuild
-    brings in what has reached its slice since.
+    load's entry of ``rejects_table(facts)``, replaced on a retry.
+
+    ``span`` has the event times of ``where`` (after the first, up to the second, or
+    open). If a compaction, merge or rebuild has taken in the load's rows, a load
+    of a closed span replaces its dates in the merged entry, so events that have reached
+    them since are found; any other load is not run again.
     """
     spark = tracking.sparkSession
     checkpoint_root(spark)
-    if facts.absorbed(load_id):
-        return LoadResult(load_id, None, spark.createDataFrame([], FACT_SCHEMA),
-                          wh.rejected_rows(tracking).where(F.lit(True) if arrived is None else arrived))
+    home = facts.merged_into(load_id)
+    if home is not None:
+        rejected = wh.rejected_rows(tracking).where(F.lit(True) if arrived is None else arrived)
+        stamp, rows = None, spark.createDataFrame([], FACT_SCHEMA)
+        if span is not None and span[1] is not None:
+            stamp, rows = _reload_merged(tracking, job, facts, home, span)
+            if stamp is not None and arrived is not None:
+                rejects_table(facts).write_load(rejected.select(*REJECT_SCHEMA.fieldNames()), load_id)
+        return LoadResult(load_id, stamp, rows, rejected)
     taken = clean_events(tracking, FUNNEL_COLUMNS, where=where, prefilter=prefilter)
     aggs = wh.slice_aggregates(taken).checkpoint(eager=True)
     stamp, n_rows = _stamp_and_size(aggs)
@@ -105,7 +169,10 @@ def run_load(tracking: DataFrame, job: DataFrame, facts: FactTable, load_id: str
         rejected = rejected.where(arrived)
     if stamp is None or n_rows == 0:
         return LoadResult(load_id, None, spark.createDataFrame([], FACT_SCHEMA), rejected)
-    facts.write_load(wh.fact_rows(aggs, job, micros_lit(stamp)), load_id, {"stamp_us": stamp})
+    meta = {"stamp_us": stamp}
+    if span is not None:
+        meta["spans"] = [[span[0], stamp if span[1] is None else span[1]]]
+    facts.write_load(wh.fact_rows(aggs, job, micros_lit(stamp)), load_id, meta)
     if arrived is not None:
         rejects_table(facts).write_load(rejected.select(*REJECT_SCHEMA.fieldNames()), load_id)
     return LoadResult(load_id, stamp, facts.read_load(load_id), rejected)
@@ -131,7 +198,7 @@ def incremental_load(tracking: DataFrame, job: DataFrame, facts: FactTable) -> L
     lo = fact_checkpoint_micros(facts)
     return run_load(tracking, job, facts, f"after-{micros_text(lo)}",
                     wh.in_slice(micros_lit(lo), None), slice_prefilter(lo, None),
-                    arrived=_arrival_in(lo, None))
+                    arrived=_arrival_in(lo, None), span=(lo, None))
 
 
 def relational_load(tracking: DataFrame, job: DataFrame, facts: RelationalFacts) -> int:
@@ -157,18 +224,18 @@ def load_window(tracking: DataFrame, job: DataFrame, facts: FactTable,
         raise ValueError("lo must be before hi")
     return run_load(tracking, job, facts, window_load_id(lo_us, hi_us),
                     wh.in_slice(micros_lit(lo_us), micros_lit(hi_us)), slice_prefilter(lo_us, hi_us),
-                    arrived=_arrival_in(lo_us, hi_us))
+                    arrived=_arrival_in(lo_us, hi_us), span=(lo_us, hi_us))
 
 
 def daily_load(tracking: DataFrame, job: DataFrame, facts: FactTable, day: dt.date) -> LoadResult:
     """Load one calendar day (UTC); rerunning the day replaces the rows written for it."""
     start = _micros(dt.datetime(day.year, day.month, day.day))
-    end = start + 24 * MICROS_PER_HOUR
+    end = start + MICROS_PER_DAY
     on_day = (F.col("event_time") >= micros_lit(start)) & (F.col("event_time") < micros_lit(end))
     return run_load(tracking, job, facts, f"day-{day:%Y%m%d}", on_day,
                     ts_text_bounds(f"{day - dt.timedelta(days=1):%Y-%m-%d} 23:59:59",
                                    f"{day:%Y-%m-%d} 23:59:59"),
-                    arrived=_arrival_in(start, end))
+                    arrived=_arrival_in(start, end), span=(start - 1, end - 1))
 
 
 def window_load_id(lo_us: int, hi_us: int) -> str:
@@ -215,7 +282,8 @@ def catch_up(tracking: DataFrame, job: DataFrame, facts: FactTable, slice_hours:
     committed = []
     for i in ids:
         if ids[i] in staged:
-            facts.commit({ids[i]: staged[ids[i]]}, meta={ids[i]: {"stamp_us": stamps[i]}})
+            facts.commit({ids[i]: staged[ids[i]]}, meta={ids[i]: {
+                "stamp_us": stamps[i], "spans": [[start + i * width, start + (i + 1) * width]]}})
             committed.append(ids[i])
     return committed
 
@@ -230,7 +298,7 @@ def full_rebuild(tracking: DataFrame, job: DataFrame, facts: FactTable) -> DataF
         facts.replace(spark.createDataFrame([], FACT_SCHEMA), "rebuild", {"stamp_us": None})
         return facts.read()
     facts.replace(wh.fact_rows(aggs, job, micros_lit(stamp)), f"rebuild-{micros_text(stamp)}",
-                  {"stamp_us": stamp})
+                  {"stamp_us": stamp, "spans": [[BEGINNING, stamp]]})
     return facts.read()
 
 
@@ -249,22 +317,27 @@ def upsert(tracking: DataFrame, job: DataFrame, facts: FactTable) -> DataFrame:
     stamp, n_rows = _stamp_and_size(aggs)
     new_rows = (wh.fact_rows(aggs, job, micros_lit(stamp)) if stamp is not None and n_rows
                 else spark.createDataFrame([], FACT_SCHEMA))
-    read = list(facts.loads())
+    entries = facts.loads()
+    read = list(entries)
     merged = wh.upsert_facts(facts.read_loads(read), new_rows, job)
+    held = list(entries.values())
     newest = facts.checkpoint_micros()
     if stamp is not None and n_rows:
         newest = stamp if newest is None else max(newest, stamp)
-    facts.replace(merged, f"merged-{micros_text(stamp if stamp else lo)}", {"stamp_us": newest}, read)
+        held.append({"spans": [[lo, stamp]]})
+    facts.replace(merged, f"merged-{micros_text(stamp if stamp else lo)}",
+                  {"stamp_us": newest, "spans": joined_spans(held)}, read)
     return facts.read()
 
 
 def compact(facts: FactTable) -> DataFrame:
     """Replace the table with one row per hourly key, atomically."""
-    read = list(facts.loads())
+    entries = facts.loads()
+    read = list(entries)
     merged = wh.compact_facts(facts.read_loads(read))
     newest = facts.checkpoint_micros()
     facts.replace(merged, f"compacted-{micros_text(fact_checkpoint_micros(facts))}",
-                  {"stamp_us": newest}, read)
+                  {"stamp_us": newest, "spans": joined_spans(list(entries.values()))}, read)
     return facts.read()
 
 

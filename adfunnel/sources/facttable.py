@@ -15,7 +15,7 @@ adopted external Parquet path). So
   one step, so its rows are never doubled,
 * replacing the whole table commits a manifest that names only the new rows,
 * an entry that replaces others remembers their ids, so a rerun of a load whose rows
-  were merged into it adds nothing,
+  were merged into it never adds them again,
 * the checkpoint (newest ``Last_Updated_At``) only moves after a complete write.
 
 Superseded attempt folders stay where they are; nothing here deletes files.
@@ -162,10 +162,11 @@ class ManifestTable:
     def exists(self) -> bool:
         return bool(self.files.list_names(self._manifest_dir))
 
-    def absorbed(self, load_id: str) -> bool:
-        """Whether the load's rows are already part of a merged entry."""
+    def merged_into(self, load_id: str) -> str | None:
+        """The merged entry that the load's rows are part of, if any."""
         series, number = numbered(load_id)
-        return absorbed_ids(self.loads()).get(series, -1) >= number
+        return next((name for name, entry in self.loads().items()
+                     if entry.get("absorbed", {}).get(series, -1) >= number), None)
 
     # -- reading ---------------------------------------------------------------
     def _read_entries(self, entries: list[dict]) -> DataFrame:

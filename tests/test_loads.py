@@ -140,6 +140,30 @@ def test_loads_merged_by_a_compaction_are_not_added_again(spark, small):
     assert facts.read().agg(F.sum("click")).first()[0] > clicks
 
 
+@pytest.mark.parametrize("merge", ["compact", "upsert", "full_rebuild"])
+def test_rerun_of_a_merged_slice_finds_late_events(spark, small, merge):
+    tracking, job = _inputs(spark, small)
+    start, noon, midnight = dt.datetime(2024, 5, 12), dt.datetime(2024, 5, 13, 12), dt.datetime(2024, 5, 14)
+    # The log before a third of the slice's events, and all later ones, have landed.
+    late = F.pmod(F.xxhash64("create_time"), F.lit(3)) == 0
+    early = tracking.where(~late & (F.col("ts") <= "2024-05-13 12:00:00"))
+    facts = FactTable(spark, work_dir(spark, "late"))
+    loads.load_window(early, job, facts, start, noon)
+    if merge == "compact":
+        loads.compact(facts)
+    else:
+        getattr(loads, merge)(early, job, facts)
+    loads.load_window(tracking, job, facts, noon, midnight)  # the rest of a date that was merged in part
+    for _ in range(2):
+        assert loads.load_window(tracking, job, facts, start, noon).rows.count() > 0
+    want = FactTable(spark, work_dir(spark, "at-once"))
+    loads.load_window(tracking, job, want, start, midnight)
+    columns = [*wh.HOUR_KEY, "click", "conversion", "qualified", "unqualified", "spend_hour"]
+    on_dates = F.col("date") >= F.lit(start.date())
+    a, b = (wh.merge_partial_rows(t.read().where(on_dates)).select(*columns) for t in (facts, want))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0 and b.count() > 0
+
+
 def test_stream_loads_are_put_together(spark, small):
     facts = FactTable(spark, work_dir(spark, "folded"))
     rows = read_table(spark, small, "events_etl").limit(3).coalesce(1)
