@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adfunnel.llm import (decontamination, embeddings, htmltext, licenses, linededup, ngram_join, packing,
-                          sharding, toxicity, urlfilter)
+from adfunnel.llm import (alignment, decontamination, embeddings, htmltext, lexicon, licenses, linededup,
+                          ngram_join, packing, sharding, toxicity, urlfilter)
 from adfunnel.llm.text import words
 
 
@@ -118,3 +118,24 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     found = htmltext.extract_main_text(_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids and the text they decode to, as digests."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens = lexicon.encode(_table(spark, folder, "documents").select("doc_id", "text"), path)
+    return tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(lexicon.decode("ids", path).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer cover each document, the groups as a
+    digest, and how common its links are in the corpus."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name)
+             for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = alignment.align(_table(spark, folder, "documents").select("doc_id", "text"), *paths)
+    digest = F.when(F.col("n_links") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
