@@ -11,6 +11,7 @@ import os
 import string
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,8 @@ class WordTokenizer:
         for word in new:
             text = word.decode()
             letters = text.rstrip(_TRAILING)
-            if letters.isalpha():
+            # Some letters become a letter and a mark, which the tokenizer joins with punctuation.
+            if letters.isalpha() and normalize("NFC", letters).lower()[-1].isalpha():
                 runs[letters] = b""
                 parts.append((word, letters, text[len(letters):]))
             else:
@@ -81,8 +83,9 @@ class WordTokenizer:
         found = []
         for at in range(0, len(texts), 64):
             data = [(x or "").encode() for x in texts[at:at + 64]]
-            # Lower-casing A-Z first saves look-ups; names of special tokens must stay as they are.
-            words = [(x if b"<|" in x else x.lower()).split() for x in data]
+            # Lower-casing A-Z first saves look-ups. Names of special tokens must stay as they are, and so
+            # must letters with marks of their own (U+0300 on), as only some small ones join with them.
+            words = [(x if b"<|" in x or b"\xcc" in x or b"\xcd" in x else x.lower()).split() for x in data]
             self.learn(set().union(*words))
             found += [b"".join(map(self.known.__getitem__, x)) for x in words]
         return found
