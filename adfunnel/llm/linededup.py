@@ -127,10 +127,11 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
 
     The earliest line, by ``key`` and place in the text, stays. Lines end at a line feed; blank
     ones always stay, as they part paragraphs. From ten words on, one word may differ from an earlier
-    line, itself kept or not. NULL texts stay NULL. Rows that repeat a key are not compared with each
-    other line by line at the same place; texts of rows without a key stay as they are.
+    line, itself kept or not. NULL texts stay NULL. Texts that share a key are compared like any others,
+    rows without a key come first, and equal rows keep the same lines. An empty table stays empty.
     """
-    source = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    owner = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("hash"))
+    source = docs.select(owner.alias("doc"), F.col(text).alias("text"))
     w = F.col("w")
     halves = F.when(F.size(w) >= EDIT_WORDS, half_keys(w))
     lines = stored(
@@ -147,8 +148,10 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
                 .select("hash", "hash2", F.col("at").alias("first"), F.coalesce("near", F.lit(False)).alias("near")))
     removed = (lines.join(repeated, ["hash", "hash2"]).where("near or at <> first")
                .groupBy(F.col("at.doc").alias("_doc")).agg(F.collect_set("at.line").alias("_removed")))
-    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_removed", i))
+    # The array around the lines keeps them from being split anew for every line that stays.
+    kept = F.flatten(F.transform(F.array(F.split(text, "\n")), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_removed"), lambda i: F.get(lines, i))))
     columns = [c for c in docs.columns if c.lower() != "n_removed"]
-    return (docs.select(*columns).join(removed, F.col(key) == F.col("_doc"), "left")
+    return (docs.select(*columns).join(removed, owner == F.col("_doc"), "left")
             .withColumn(text, F.when(F.col("_removed").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))
             .select(*columns, F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("n_removed")))
