@@ -54,9 +54,12 @@ LABELLED_PAGES = [
     </div><div class="popup modal notice"><p>Before you go, have a look at our offers!</p></div>""",
 ]
 
+#: Attributes up to a tag's end. Outside quotes they hold no "<", and no part is tried twice, so that the time
+#: to find all tags grows with the page's length whatever it holds.
+_ATTRIBUTES = r"((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b" + _ATTRIBUTES
+    + r".*?(?:</\1\s*+>|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)" + _ATTRIBUTES, re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark "
               "q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -82,7 +85,7 @@ def parse(source: str) -> Page:
     """The block elements and text runs of a page. Inline elements belong to the run around them;
     scripts, styles, titles and comments are left out; missing end tags are supplied."""
     page, open_, run, linked, at = Page(), [("", 0)], [], 0, 0
-    in_link = False
+    in_link, n_open = False, Counter()
 
     def end_run() -> None:
         nonlocal linked
@@ -106,9 +109,9 @@ def parse(source: str) -> Page:
         if found.start() > at:
             add_text(source[at:found.start()])
         at = found.end()
-        if not found[3]:
+        if not found[4]:
             continue
-        tag, closing = found[3].lower(), found[2]
+        tag, closing, attributes = found[4].lower(), found[3], found[5]
         if tag in _INLINE:
             in_link = not closing if tag == "a" else in_link
             if tag == "br":
@@ -116,21 +119,24 @@ def parse(source: str) -> Page:
             continue
         end_run()
         if closing:
-            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag), 0)
-            if depth:
-                del open_[depth:]
+            while n_open[tag]:
+                ended = open_.pop()[0]
+                n_open[ended] -= 1
+                if ended == tag:
+                    break
             continue
         if tag in _VOID:
             continue
         if tag in _ENDS_P and open_[-1][0] == "p" or open_[-1][0] in _CLOSES.get(tag, ()):
-            open_.pop()
-        names = {w for x in _NAMES.findall(found[4]) for w in re.findall("[a-z]+", x.lower())}
+            n_open[open_.pop()[0]] -= 1
+        names = {w for x in _NAMES.findall(attributes) for w in re.findall("[a-z]+", x.lower())}
         above = page.main[open_[-1][1]]
         page.parent.append(open_[-1][1])
         page.features.append((f"<{tag}>", *sorted(names)))
         page.text.append(None)
-        page.main.append("data-main" in found[4] or above and "data-off" not in found[4])
+        page.main.append("data-main" in attributes or above and "data-off" not in attributes)
         open_.append((tag, len(page.parent) - 1))
+        n_open[tag] += 1
     add_text(source[at:])
     end_run()
     return page
@@ -194,7 +200,8 @@ def main_text(source: str | None, potentials: Potentials) -> str:
 def extract_main_text(pages: DataFrame, source: str = "html", labelled: list[str] | None = None) -> DataFrame:
     """``pages`` with ``text``, the main text of the HTML in ``source`` (an input column of that name
     is replaced). NULL and pages without main text give an empty text. ``labelled`` are training
-    pages marked as ``LABELLED_PAGES``, the default."""
+    pages marked as ``LABELLED_PAGES``, the default. Each row is read by itself: repeated rows stay, an
+    empty table stays empty, and the time for a page grows with its length."""
     potentials = learn(LABELLED_PAGES if labelled is None else labelled)
 
     @F.pandas_udf("string")
