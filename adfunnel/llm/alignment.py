@@ -102,7 +102,7 @@ class Aligner:
         new = [unit for unit in units if unit not in self.known]
         if len(self.known) + len(new) > CACHED_UNITS:
             self.known, new = {}, list(units)
-        a_ids = [x.ids for x in self.a.encode_batch(new, add_special_tokens=False)]
+        a_ids = [x.ids for x in self.a.encode_batch_fast(new, add_special_tokens=False)]
         # A line break keeps apart what precedes it: the first two tokens stand for the added space and it.
         b_ids = [x[2:] for x in self.b.encode(["\n" + unit for unit in new], num_threads=1)]
         for unit, a, b in zip(new, a_ids, b_ids):

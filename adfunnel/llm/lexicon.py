@@ -132,7 +132,7 @@ class WordEncoder:
         for at in np.flatnonzero(ranks >= 0):
             self.known[new[at]] = ids[starts[ranks[at]]:starts[ranks[at] + 1]].tobytes()
         unseen = [new[at] for at in np.flatnonzero(ranks < 0)]
-        merged = self.tokenizer.encode_batch([x.decode() for x in unseen], add_special_tokens=False)
+        merged = self.tokenizer.encode_batch_fast([x.decode() for x in unseen], add_special_tokens=False)
         self.known.update((word, np.array(x.ids, "<i4").tobytes()) for word, x in zip(unseen, merged))
 
     def ids(self, texts: list[str | None]) -> pa.ListArray:
@@ -163,7 +163,7 @@ def share_lexicon(docs: DataFrame, tokenizer: str, size: int = 1 << 16, text: st
     """Compile the frequent words of ``docs``, at most ``size``, and send the file to all machines
     of the cluster. Returns the name under which workers find it."""
     words = frequent_words(docs, size, text)
-    found = open_tokenizer(tokenizer).encode_batch([x.decode() for x in words], add_special_tokens=False)
+    found = open_tokenizer(tokenizer).encode_batch_fast([x.decode() for x in words], add_special_tokens=False)
     folder = tempfile.TemporaryDirectory(prefix="lexicon-")
     atexit.register(folder.cleanup)
     name = f"lexicon-{uuid.uuid4().hex[:12]}.npy"

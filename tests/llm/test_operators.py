@@ -2,11 +2,13 @@
 
 import os
 import random
-from itertools import combinations
+import time
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from adfunnel.llm import (decontamination, embeddings, htmltext, licenses, linededup, ngram_join, packing,
                           sharding, toxicity, urlfilter)
@@ -201,3 +203,47 @@ def test_url_rules_and_model(spark):
                         ("www.example.com", "/en/", "www.example.com/en/", "allow"),
                         ("x.net", "", None, got[4][3]), ("x.net", "/es/2", "net/es/", "block")]
     assert (got[6][3], got[7][3]) == ("block", "allow")
+
+
+def test_texts_that_share_an_id_lose_repeated_lines_only(spark):
+    rows = [(1, "one two three\nkept"), (2, "one two three"), (2, "a line found nowhere else"), (None, "one two three"),
+            (3, "\n".join(["again and again"] * 20_000))]
+    found = linededup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text, r.n_removed) for r in found) == [
+        (0, "one two three", 0), (1, "kept", 1), (2, "", 1), (2, "a line found nowhere else", 0),
+        (3, "again and again", 19_999)]
+
+
+def test_ids_equal_the_tokenizer_beside_letters_that_become_marks(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng = random.Random(8)
+    made = ["BELEDİYESİ, 2024", "H\u0331. T\u0308! \u0958, x", "<|endoftext|>İ."]
+    made += ["".join(rng.choices("aHİ\u0331\u0958.,!'s ΣK", k=rng.randint(1, 12))) for _ in range(2000)]
+    encoder, plain = packing.WordTokenizer(path), Tokenizer.from_file(path)
+    for text, ids in zip(made, encoder.ids(made)):
+        assert np.frombuffer(ids, "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
+def test_marginals_equal_all_labellings():
+    model = htmltext.learn(htmltext.LABELLED_PAGES)
+    page = htmltext.parse("<main><p>Some words here</p><div class=ad>Buy now</div></main><footer>Imprint</footer>")
+    size, odds = len(page.parent), [np.exp(sum(model.features.get(f, 0) for f in x)) for x in page.features]
+    total, on = 0.0, np.zeros(size)
+    for labels in product([0], *[(0, 1)] * (size - 1)):
+        chance = 1.0
+        for node in range(1, size):
+            above = model.follows[labels[page.parent[node]]]
+            chance *= above * odds[node] if labels[node] else 1 - above
+        total += chance
+        on += chance * np.array(labels)
+    assert htmltext.content_marginals(page, model) == pytest.approx((on / total).tolist())
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!", "<script ", "<p class='x", "<a b=\">\" ", "<a '\"", "</script "])
+def test_time_for_a_page_grows_with_its_length(part):
+    """A page of half a million characters takes well under a second; trying parts again takes hours."""
+    model = htmltext.learn(htmltext.LABELLED_PAGES)
+    start = time.process_time()
+    htmltext.main_text(part * (500_000 // len(part)), model)
+    htmltext.main_text("<div>" * 20_000 + "</p>" * 20_000, model)
+    assert time.process_time() - start < 20
