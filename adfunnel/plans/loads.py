@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from adfunnel.operators import warehouse as wh
 from adfunnel.operators.events import FUNNEL_COLUMNS, clean_events, ts_text_bounds
-from adfunnel.functions.timeparse import uuid_v1_arrival
+from adfunnel.functions.timeparse import event_time, uuid_v1_arrival
 from adfunnel.schemas import FACT_SCHEMA, TRACKING_SCHEMA
 from adfunnel.session import checkpoint_root, work_dir
 from adfunnel.sources.facttable import FactTable, ManifestTable
@@ -85,8 +85,8 @@ def rejects_table(facts: FactTable) -> ManifestTable:
 def joined_spans(entries: list[dict]) -> list[list[int]]:
     """The event times that fact-table entries stand for, as sorted spans ``lo < time <= hi`` in epoch
     microseconds. An entry that does not record them stands for all times up to its stamp."""
-    spans = [span for e in entries for span in e.get("spans") or
-             ([[BEGINNING, e["stamp_us"]]] if e.get("stamp_us") is not None else [])]
+    spans = [span for e in entries for span in (e["spans"] if "spans" in e else
+             [[BEGINNING, e["stamp_us"]]] if e.get("stamp_us") is not None else [])]
     out: list[list[int]] = []
     for lo, hi in sorted(spans):
         if out and lo <= out[-1][1]:
@@ -96,8 +96,14 @@ def joined_spans(entries: list[dict]) -> list[list[int]]:
     return out
 
 
-def _in_spans(spans: list[list[int]]) -> Column:
-    time, found = F.unix_micros("event_time"), F.lit(False)
+def streamed_spans(entries: list[dict]) -> list[list[int]]:
+    """The event times that streams load: after a stream's start, up to the newest event it has read.
+    Late events of these times are the stream's too, so no other load may take them."""
+    return joined_spans([{"spans": e.get("streamed", [])} for e in entries])
+
+
+def _in_spans(spans: list[list[int]], time: Column | None = None) -> Column:
+    time, found = F.unix_micros("event_time") if time is None else time, F.lit(False)
     for lo, hi in spans:
         found = found | ((time > lo) & (time <= hi))
     return found
@@ -110,28 +116,38 @@ def _reload_merged(tracking: DataFrame, job: DataFrame, facts: FactTable, home:
 
     An hourly row of a merged entry can hold events of several loads, so whole dates are replaced.
     They take the events that the entry stands for, and those of ``span``, but none that another
-    entry holds or that a later load will bring.
+    entry holds or that a later load will bring. Hours that a stream loaded before it was merged stay
+    as they are, as the log does not tell which of their events the stream has yet to read. Dates that
+    the log no longer holds cannot be computed anew and raise an error.
     """
     first, last = (span[0] + 1) // MICROS_PER_DAY, span[1] // MICROS_PER_DAY
     start, end = first * MICROS_PER_DAY - 1, (last + 1) * MICROS_PER_DAY - 1
     entries = facts.loads()
     merged = entries.pop(home)
     spans = joined_spans([merged, {"spans": [list(span)]}])
-    others = joined_spans([e for e in entries.values() if "spans" in e])
+    others = joined_spans([e for e in entries.values() if "spans" in e]) + streamed_spans(list(entries.values()))
+    frozen = [[lo // MICROS_PER_HOUR * MICROS_PER_HOUR - 1, -(-hi // MICROS_PER_HOUR) * MICROS_PER_HOUR - 1]
+              for lo, hi in streamed_spans([merged])]
+    oldest = tracking.agg(F.min(event_time("ts"))).first()[0]
+    if oldest is not None and first < (oldest.date() - dt.date(1970, 1, 1)).days:
+        held = facts.read_load(home).where(F.unix_date("date").between(first, last))
+        if held.where(F.col("date") < F.lit(oldest.date())).limit(1).count():
+            raise ValueError(f"the log starts on {oldest:%Y-%m-%d}, after dates of this load")
 
     def near(found: list[list[int]]) -> Column:
         return _in_spans([[max(lo, start), min(hi, end)] for lo, hi in found if lo < end and hi > start])
 
     aggs = wh.slice_aggregates(clean_events(
-        tracking, FUNNEL_COLUMNS, where=near(spans) & ~near(others),
+        tracking, FUNNEL_COLUMNS, where=near(spans) & ~near(others) & ~near(frozen),
         prefilter=slice_prefilter(start, end))).checkpoint(eager=True)
     stamp, n_rows = _stamp_and_size(aggs)
     if stamp is None or n_rows == 0:
         return None, tracking.sparkSession.createDataFrame([], FACT_SCHEMA)
     stamp = max(stamp, merged.get("stamp_us") or stamp)
-    replaced = F.unix_date("date").between(first, last)
+    hour_start = (F.unix_date("date").cast("long") * 24 + F.col("hour")) * MICROS_PER_HOUR
+    replaced = F.unix_date("date").between(first, last) & ~_in_spans(frozen, hour_start)
     facts.replace(facts.read_load(home).where(~replaced).unionByName(wh.fact_rows(aggs, job, micros_lit(stamp))),
-                  home, {"stamp_us": stamp, "spans": spans}, [home])
+                  home, {"stamp_us": stamp, "spans": spans, "streamed": merged.get("streamed", [])}, [home])
     return stamp, facts.read_load(home).where(replaced)
 
 
@@ -161,6 +177,9 @@ def run_load(tracking: DataFrame, job: DataFrame, facts: FactTable, load_id: str
             if stamp is not None and arrived is not None:
                 rejects_table(facts).write_load(rejected.select(*REJECT_SCHEMA.fieldNames()), load_id)
         return LoadResult(load_id, stamp, rows, rejected)
+    streamed = streamed_spans(list(facts.loads().values()))
+    if streamed:
+        where = ~_in_spans(streamed) if where is None else where & ~_in_spans(streamed)
     taken = clean_events(tracking, FUNNEL_COLUMNS, where=where, prefilter=prefilter)
     aggs = wh.slice_aggregates(taken).checkpoint(eager=True)
     stamp, n_rows = _stamp_and_size(aggs)
@@ -294,11 +313,12 @@ def full_rebuild(tracking: DataFrame, job: DataFrame, facts: FactTable) -> DataF
     checkpoint_root(spark)
     aggs = wh.slice_aggregates(clean_events(tracking, FUNNEL_COLUMNS)).checkpoint(eager=True)
     stamp, n_rows = _stamp_and_size(aggs)
+    held = list(facts.loads().values())
     if stamp is None or n_rows == 0:
         facts.replace(spark.createDataFrame([], FACT_SCHEMA), "rebuild", {"stamp_us": None})
         return facts.read()
     facts.replace(wh.fact_rows(aggs, job, micros_lit(stamp)), f"rebuild-{micros_text(stamp)}",
-                  {"stamp_us": stamp, "spans": [[BEGINNING, stamp]]})
+                  {"stamp_us": stamp, "spans": [[BEGINNING, stamp]], "streamed": streamed_spans(held)})
     return facts.read()
 
 
@@ -326,7 +346,7 @@ def upsert(tracking: DataFrame, job: DataFrame, facts: FactTable) -> DataFrame:
         newest = stamp if newest is None else max(newest, stamp)
         held.append({"spans": [[lo, stamp]]})
     facts.replace(merged, f"merged-{micros_text(stamp if stamp else lo)}",
-                  {"stamp_us": newest, "spans": joined_spans(held)}, read)
+                  {"stamp_us": newest, "spans": joined_spans(held), "streamed": streamed_spans(held)}, read)
     return facts.read()
 
 
@@ -337,7 +357,8 @@ def compact(facts: FactTable) -> DataFrame:
     merged = wh.compact_facts(facts.read_loads(read))
     newest = facts.checkpoint_micros()
     facts.replace(merged, f"compacted-{micros_text(fact_checkpoint_micros(facts))}",
-                  {"stamp_us": newest, "spans": joined_spans(list(entries.values()))}, read)
+                  {"stamp_us": newest, "spans": joined_spans(list(entries.values())),
+                   "streamed": streamed_spans(list(entries.values()))}, read)
     return facts.read()
 
 

@@ -305,8 +305,11 @@ class FactTable(ManifestTable):
             if len(entries) < most:
                 return
             stamps = [v["stamp_us"] for v in entries.values() if v.get("stamp_us") is not None]
+            streamed = [span for v in entries.values() for span in v.get("streamed", [])]
             self.replace(self.read_loads(list(entries)), f"{name}-level{level + 1}-{numbered(max(entries))[1]:012d}",
-                         {"stamp_us": max(stamps, default=None)}, list(entries))
+                         {"stamp_us": max(stamps, default=None), "spans": [],
+                          "streamed": [[min(lo for lo, _ in streamed), max(hi for _, hi in streamed)]]
+                          if streamed else []}, list(entries))
 
     def checkpoint_micros(self) -> int | None:
         """Newest stamp over the committed entries, or None for an empty table."""

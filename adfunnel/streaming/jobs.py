@@ -159,7 +159,8 @@ def start_stream_load(stream: DataFrame, job: DataFrame, facts: FactTable, check
             stamp = aggs.agg(F.max(F.unix_micros("newest"))).first()[0]
             if stamp is not None:
                 rows = wh.fact_rows(aggs, job, F.timestamp_micros(F.lit(int(stamp))))
-                facts.write_load(rows, f"stream-{name}-{batch_id:012d}", {"stamp_us": int(stamp)})
+                facts.write_load(rows, f"stream-{name}-{batch_id:012d}",
+                                 {"stamp_us": int(stamp), "spans": [], "streamed": [[lo, int(stamp)]]})
                 facts.fold(f"stream-{name}")
         finally:
             aggs.unpersist()

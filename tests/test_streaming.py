@@ -1,6 +1,7 @@
 """Streaming jobs over a log split into several files, so copies and late events cross
 micro-batches, including a stop and restart."""
 
+import datetime as dt
 import os
 import time
 
@@ -180,3 +181,44 @@ def test_dedupe_restart_neither_loses_nor_repeats(spark, split_log, tmp_path):
     raw = spark.read.parquet(folder)
     assert clean.count() == raw.select("create_time").distinct().count()
     assert clean.select("create_time").distinct().count() == clean.count()
+
+
+@pytest.mark.parametrize("merged", [False, True])
+@pytest.mark.parametrize("stream_first", [False, True])
+def test_rerun_of_a_slice_leaves_streamed_events_to_the_stream(spark, data_dir, tmp_path, merged, stream_first):
+    """A slice is loaded, a stream brings events that land later, and the slice is loaded again."""
+    folder = os.path.join(data_dir, "sf0.001")
+    tracking, job = read_table(spark, folder, "tracking"), read_table(spark, folder, "job")
+    lo, hi = dt.datetime(2024, 5, 12), dt.datetime(2024, 5, 13, 12)
+    tracking = tracking.where(F.col("ts").between("2024-05-12 00:00:01", "2024-05-13 12:00:00"))
+    late = (F.pmod(F.xxhash64("create_time"), F.lit(3)) == 0) | (F.col("ts") > "2024-05-13 06:00:00")
+    tracking.where(late).coalesce(1).write.parquet(str(tmp_path / "landed"))
+    facts, checkpoint = FactTable(spark, work_dir(spark, "shared")), work_dir(spark, "shared-ck")
+    if stream_first:
+        jobs.start_checkpoint(facts, f"{checkpoint}_start")
+    loads.load_window(tracking.where(~late), job, facts, lo, hi)
+    if merged:
+        loads.compact(facts)
+    stream = spark.readStream.schema(TRACKING_SCHEMA).parquet(str(tmp_path / "landed"))
+    jobs.start_stream_load(stream, job, facts, checkpoint, DRAIN).awaitTermination()
+    assert any(name.startswith("stream-") for name in facts.loads())
+    for _ in range(2):
+        loads.load_window(tracking, job, facts, lo, hi)
+    want = FactTable(spark, work_dir(spark, "shared-once"))
+    loads.load_window(tracking, job, want, lo, hi)
+    columns = [*HOUR_KEY, "click", "conversion", "qualified", "unqualified", "spend_hour"]
+    a, b = (wh.merge_partial_rows(t.read()).select(*columns) for t in (facts, want))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0 and b.count() > 0
+
+
+def test_rerun_needs_the_dates_in_the_log(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    tracking, job = read_table(spark, folder, "tracking"), read_table(spark, folder, "job")
+    facts = FactTable(spark, work_dir(spark, "old"))
+    lo, hi = dt.datetime(2024, 5, 12), dt.datetime(2024, 5, 15)
+    loads.load_window(tracking, job, facts, lo, hi)
+    loads.compact(facts)
+    before = facts.read().count()
+    with pytest.raises(ValueError, match="the log starts on 2024-05-14"):
+        loads.load_window(tracking.where("ts >= '2024-05-14'"), job, facts, lo, hi)
+    assert facts.read().count() == before
