@@ -15,8 +15,9 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 from adfunnel.operators import warehouse as wh
 from adfunnel.operators.events import HOUR_KEY
 from adfunnel.operators.funnel import MEASURES
+from adfunnel.operators.jobchanges import VALUES
 from adfunnel.plans.loads import warehouse_copy
-from adfunnel.schemas import FACT_SCHEMA, TOPIC_SCHEMA, TRACKING_SCHEMA
+from adfunnel.schemas import FACT_SCHEMA, JOB_CHANGES_SCHEMA, TOPIC_SCHEMA, TRACKING_SCHEMA
 from adfunnel.session import work_dir
 from adfunnel.sources.facttable import ManifestTable
 from adfunnel.sources.tables import read_table
@@ -118,3 +119,14 @@ def stream_publish_facts(spark: SparkSession, folder: str) -> DataFrame:
     _finish(query)
     return topic.read().select(F.col("key").cast("string").alias("key"),
                                F.col("value").cast("string").alias("value"))
+
+
+def stream_job_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the job dimension's change feed; returns the dimension after the last change."""
+    base = work_dir(spark, "stream-jobs")
+    kept = {f.name: f for f in JOB_CHANGES_SCHEMA.fields}
+    schema = StructType([StructField("id", LongType()), *(kept[name] for name in ("changed_at", "change_id", "op", *VALUES))])
+    sink = ChangelogSink(spark, f"{base}/jobs", schema)
+    changes = stream_table(spark, folder, "job_changes", JOB_CHANGES_SCHEMA)
+    _finish(jobs.start_job_dimension(changes, sink, f"{base}/checkpoint", DRAIN))
+    return jobs.current_jobs(sink)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adfunnel.operators import events as ev
 from adfunnel.operators import titles, visits
+from adfunnel.operators.similar import similar_jobs as most_similar
+from adfunnel.session import checkpoint_root
 from adfunnel.sources.tables import read_table
 
 VISIT_COLUMNS = ("job_id", "custom_track", "bid", "publisher_id", "campaign_id", "uid")
@@ -34,3 +36,10 @@ def job_title_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Funnel by role and city, to see which kinds of jobs convert."""
     return titles.job_title_funnel(ev.funnel_events(read_table(spark, folder, "tracking")),
                                    read_table(spark, folder, "job"))
+
+
+def similar_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten jobs whose clicking users overlap most with each job's, to recommend them."""
+    checkpoint_root(spark)
+    clicks = _visits(spark, folder).where("custom_track = 'click' and uid is not null")
+    return most_similar(clicks.select("job_id", "uid").distinct())

@@ -59,3 +59,9 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("timestamp", T.TimestampType(), True),
     T.StructField("timestampType", T.IntegerType(), True),
 ])
+
+JOB_CHANGES_SCHEMA = T.StructType([
+    T.StructField("change_id", T.LongType()), T.StructField("job_id", T.LongType()),
+    T.StructField("op", T.StringType()), T.StructField("changed_at", T.TimestampType()),
+    T.StructField("company_id", T.LongType()), T.StructField("group_id", T.LongType()),
+    T.StructField("campaign_id", T.LongType()), T.StructField("status", T.StringType())])

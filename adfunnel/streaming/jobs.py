@@ -21,6 +21,7 @@ from adfunnel.operators import messages as msg
 from adfunnel.operators import warehouse as wh
 from adfunnel.operators.events import FILLED_IDS, HOUR_KEY, fill_ids, is_stage
 from adfunnel.operators.funnel import MEASURES, finish_measures, funnel_aggregates
+from adfunnel.operators.jobchanges import VALUES
 from adfunnel.schemas import MESSAGE_FIELDS, MESSAGE_FIELDS_SCHEMA
 from adfunnel.sources.facttable import FactTable, HadoopFiles, ManifestTable
 from adfunnel.streaming.sinks import ChangelogSink, batch_entry
@@ -29,6 +30,8 @@ from adfunnel.streaming.sinks import ChangelogSink, batch_entry
 # longer than that after it was read.
 REDELIVERY_WINDOW = "7 hours"
 POLL = {"processingTime": "10 seconds"}
+# Micro-batches after which a changelog is put together, so that reading it takes as long as its keys do.
+FOLD_EVERY = 100
 
 
 def _trigger(writer, trigger: dict | None):
@@ -81,6 +84,8 @@ def start_hourly_funnel(stream: DataFrame, sink: ChangelogSink, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int):
         sink.write(shape_hourly(batch), batch_id)
+        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            sink.compact(list(HOUR_KEY))
     writer = (agg.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
@@ -184,12 +189,42 @@ def publisher_spend_stream(stream: DataFrame) -> DataFrame:
 def start_publisher_spend(stream: DataFrame, sink: ChangelogSink, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Emit updated publisher-day totals every micro-batch into a changelog."""
-    writer = (publisher_spend_stream(stream).writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: sink.write(batch, batch_id))
+    def write(batch: DataFrame, batch_id: int):
+        sink.write(batch, batch_id)
+        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            sink.compact(["publisher_id", "date"])
+    writer = (publisher_spend_stream(stream).writeStream.outputMode("update").foreachBatch(write)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, trigger).start()
+
+
+# -- job dimension ----------------------------------------------------------------------
+
+def job_dimension_stream(changes: DataFrame) -> DataFrame:
+    """The newest change of every job, deletes included: a deleted job keeps its place, so that an
+    older change that lands late cannot bring it back."""
+    newest = F.max(F.struct("changed_at", "change_id", "op", *VALUES)).alias("newest")
+    return changes.groupBy(F.col("job_id").alias("id")).agg(newest).select("id", "newest.*")
+
+
+def start_job_dimension(changes: DataFrame, sink: ChangelogSink, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Keep the job dimension in ``sink`` in step with a stream of changes. ``current_jobs`` reads it."""
+    def write(batch: DataFrame, batch_id: int):
+        sink.write(batch, batch_id)
+        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            sink.compact(["id"])
+    writer = (job_dimension_stream(changes).writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 
 
+def current_jobs(sink: ChangelogSink) -> DataFrame:
+    """The dimension as it stands: the newest values of all jobs that aren't deleted."""
+    return sink.latest(["id"]).where("op <> 'delete'").select(
+        "id", *VALUES, F.col("changed_at").alias("last_changed"))
+
+
 # -- message ingest ------------------------------------------------------------------------
 
 class KeyedTarget:
