@@ -65,5 +65,5 @@ def type_fact_export(export: DataFrame) -> DataFrame:
     typed = {c: _typed(c) for c in TYPED_COLUMNS}
     failed = [F.when(clean_text(c).isNotNull() & typed[c].isNull(), F.lit(c)) for c in TYPED_COLUMNS]
     return export.select(*[typed[c].alias(c) for c in TYPED_COLUMNS],
-                         clean_text("sources").alias("sources"),
+                         "sources",
                          F.filter(F.array(*failed), lambda x: x.isNotNull()).alias("bad_fields"))

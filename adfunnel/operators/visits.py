@@ -90,3 +90,33 @@ def link_users(visits: DataFrame) -> DataFrame:
     sizes = people.groupBy("component").agg(F.count("*").alias("uids"))
     return people.join(sizes, "component").select(
         F.col("node").alias("uid"), F.col("component").alias("person_id"), "uids")
+
+
+def ordered_funnel(events: DataFrame) -> DataFrame:
+    """Users who pass each job's stages in order: a click, then a conversion, then a qualified
+    application, all within ``WEEK`` seconds of the click.
+
+    As in ``last_click_attribution``, a block of time also holds the block before. In it, each conversion
+    takes the last click before it, and each application the latest of the clicks that conversions
+    before it took: no other way is shorter.
+    """
+    second = F.unix_seconds("event_time")
+    stages = ("click", "conversion", "qualified")
+    moments = events.where("uid is not null").groupBy("uid", "job_id", second.alias("second")).agg(
+        *(F.max(F.when(F.col("custom_track") == name, second)).alias(name) for name in stages))
+    own = moments.withColumns({"block": F.floor(F.col("second") / WEEK), "own": F.lit(True)})
+    carried = own.withColumns({"block": F.col("block") + 1, "own": F.lit(False)}).where("click is not null or conversion is not null")
+    so_far = (Window.partitionBy("uid", "job_id", "block").orderBy("second")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    taken = F.when(F.col("conversion") - F.col("last_click") <= WEEK, F.col("last_click"))
+    waited = F.col("qualified") - F.col("start")
+    users = (own.unionByName(carried).withColumn("last_click", F.max("click").over(so_far))
+             .withColumn("taken", taken).withColumn("start", F.max("taken").over(so_far)).where("own")
+             .groupBy("uid", "job_id").agg(
+                 F.count("click").alias("clicks"), F.count("taken").alias("conversions"), F.count("qualified").alias("applications"),
+                 F.min(F.when(waited <= WEEK, waited)).alias("seconds")))
+    whole = F.col("seconds").isNotNull()
+    return users.groupBy("job_id").agg(
+        F.count_if(F.col("clicks") > 0).alias("clicked"), F.count_if(F.col("conversions") > 0).alias("converted"),
+        F.count_if(whole).alias("qualified"), F.count_if((F.col("applications") > 0) & ~whole).alias("strayed"),
+        F.avg("seconds").alias("mean_seconds"))

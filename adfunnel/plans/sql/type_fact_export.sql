@@ -10,7 +10,7 @@ WITH t AS (
            nullif(trim(job_id, ' '), '') AS job_id, nullif(trim(bid_set, ' '), '') AS bid_set,
            nullif(trim(clicks, ' '), '') AS clicks, nullif(trim(spend_hour, ' '), '') AS spend_hour,
            nullif(trim(feed_id, ' '), '') AS feed_id, nullif(trim(conversion, ' '), '') AS conversion,
-           nullif(trim(sources, ' '), '') AS sources
+           sources
     FROM fact_export
 ), c AS (
     SELECT *,

@@ -43,3 +43,8 @@ def similar_jobs(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
     clicks = _visits(spark, folder).where("custom_track = 'click' and uid is not null")
     return most_similar(clicks.select("job_id", "uid").distinct())
+
+
+def ordered_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who pass each job's funnel in the right order and in time, to see where they drop out."""
+    return visits.ordered_funnel(ev.clean_events(read_table(spark, folder, "visit_log"), VISIT_COLUMNS))

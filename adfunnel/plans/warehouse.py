@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.operators import events as ev
+from adfunnel.operators import mart, reach
 from adfunnel.operators import warehouse as wh
 from adfunnel.session import work_dir
 from adfunnel.sources.facttable import HadoopFiles
@@ -75,3 +78,23 @@ def _checkpoint_col(facts: DataFrame):
     """The checkpoint as a literal, read with one small aggregate (as epoch microseconds)."""
     micros = facts.agg(F.max(F.unix_micros("Last_Updated_At"))).first()[0]
     return wh.default_checkpoint() if micros is None else F.timestamp_micros(F.lit(int(micros)))
+
+
+def refresh_reporting_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily results per job and publisher under their names: the mart after a refresh from the start.
+    ``sources.jdbc.ReportingMart`` keeps it in a relational database."""
+    names = mart.dimensions(*(read_table(spark, folder, name) for name in ("job", "company", "master_publisher")))
+    return mart.reporting_mart(mart.daily_results(read_table(spark, folder, "events_etl")), names)
+
+
+#: First and last dates of the periods that the reach report covers unless others are given.
+PERIODS = [(dt.date(2024, 5, 1), dt.date(2024, 5, 7)), (dt.date(2024, 5, 6), dt.date(2024, 5, 19)),
+           (dt.date(2024, 5, 1), dt.date(2024, 5, 28))]
+
+
+def employer_reach(spark: SparkSession, folder: str, periods: list[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """Distinct users each employer reached in each period, from daily summaries stored once."""
+    stored = f"{work_dir(spark, 'hourly-facts')}/daily_users"
+    events = ev.funnel_events(read_table(spark, folder, "tracking"), ["uid"])
+    reach.user_summaries(events, read_table(spark, folder, "job")).write.parquet(stored)
+    return reach.employer_reach(spark.read.parquet(stored), periods or PERIODS)

@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adfunnel.operators.mart import MEASURES as MART_MEASURES
+from adfunnel.operators.mart import changed_dates, daily_results
 from adfunnel.schemas import FACT_COLUMN_NAMES
 
 
@@ -94,13 +96,65 @@ class RelationalFacts:
 
     def execute(self, statement: str) -> None:
         """Run one statement in the database."""
-        jvm = self.spark.sparkContext._jvm
-        properties = jvm.java.util.Properties()
-        for name, value in self.conn.as_options().items():
-            if name not in ("url", "driver"):
-                properties.setProperty(name, str(value))
-        connection = jvm.java.sql.DriverManager.getConnection(self.conn.url, properties)
-        try:
+        run_together(self.spark, self.conn, [statement])
+
+
+def run_together(spark: SparkSession, conn: JdbcOptions, statements: list[str]) -> None:
+    """Run ``statements`` in the database in one transaction: all take effect, or none."""
+    jvm = spark.sparkContext._jvm
+    properties = jvm.java.util.Properties()
+    for name, value in conn.as_options().items():
+        if name not in ("url", "driver"):
+            properties.setProperty(name, str(value))
+    connection = jvm.java.sql.DriverManager.getConnection(conn.url, properties)
+    try:
+        connection.setAutoCommit(False)
+        for statement in statements:
             connection.createStatement().executeUpdate(statement)
-        finally:
-            connection.close()
+        connection.commit()
+    finally:
+        connection.close()
+
+
+#: Tables of the reporting mart and their columns.
+MART_TABLES = {
+    "mart_results": ["date", "job_id", "publisher_id", *MART_MEASURES, "spend"],
+    "mart_job": ["job_id", "job_title", "company_id"],
+    "mart_company": ["company_id", "company_name"],
+    "mart_publisher": ["publisher_id", "publisher_name"],
+    "mart_checkpoint": ["loaded_until"]}
+
+
+def swap_statements() -> list[str]:
+    """Move a staged refresh into the mart: the dates it holds replace the mart's, and the dimensions
+    and the checkpoint replace theirs. Running them again changes nothing."""
+    out = []
+    for table, columns in MART_TABLES.items():
+        names = ", ".join(columns)
+        old = f" WHERE date IN (SELECT date FROM {table}_staging)" if table == "mart_results" else ""
+        out += [f"DELETE FROM {table}{old}", f"INSERT INTO {table} ({names}) SELECT {names} FROM {table}_staging"]
+    return out
+
+
+@dataclass
+class ReportingMart:
+    """Daily results and one table per dimension in a relational database."""
+    spark: SparkSession
+    conn: JdbcOptions
+
+    def refresh(self, facts: DataFrame, names: dict[str, DataFrame]) -> None:
+        """Bring the mart up to date with the hourly ``facts`` and the dimensions in ``names``.
+
+        Only dates with facts stamped after the mart's checkpoint are computed, each as a whole, so it
+        doesn't matter in how many steps they came. All tables are staged first and then change in one
+        transaction: a refresh that fails or is repeated neither loses nor doubles rows.
+        """
+        query = "SELECT max(loaded_until) AS loaded_until FROM mart_checkpoint"
+        until = read_query(self.spark, self.conn, query).first()[0]
+        staged = {"mart_results": daily_results(changed_dates(facts, until)),
+                  **{f"mart_{name}": rows for name, rows in names.items()},
+                  "mart_checkpoint": facts.agg(F.max("Last_Updated_At").alias("loaded_until"))}
+        for table, rows in staged.items():
+            (rows.select(*MART_TABLES[table]).write.format("jdbc").options(**self.conn.as_options())
+             .option("dbtable", f"{table}_staging").option("truncate", True).mode("overwrite").save())
+        run_together(self.spark, self.conn, swap_statements())
