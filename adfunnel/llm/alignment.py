@@ -8,8 +8,8 @@ the tokens into groups; the ranks of one token's two ends give the range of toke
 
 from __future__ import annotations
 
-import os
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from adfunnel.llm.text import stored
@@ -27,7 +28,9 @@ from adfunnel.llm.text import stored
 UNIT = re.compile(r"[ \t\n]*[^ \t\n]+|[ \t\n]+")
 #: White space that one of the tokenizers may join with its neighbours: such a text is one unit.
 OTHER_SPACE = re.compile(r"[^\S \t\n]")
-#: Units that a worker keeps for reuse.
+#: How a byte-level tokenizer parts a text before it merges bytes.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Units that a worker keeps for reuse, twice.
 CACHED_UNITS = 300_000
 #: Pairs that hold at least one in so many links are looked up in every task; rarer ones are joined.
 FREQUENT = 1 << 20
@@ -41,34 +44,34 @@ def gallop(ends: list[int], end: int, start: int) -> int:
     return bisect_left(ends, end, start + step // 2, min(start + step + 1, len(ends)))
 
 
-def overlaps(short: list[int], long: list[int]) -> Iterator[tuple[int, int, bool]]:
-    """For each token of the shorter list of ends: the first and last token of the longer one that
-    overlap it, and whether both end at the same byte."""
+def overlaps(short: list[int], long: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """For each token of the shorter list of ends, the range of tokens of the longer one that overlap it;
+    and the ranks after each end that both lists hold, in the shorter and in the longer one."""
+    ranges, common = [], []
     first = 0
-    for end in short:
-        last = gallop(long, end, first)
-        same = long[last] == end
-        yield first, last, same
-        first = last + same
+    for at, end in enumerate(short, 1):
+        last = first if long[first] >= end else gallop(long, end, first)
+        ranges.append((first, last + 1))
+        first = last
+        if long[last] == end:
+            first += 1
+            common.append((at, first))
+    return ranges, common
 
 
 def align_tokens(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]
                  ) -> tuple[list[tuple[list[int], list[int]]], list[tuple[int, int]]]:
     """Groups of ids that cover the same bytes, and all pairs of ids that overlap. The last ends of
     both lists must be equal."""
-    swapped = len(a) > len(b)
-    short, long = (b, a) if swapped else (a, b)
-    groups, links = [], []
-    short_from = long_from = 0
-    ranges = overlaps(b_ends, a_ends) if swapped else overlaps(a_ends, b_ends)
-    for at, (first, last, same) in enumerate(ranges):
-        links += [(short[at], other) for other in long[first:last + 1]]
-        if same:
-            groups.append((short[short_from:at + 1], long[long_from:last + 1]))
-            short_from, long_from = at + 1, last + 1
-    if swapped:
-        return [(y, x) for x, y in groups], [(y, x) for x, y in links]
-    return groups, links
+    if len(a) > len(b):
+        ranges, common = overlaps(b_ends, a_ends)
+        links = [(other, one) for one, (start, stop) in zip(b, ranges) for other in a[start:stop]]
+        common = [(x, y) for y, x in common]
+    else:
+        ranges, common = overlaps(a_ends, b_ends)
+        links = [(one, other) for one, (start, stop) in zip(a, ranges) for other in b[start:stop]]
+    starts = [(0, 0), *common]
+    return [(a[i:k], b[j:m]) for (i, j), (k, m) in zip(starts, common)], links
 
 
 def byte_level_bytes() -> dict[str, int]:
@@ -79,42 +82,49 @@ def byte_level_bytes() -> dict[str, int]:
     return {chr(x): x for x in plain} | {chr(256 + i): x for i, x in enumerate(others)}
 
 
+def byte_level_tokens(path: str) -> list[bytes]:
+    """The bytes of every token of a byte-level tokenizer file, by id; special tokens have none."""
+    tokenizer, of = Tokenizer.from_file(path), byte_level_bytes()
+    special = tokenizer.get_added_tokens_decoder()
+    return [b"" if i in special else bytes(of[c] for c in tokenizer.id_to_token(i))
+            for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
+
+
 class Aligner:
     """Alignments of whole texts, put together from those of their units."""
 
     def __init__(self, byte_level: str, pieces: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_file(byte_level)
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=pieces)
-        of = byte_level_bytes()
-        names = (self.a.id_to_token(i) for i in range(self.a.get_vocab_size(with_added_tokens=True)))
-        self.a_bytes = [bytes(of.get(c, 63) for c in name) for name in names]
+        self.a_bytes = byte_level_tokens(byte_level)
+        ranks = {token: i for i, token in enumerate(self.a_bytes) if token}
+        self.a = Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(len(self.b))]
+        self.a_names, self.b_names = ([str(i) for i in range(len(x))] for x in (self.a_bytes, self.b_bytes))
         self.known: dict[str, tuple[str, bytes, int, int] | None] = {}
+        self.before: dict[str, tuple[str, bytes, int, int] | None] = {}
 
     def learn(self, units: set[str]) -> None:
         """Make all ``units`` known: their groups as text, packed links, and numbers of tokens; None
         if the tokens' bytes differ from the unit's."""
         new = [unit for unit in units if unit not in self.known]
-        if len(self.known) + len(new) > CACHED_UNITS:
-            self.known, new = {}, list(units)
-        a_ids = [x.ids for x in self.a.encode_batch_fast(new, add_special_tokens=False)]
+        if len(self.known) + len(new) > CACHED_UNITS:  # what is still in use is taken over from before
+            self.before, self.known, new = self.known, {}, list(units)
+        self.known.update((unit, self.before[unit]) for unit in new if unit in self.before)
+        new = [unit for unit in new if unit not in self.known]
         # A line break keeps apart what precedes it: the first two tokens stand for the added space and it.
-        b_ids = [x[2:] for x in self.b.encode(["\n" + unit for unit in new], num_threads=1)]
-        for unit, a, b in zip(new, a_ids, b_ids):
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+        b_ids = self.b.encode(["\n" + unit for unit in new], num_threads=1)
+        a_bytes, b_bytes, a_names, b_names = self.a_bytes, self.b_bytes, self.a_names, self.b_names
+        for unit, b in zip(new, b_ids):
+            a, b = self.a.encode_ordinary(unit), b[2:]
+            a_parts, b_parts = [a_bytes[i] for i in a], [b_bytes[i] for i in b]
             if not b"".join(a_parts) == b"".join(b_parts) == unit.encode():
                 self.known[unit] = None
                 continue
-            groups, links = align_tokens(a, b, [*accumulate(map(len, a_parts))],
-                                         [*accumulate(map(len, b_parts))])
-            shown = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
-            packed = np.array(links, "<u4") @ np.array([1 << 16, 1], "<u4")
-            self.known[unit] = shown, packed.astype("<u4").tobytes(), len(a), len(b)
+            groups, links = align_tokens(a, b, [*accumulate(map(len, a_parts))], [*accumulate(map(len, b_parts))])
+            shown = ";".join([",".join([a_names[i] for i in x]) + "|" + ",".join([b_names[i] for i in y])
+                              for x, y in groups])
+            self.known[unit] = shown, array("I", [x << 16 | y for x, y in links]).tobytes(), len(a), len(b)
 
     def align(self, texts: list[str | None]) -> list[tuple[str, bytes, int, int]]:
         """Groups as text, packed links, and the numbers of tokens of both sides, for each text."""
@@ -141,9 +151,9 @@ def aligner(byte_level: str, pieces: str) -> Aligner:
 def align(docs: DataFrame, byte_level: str, pieces: str, text: str = "text") -> DataFrame:
     """Align the tokens that two tokenizers cut each text into, a space put before it.
 
-    ``byte_level`` is the path of a byte-level BPE file (A), ``pieces`` that of a piece model with
-    byte fallback that adds the space itself (B); every task must be able to read both, and both
-    have at most 65,536 ids. Instead of ``text`` the rows get ``groups`` (ids that cover the same
+    ``byte_level`` is the path of a byte-level BPE file whose ids are in the order of its merges (A),
+    ``pieces`` that of a piece model with byte fallback that adds the space itself (B); every task
+    must be able to read both, and both have at most 65,536 ids. Instead of ``text`` the rows get ``groups`` (ids that cover the same
     bytes, ``a1,a2|b1;a3|b2,b3``), ``links`` (all pairs of overlapping tokens, each 4 bytes:
     A's id times 65,536 plus B's), ``n_a``, ``n_b``, ``n_groups`` and ``n_links``; columns of those
     names are replaced. Texts that are NULL or empty, or that one tokenizer doesn't render exactly,

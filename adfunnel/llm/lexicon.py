@@ -29,8 +29,8 @@ from adfunnel.llm.text import stored
 WHITE_SPACE, END = r"[\t\n\x0B\f\r ]+", ord("\n")
 #: Longer words are left to the tokenizer, so that a lexicon's size is bounded by its word count.
 LONGEST_WORD = 64
-#: Looked-up words that a worker keeps for reuse.
-CACHED_WORDS = 500_000
+#: Looked-up words that a worker keeps for reuse, twice.
+CACHED_WORDS = 300_000
 
 
 def frequent_words(docs: DataFrame, size: int, text: str = "text") -> list[bytes]:
@@ -121,12 +121,15 @@ class WordEncoder:
         self.tokenizer = open_tokenizer(tokenizer)
         self.lexicon = Lexicon(SparkFiles.get(lexicon))
         self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
         """Make all ``words`` known."""
         new = [word for word in words if word not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, list(words)
+        if len(self.known) + len(new) > CACHED_WORDS:  # what is still in use is taken over from before
+            self.before, self.known, new = self.known, {}, list(words)
+        self.known.update((word, self.before[word]) for word in new if word in self.before)
+        new = [word for word in new if word not in self.known]
         ranks = self.lexicon.ranks(new)
         ids, starts = self.lexicon.ids.astype("<i4", copy=False), self.lexicon.starts
         for at in np.flatnonzero(ranks >= 0):
