@@ -73,7 +73,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones that are not held out."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
-    model = toxicity.fit(docs.join(labels, "doc_id"))
+    model = toxicity.fit(docs.join(toxicity.label_sample(labels), "doc_id"))
     return toxicity.score_texts(docs, model).select(
         "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), F.size("passages").alias("n_passages"))

@@ -118,6 +118,13 @@ def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     yield part()
 
 
+def label_sample(labels: DataFrame, key: str = "doc_id", rows: int = 20_000) -> DataFrame:
+    """About ``rows`` of the labels, chosen by a hash of ``key``; all if there are no more. Joined to their
+    texts as a small table, they let ``fit`` read only the texts that it uses."""
+    share = rows / max(labels.count(), rows)
+    return F.broadcast(labels.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))))
+
+
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = 20_000,
         prior: float = 1.0, certainty: float = 12.0, drift: float = 0.02) -> Model:
     """Learn a model from rows with a text and a 0/1 label.

@@ -247,3 +247,10 @@ def test_time_for_a_page_grows_with_its_length(part):
     htmltext.main_text(part * (500_000 // len(part)), model)
     htmltext.main_text("<div>" * 20_000 + "</p>" * 20_000, model)
     assert time.process_time() - start < 20
+
+
+def test_label_sample_has_a_bounded_size(spark):
+    labels = spark.range(50_000).selectExpr("id doc_id", "cast(id % 2 as int) toxic")
+    assert toxicity.label_sample(labels, rows=100_000).count() == 50_000
+    assert abs(toxicity.label_sample(labels, rows=5_000).count() - 5_000) < 400
+    assert toxicity.label_sample(labels.limit(0)).count() == 0
