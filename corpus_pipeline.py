@@ -18,7 +18,7 @@ from adfunnel.llm.text import stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are less likely toxic than not, learned from the labelled ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs.select("doc_id", "text").join(toxicity.label_sample(labels), "doc_id"))
     return toxicity.score_texts(docs, model).where("toxicity < 0.5").select(*docs.columns)
 
 
