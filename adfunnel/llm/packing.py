@@ -67,8 +67,8 @@ class WordTokenizer:
         for word in new:
             text = word.decode()
             letters = text.rstrip(_TRAILING)
-            # Some letters become a letter and a mark, which the tokenizer joins with punctuation.
-            if letters.isalpha() and normalize("NFC", letters).lower()[-1].isalpha():
+            # Some letters, from "İ" on, become a letter and a mark, which the tokenizer joins with punctuation.
+            if letters.isalpha() and (letters[-1] < "İ" or normalize("NFC", letters[-1]).lower()[-1].isalpha()):
                 runs[letters] = b""
                 parts.append((word, letters, text[len(letters):]))
             else:
