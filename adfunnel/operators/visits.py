@@ -120,3 +120,14 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
         F.count_if(F.col("clicks") > 0).alias("clicked"), F.count_if(F.col("conversions") > 0).alias("converted"),
         F.count_if(whole).alias("qualified"), F.count_if((F.col("applications") > 0) & ~whole).alias("strayed"),
         F.avg("seconds").alias("mean_seconds"))
+
+
+def user_retention(events: DataFrame) -> DataFrame:
+    """Users of each first day who come back on each later day, and their share of that day's new users."""
+    days = events.where("uid is not null").groupBy("uid", "date").agg(F.lit(1))
+    first = days.groupBy("uid").agg(F.min("date").alias("cohort_date"))
+    counts = (days.join(first, "uid").groupBy("cohort_date", F.date_diff("date", "cohort_date").alias("day"))
+              .agg(F.count("*").alias("users")))
+    cohort = Window.partitionBy("cohort_date")
+    return (counts.withColumn("cohort_users", F.max(F.when(F.col("day") == 0, F.col("users"))).over(cohort))
+            .withColumn("retention", F.col("users") / F.col("cohort_users")))

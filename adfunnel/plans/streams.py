@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
+from adfunnel.operators import sessions
 from adfunnel.operators import warehouse as wh
 from adfunnel.operators.events import HOUR_KEY
 from adfunnel.operators.funnel import MEASURES
 from adfunnel.operators.jobchanges import VALUES
 from adfunnel.plans.loads import warehouse_copy
-from adfunnel.schemas import FACT_SCHEMA, JOB_CHANGES_SCHEMA, TOPIC_SCHEMA, TRACKING_SCHEMA
+from adfunnel.schemas import FACT_SCHEMA, JOB_CHANGES_SCHEMA, TOPIC_SCHEMA, TRACKING_SCHEMA, VISIT_SCHEMA
 from adfunnel.session import work_dir
 from adfunnel.sources.facttable import ManifestTable
 from adfunnel.sources.tables import read_table
@@ -25,6 +26,7 @@ from adfunnel.sources.topics import ParquetTopic
 from adfunnel.streaming import jobs
 from adfunnel.streaming.sinks import ChangelogSink
 from adfunnel.streaming.sources import stream_table
+from adfunnel.streaming.visits import start_visits
 
 DRAIN = {"availableNow": True}
 
@@ -130,3 +132,11 @@ def stream_job_dimension(spark: SparkSession, folder: str) -> DataFrame:
     changes = stream_table(spark, folder, "job_changes", JOB_CHANGES_SCHEMA)
     _finish(jobs.start_job_dimension(changes, sink, f"{base}/checkpoint", DRAIN))
     return jobs.current_jobs(sink)
+
+
+def stream_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut the visit log into visits as it streams in; returns the visits after the last event."""
+    base = work_dir(spark, "stream-visits")
+    table = ManifestTable(spark, f"{base}/visits", sessions.PIECE_SCHEMA)
+    _finish(start_visits(stream_table(spark, folder, "visit_log", VISIT_SCHEMA), table, f"{base}/checkpoint", DRAIN))
+    return sessions.visits(table.read())

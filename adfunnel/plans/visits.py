@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adfunnel.operators import events as ev
-from adfunnel.operators import titles, visits
+from adfunnel.operators import channels, titles, visits
 from adfunnel.operators.similar import similar_jobs as most_similar
 from adfunnel.session import checkpoint_root
 from adfunnel.sources.tables import read_table
@@ -48,3 +48,13 @@ def similar_jobs(spark: SparkSession, folder: str) -> DataFrame:
 def ordered_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Users who pass each job's funnel in the right order and in time, to see where they drop out."""
     return visits.ordered_funnel(ev.clean_events(read_table(spark, folder, "visit_log"), VISIT_COLUMNS))
+
+
+def channel_removal_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications that would be lost without each publisher, judged by all clicks that lead up to them."""
+    return channels.channel_removal_effect(_visits(spark, folder))
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each day's new users who come back on later days."""
+    return visits.user_retention(ev.clean_events(read_table(spark, folder, "visit_log"), ["uid"], require_job=False))

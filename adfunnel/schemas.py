@@ -19,6 +19,10 @@ TRACKING_COLUMNS = [
 ]
 TRACKING_SCHEMA = T.StructType([T.StructField(n, t, n != "create_time") for n, t in TRACKING_COLUMNS])
 
+# The visit log holds ten of the tracking log's columns.
+VISIT_SCHEMA = T.StructType([TRACKING_SCHEMA[name] for name in (
+    "create_time", "bid", "campaign_id", "custom_track", "group_id", "id", "job_id", "publisher_id", "ts", "uid")])
+
 # The hourly fact table, in warehouse column order.
 FACT_COLUMNS = [
     ("job_id", T.LongType()), ("date", T.DateType()), ("hour", T.IntegerType()),

@@ -270,6 +270,24 @@ class ManifestTable:
                        for k, p in written.items()}}
         self._commit(change)
 
+    def fold(self, name: str, merge=None, most: int = 100) -> None:
+        """Put the loads of the series ``name`` into one entry once there are ``most``; entries made so
+        are put together in the same way. A long stream thus leaves a number of entries that grows with
+        the logarithm of its batches, and rewrites each row as rarely. ``merge`` shortens the rows of
+        the entries put together; without it they stay as they are."""
+        for level in range(10):
+            series = f"{name}-level{level}" if level else name
+            entries = {k: v for k, v in self.loads().items() if numbered(k)[0] == series}
+            if len(entries) < most:
+                return
+            rows = self.read_loads(list(entries))
+            self.replace(merge(rows) if merge else rows, f"{name}-level{level + 1}-{numbered(max(entries))[1]:012d}",
+                         self._folded_meta(entries), list(entries))
+
+    def _folded_meta(self, entries: dict[str, dict]) -> dict:
+        """What the manifest says about an entry made of ``entries``."""
+        return {}
+
     def adopt(self, path: str, load_id: str = "adopted", meta: dict | None = None) -> None:
         """Take an existing Parquet table in as one entry, without copying."""
         extra = meta or {}
@@ -295,21 +313,11 @@ class FactTable(ManifestTable):
             meta = {"stamp_us": None if stamp is None else int(stamp)}
         super().adopt(path, load_id, meta)
 
-    def fold(self, name: str, most: int = 100) -> None:
-        """Put the loads of the series ``name`` into one entry, rows unchanged, once there are
-        ``most``; entries made so are put together in the same way. A long stream thus leaves a
-        number of entries that grows with the logarithm of its batches."""
-        for level in range(10):
-            series = f"{name}-level{level}" if level else name
-            entries = {k: v for k, v in self.loads().items() if numbered(k)[0] == series}
-            if len(entries) < most:
-                return
-            stamps = [v["stamp_us"] for v in entries.values() if v.get("stamp_us") is not None]
-            streamed = [span for v in entries.values() for span in v.get("streamed", [])]
-            self.replace(self.read_loads(list(entries)), f"{name}-level{level + 1}-{numbered(max(entries))[1]:012d}",
-                         {"stamp_us": max(stamps, default=None), "spans": [],
-                          "streamed": [[min(lo for lo, _ in streamed), max(hi for _, hi in streamed)]]
-                          if streamed else []}, list(entries))
+    def _folded_meta(self, entries: dict[str, dict]) -> dict:
+        stamps = [v["stamp_us"] for v in entries.values() if v.get("stamp_us") is not None]
+        streamed = [span for v in entries.values() for span in v.get("streamed", [])]
+        return {"stamp_us": max(stamps, default=None), "spans": [],
+                "streamed": [[min(lo for lo, _ in streamed), max(hi for _, hi in streamed)]] if streamed else []}
 
     def checkpoint_micros(self) -> int | None:
         """Newest stamp over the committed entries, or None for an empty table."""
