@@ -8,7 +8,6 @@ returns the final state of its output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
@@ -22,7 +21,6 @@ from adfunnel.schemas import FACT_SCHEMA, JOB_CHANGES_SCHEMA, TOPIC_SCHEMA, TRAC
 from adfunnel.session import work_dir
 from adfunnel.sources.facttable import ManifestTable
 from adfunnel.sources.tables import read_table
-from adfunnel.sources.topics import ParquetTopic
 from adfunnel.streaming import jobs
 from adfunnel.streaming.sinks import ChangelogSink
 from adfunnel.streaming.sources import stream_table
@@ -113,14 +111,11 @@ def stream_message_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_publish_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream appended fact rows to a topic as keyed JSON messages; returns the published messages."""
+    """Stream appended fact rows out as keyed JSON messages; returns the published messages."""
     base = work_dir(spark, "stream-publish")
-    topic = ParquetTopic(spark, f"{base}/topic", "warehouse_fact_rows")
     facts = stream_table(spark, folder, "events_etl", FACT_SCHEMA)
-    query = jobs.start_publish_facts(facts, topic, f"{base}/checkpoint", DRAIN)
-    _finish(query)
-    return topic.read().select(F.col("key").cast("string").alias("key"),
-                               F.col("value").cast("string").alias("value"))
+    _finish(jobs.start_publish_facts(facts, f"{base}/checkpoint", DRAIN, "parquet", path=f"{base}/messages"))
+    return spark.read.schema("key string, value string").parquet(f"{base}/messages")
 
 
 def stream_job_dimension(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,81 +1,20 @@
-"""Message topics: Kafka when its connector is installed, else a Parquet folder in Kafka's shape.
+"""Keyed messages written to and read from a Kafka topic, or any other store Spark can write.
 
-A topic folder holds the columns Spark's Kafka source returns (``key``,
-``value``, ``topic``, ``partition``, ``offset``, ``timestamp``,
-``timestampType``). Publishing appends; reading returns everything from the
-earliest to the latest message as a bounded batch. Delivery is at least once:
-publishing the same rows again adds copies, as with a real topic.
+Messages are rows of ``key`` and ``value``. Publishing the same rows again adds copies.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from adfunnel.schemas import TOPIC_SCHEMA
-from adfunnel.sources.facttable import HadoopFiles
 
+def publish(messages: DataFrame, store: str = "kafka", **options: str) -> None:
+    """Append messages to a topic, by default with the options ``kafka.bootstrap.servers`` and
+    ``topic``; ``store="parquet"`` and ``path`` write them to a folder."""
+    messages.write.format(store).mode("append").options(**options).save()
 
-class ParquetTopic:
-    """A topic stand-in kept in a folder; ``partitions`` splits messages by key hash like Kafka."""
-
-    def __init__(self, spark: SparkSession, path: str, name: str, partitions: int = 6):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.name = name
-        self.partitions = partitions
-
-    def publish(self, messages: DataFrame) -> None:
-        """Append ``key``/``value`` messages (text or binary). Messages with the same key land in
-        the same partition; offsets increase within a partition across publishes."""
-        base = self._next_offset_base()
-        part = F.when(F.col("key").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(F.col("key")), F.lit(self.partitions))).cast("int")
-        shaped = (messages.select(F.col("key").cast("binary").alias("key"),
-                                  F.col("value").cast("binary").alias("value"))
-                  .withColumn("partition", part)
-                  .repartition(self.partitions, "partition")
-                  .withColumn("offset", F.lit(base) + F.monotonically_increasing_id())
-                  .select("key", "value", F.lit(self.name).alias("topic"), "partition", "offset",
-                          F.current_timestamp().alias("timestamp"),
-                          F.lit(0).alias("timestampType")))
-        shaped.write.mode("append").parquet(self.path)
-
-    def _next_offset_base(self) -> int:
-        if not HadoopFiles(self.spark, self.path).exists(self.path):
-            return 0
-        top = self.read().agg(F.max("offset")).first()[0]
-        return 0 if top is None else (int(top) + 1 + (1 << 40)) // (1 << 40) * (1 << 40)
-
-    def read(self) -> DataFrame:
-        """The whole topic as a bounded batch, earliest to latest."""
-        return self.spark.read.schema(TOPIC_SCHEMA).parquet(self.path)
-
-
-class KafkaTopic:
-    """A real Kafka topic through Spark's Kafka connector (``spark-sql-kafka`` on the classpath)."""
-
-    def __init__(self, spark: SparkSession, servers: str, name: str, **options: str):
-        self.spark = spark
-        self.name = name
-        self.options = {"kafka.bootstrap.servers": servers, **options}
-
-    def publish(self, messages: DataFrame) -> None:
-        (messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
-         .write.format("kafka").options(**self.options).option("topic", self.name).save())
-
-    def read(self) -> DataFrame:
-        return (self.spark.read.format("kafka").options(**self.options)
-                .option("subscribe", self.name)
-                .option("startingOffsets", "earliest").option("endingOffsets", "latest").load())
-
-
-def kafka_available(spark: SparkSession) -> bool:
-    """Whether Spark's Kafka source can be loaded in this session."""
-    try:
-        spark.sparkContext._jvm.java.lang.Class.forName(
-            "org.apache.spark.sql.kafka010.KafkaSourceProvider")
-        return True
-    except Exception:
-        return False
 
+def read_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
+    """All messages of a Kafka topic as a bounded batch (needs Spark's Kafka connector)."""
+    return (spark.read.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+            .option("startingOffsets", "earliest").option("endingOffsets", "latest").options(**options).load())

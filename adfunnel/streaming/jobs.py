@@ -30,8 +30,6 @@ from adfunnel.streaming.sinks import ChangelogSink, batch_entry
 # longer than that after it was read.
 REDELIVERY_WINDOW = "7 hours"
 POLL = {"processingTime": "10 seconds"}
-# Micro-batches after which a changelog is put together, so that reading it takes as long as its keys do.
-FOLD_EVERY = 100
 
 
 def _trigger(writer, trigger: dict | None):
@@ -84,8 +82,7 @@ def start_hourly_funnel(stream: DataFrame, sink: ChangelogSink, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int):
         sink.write(shape_hourly(batch), batch_id)
-        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
-            sink.compact(list(HOUR_KEY))
+        sink.fold(list(HOUR_KEY))
     writer = (agg.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
@@ -191,8 +188,7 @@ def start_publisher_spend(stream: DataFrame, sink: ChangelogSink, checkpoint: st
     """Emit updated publisher-day totals every micro-batch into a changelog."""
     def write(batch: DataFrame, batch_id: int):
         sink.write(batch, batch_id)
-        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
-            sink.compact(["publisher_id", "date"])
+        sink.fold(["publisher_id", "date"])
     writer = (publisher_spend_stream(stream).writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
@@ -212,8 +208,7 @@ def start_job_dimension(changes: DataFrame, sink: ChangelogSink, checkpoint: str
     """Keep the job dimension in ``sink`` in step with a stream of changes. ``current_jobs`` reads it."""
     def write(batch: DataFrame, batch_id: int):
         sink.write(batch, batch_id)
-        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
-            sink.compact(["id"])
+        sink.fold(["id"])
     writer = (job_dimension_stream(changes).writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
@@ -228,40 +223,28 @@ def current_jobs(sink: ChangelogSink) -> DataFrame:
 # -- message ingest ------------------------------------------------------------------------
 
 class KeyedTarget:
-    """A table keyed by message key, hash-bucketed so a micro-batch rewrites only the buckets
-    its keys fall in."""
+    """A table keyed by message key. Each micro-batch adds its own newest messages; reading keeps the
+    newest of each key, and so do the entries that are put together now and then."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, root: str):
         self.schema = StructType([StructField("key", StringType()), StructField("timestamp", TimestampType()),
                                   StructField("partition", IntegerType()), StructField("offset", LongType()),
                                   *MESSAGE_FIELDS_SCHEMA.fields])
         self.table = ManifestTable(spark, root, self.schema)
 
-    def bucket(self):
-        return F.pmod(F.xxhash64(F.col("key")), F.lit(self.buckets))
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Per key the newest message by (timestamp, partition, offset)."""
+        order = F.struct("timestamp", "partition", "offset")
+        message = F.struct(*[f.name for f in self.schema.fields if f.name != "key"])
+        return rows.groupBy("key").agg(F.max_by(message, order).alias("m")).select("key", "m.*")
 
-    def upsert(self, parsed: DataFrame) -> None:
-        """Merge parsed messages: per key the newest by (timestamp, partition, offset) wins."""
-        incoming = parsed.select(*[f.name for f in self.schema.fields]).withColumn("bucket", self.bucket())
-        incoming = incoming.persist()
-        try:
-            # At most ``buckets`` small ids reach the driver.
-            touched = [str(r[0]) for r in incoming.select("bucket").distinct().collect()]
-            if not touched:
-                return
-            current = self.table.read_loads(touched).withColumn("bucket", self.bucket())
-            both = current.unionByName(incoming)
-            order = F.struct("timestamp", "partition", "offset")
-            payload = F.struct(*[f.name for f in self.schema.fields if f.name != "key"])
-            merged = (both.groupBy("bucket", "key").agg(F.max_by(payload, order).alias("m"))
-                      .select("bucket", "key", "m.*"))
-            self.table.write_loads(merged, "bucket", touched)
-        finally:
-            incoming.unpersist()
+    def upsert(self, parsed: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch of parsed messages; a replayed one replaces itself."""
+        self.table.write_load(self._newest(parsed), batch_entry(batch_id))
+        self.table.fold("batch", self._newest)
 
     def read(self) -> DataFrame:
-        return self.table.read().select("key", "timestamp", *MESSAGE_FIELDS)
+        return self._newest(self.table.read()).select("key", "timestamp", *MESSAGE_FIELDS)
 
 
 def start_message_ingest(stream: DataFrame, target: KeyedTarget, quarantine: ManifestTable,
@@ -270,18 +253,18 @@ def start_message_ingest(stream: DataFrame, target: KeyedTarget, quarantine: Man
     def write(batch: DataFrame, batch_id: int):
         parsed, malformed = msg.parse_messages(batch)
         quarantine.write_load(malformed, batch_entry(batch_id))
-        target.upsert(parsed)
+        quarantine.fold("batch")
+        target.upsert(parsed, batch_id)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
 # -- publishing facts -----------------------------------------------------------------------
 
-def start_publish_facts(stream: DataFrame, topic, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Publish every appended fact row as a keyed JSON message (at least once)."""
-    writer = (stream.writeStream
-              .foreachBatch(lambda batch, batch_id: topic.publish(msg.fact_messages(batch)))
+def start_publish_facts(stream: DataFrame, checkpoint: str, trigger: dict | None = None,
+                        store: str = "kafka", **options: str) -> StreamingQuery:
+    """Publish every appended fact row as a keyed JSON message to a Kafka topic (at least once), or to
+    the folder ``path`` with ``store="parquet"`` (exactly once). ``options`` are the store's own."""
+    writer = (msg.fact_messages(stream).writeStream.format(store).options(**options)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
-

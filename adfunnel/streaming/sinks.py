@@ -10,7 +10,7 @@ from adfunnel.sources.facttable import ManifestTable
 
 
 def batch_entry(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
+    return f"batch-{batch_id:012d}"
 
 
 class ChangelogSink:
@@ -41,19 +41,7 @@ class ChangelogSink:
             F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
         return folded.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
-    def compact(self, keys: list[str]) -> None:
-        """Fold every committed batch into one entry holding the newest row per key.
-
-        Rows keep their batch id, so batches committed later still win; the
-        fold replaces exactly the entries it read, in one commit, so reading
-        the changelog stays proportional to the number of keys rather than
-        to the number of micro-batches.
-        """
-        entries = list(self.table.loads())
-        if len(entries) < 2:
-            return
-        folded = self._fold(self.table.read_loads(entries), keys).select(
-            *[f.name for f in self.schema.fields])
-        staged = self.table.stage(folded.withColumn("_entry", F.lit(f"folded-{max(entries)}")),
-                                  "_entry")
-        self.table.commit(staged, replaced=entries)
+    def fold(self, keys: list[str], most: int = 100) -> None:
+        """Put the entries of ``most`` batches together, keeping the newest row per key. Rows keep their
+        batch id, so batches committed later still win."""
+        self.table.fold("batch", lambda rows: self._fold(rows, keys), most)

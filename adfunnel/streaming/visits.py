@@ -10,6 +10,7 @@ from adfunnel.functions.timeparse import event_time
 from adfunnel.operators.sessions import event_pieces, join_pieces
 from adfunnel.sources.facttable import ManifestTable
 from adfunnel.streaming.jobs import POLL
+from adfunnel.streaming.sinks import batch_entry
 
 
 def start_visits(stream: DataFrame, table: ManifestTable, checkpoint: str,
@@ -27,7 +28,7 @@ def start_visits(stream: DataFrame, table: ManifestTable, checkpoint: str,
               .dropDuplicates(["create_time"]))
 
     def write(batch: DataFrame, batch_id: int):
-        table.write_load(join_pieces(event_pieces(batch)), f"batch-{batch_id:012d}")
+        table.write_load(join_pieces(event_pieces(batch)), batch_entry(batch_id))
         table.fold("batch", join_pieces)
     return (events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or POLL)).start())

@@ -62,8 +62,10 @@ def test_replayed_batch_replaces_itself(spark):
     assert sink.read().count() == 3
     latest = {r.k: r.v for r in sink.latest(["k"]).collect()}
     assert latest == {"a": 5, "b": 2}
-    sink.compact(["k"])
+    sink.fold(["k"], most=2)
     assert len(sink.table.loads()) == 1 and sink.read().count() == 2
+    sink.write(spark.createDataFrame([("a", 5)], schema), 1)
+    assert sink.read().count() == 2
     sink.write(spark.createDataFrame([("b", 9)], schema), 2)
     assert {r.k: r.v for r in sink.latest(["k"]).collect()} == {"a": 5, "b": 9}
     table = ManifestTable(spark, work_dir(spark, "entries"), spark.createDataFrame([], schema).schema)

@@ -15,7 +15,7 @@ from adfunnel.session import work_dir
 from adfunnel.sources import cassandra, files, jdbc
 from adfunnel.sources.facttable import FactTable
 from adfunnel.sources.tables import read_table
-from adfunnel.sources.topics import ParquetTopic, kafka_available
+from adfunnel.sources.topics import publish
 
 
 def test_csv_round_trip_keeps_text_and_nulls(spark, sf001):
@@ -28,23 +28,13 @@ def test_csv_round_trip_keeps_text_and_nulls(spark, sf001):
     assert spark.read.text(path).where(F.col("value").startswith("id,created_by")).count() >= 1
 
 
-def test_topic_offsets_grow_and_republish_adds_copies(spark, sf001):
-    topic = ParquetTopic(spark, work_dir(spark, "topic"), "facts", partitions=3)
-    messages = msg.to_messages(read_table(spark, sf001, "fact_export"))
-    topic.publish(messages)
-    first_max = topic.read().agg(F.max("offset")).first()[0]
-    topic.publish(messages)
-    data = topic.read()
-    assert data.count() == 2 * messages.count()
-    second = data.where(F.col("offset") > first_max).count()
-    assert second == messages.count()
-    per_key = data.groupBy("key").agg(F.countDistinct("partition").alias("p"))
-    assert per_key.where(F.col("p") > 1).count() == 0
-    assert data.select("topic").distinct().first()[0] == "facts"
-
-
-def test_kafka_connector_probe(spark):
-    assert kafka_available(spark) in (True, False)
+def test_publishing_again_adds_copies(spark, sf001):
+    messages, path = msg.to_messages(read_table(spark, sf001, "fact_export")), work_dir(spark, "messages")
+    for _ in range(2):
+        publish(messages, "parquet", path=path)
+    published = spark.read.parquet(path)
+    assert published.columns == ["key", "value"]
+    assert published.exceptAll(messages.union(messages)).count() == 0 and published.count() == 2 * messages.count()
 
 
 def test_jdbc_and_cassandra_options():

@@ -147,7 +147,7 @@ def test_message_ingest_restart_equals_batch_compaction(spark, data_dir, tmp_pat
                         order_by=[("timestamp", "ascending")])
     live = tmp_path / "live"
     live.mkdir()
-    target = jobs.KeyedTarget(spark, work_dir(spark, "target"), buckets=4)
+    target = jobs.KeyedTarget(spark, work_dir(spark, "target"))
     quarantine = ManifestTable(spark, work_dir(spark, "quarantine"), QUARANTINE_SCHEMA)
     checkpoint = work_dir(spark, "ingest-ck")
 
@@ -158,6 +158,8 @@ def test_message_ingest_restart_equals_batch_compaction(spark, data_dir, tmp_pat
         os.link(path, live / f"fact_messages-{i:03d}.parquet")
         if i in (1, 3):
             run()
+    target.table.fold("batch", target._newest, most=3)
+    assert len(target.table.loads()) < 4
     got = target.read()
     want = messages.latest_message_per_key(spark, source)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
