@@ -44,7 +44,8 @@ TEMPLATES = [
 ]
 
 FIELDS = ("n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels "
-          "array<string>, labels array<string>, score double")
+          "array<string>, labels array<string>, score double, "
+          "blocks array<struct<label:string,first_word:bigint,last_word:bigint,share:double>>")
 
 
 def count_words(docs: DataFrame, vocabulary: set[bytes], text: str = "text") -> dict[bytes, int]:
@@ -77,15 +78,35 @@ def prefixes(templates: list[tuple[str, str]], frequency: dict[bytes, int], thre
     return out
 
 
-def best_containment(words: list[bytes], at: int, wanted: frozenset[bytes], need: int, length: int
-                     ) -> float:
-    """Largest share of ``wanted`` in a block of ``length`` words that includes word ``at``."""
+def best_block(words: list[bytes], at: int, wanted: frozenset[bytes], need: int, length: int
+               ) -> tuple[float, int, int] | None:
+    """The block of at most ``length`` words around word ``at`` with the largest share of ``wanted``:
+    that share, its first and its last word. Of equal blocks, the shortest; None if too few are near."""
     near = [(i, words[i]) for i in range(max(0, at - length + 1), min(len(words), at + length))
             if words[i] in wanted]
     if len(near) < need:
-        return 0.0
-    return max(len({w for i, w in near if start <= i < start + length})
-               for start, _ in near if start <= at < start + length) / len(wanted)
+        return None
+    blocks = []
+    for start, _ in near:
+        if start <= at < start + length:
+            seen: dict[bytes, int] = {}
+            for i, word in near:
+                if start <= i < start + length:
+                    seen.setdefault(word, i)
+            blocks.append((len(seen) / len(wanted), start, max(seen.values())))
+    return max(blocks, key=lambda x: (x[0], x[1] - x[2]))
+
+
+def separate(blocks: set[tuple[str, int, int, float]]) -> list[tuple[str, int, int, float]]:
+    """``blocks`` (label, first word, last word, share) in text order, without those that overlap a better
+    one of their label: one with a larger share, or else a longer or earlier one."""
+    kept: list[tuple[str, int, int, float]] = []
+    for block in sorted(blocks):
+        if kept and kept[-1][0] == block[0] and block[1] <= kept[-1][2]:
+            kept[-1] = max(kept[-1], block, key=lambda x: (x[3], x[2] - x[1], -x[1]))
+        else:
+            kept.append(block)
+    return sorted(kept, key=lambda x: (x[1], x[2], x[0]))
 
 
 def find_licenses(docs: DataFrame, text: str = "text", threshold: float = 0.9,
@@ -96,7 +117,10 @@ def find_licenses(docs: DataFrame, text: str = "text", threshold: float = 0.9,
     ``n_words``; ``n_base``, ``first_word`` and ``last_word``: number of places where a phrase
     stands, and the smallest and largest start (NULL if none); ``base_labels``: labels of those;
     ``labels``: these and the labels of all templates found; ``score``: 1 if a phrase stands, else
-    the largest share of a template found, else 0. NULL is read as an empty text.
+    the largest share of a template found, else 0; ``blocks``: where each template stands, with its
+    ``label``, ``first_word``, ``last_word`` and the ``share`` of its words that the block holds.
+    NULL is read as an empty text. Every row is judged by itself, so repeated rows give equal results,
+    and time grows with a text's length; an empty table gives an empty one.
     """
     phrases = PHRASES if phrases is None else phrases
     templates = TEMPLATES if templates is None else templates
@@ -108,7 +132,7 @@ def find_licenses(docs: DataFrame, text: str = "text", threshold: float = 0.9,
 
     def scan(value: str | None) -> dict:
         tokens = word_list(value)
-        places, base, labels, score = [], set(), set(), 0.0
+        places, base, blocks = [], set(), set()
         if not telling.isdisjoint(tokens):
             joined = b" " + b" ".join(tokens) + b" "
             for phrase, _, label in listed:
@@ -120,17 +144,20 @@ def find_licenses(docs: DataFrame, text: str = "text", threshold: float = 0.9,
                     at = joined.find(phrase, at + 1)
             for at, token in enumerate(tokens):
                 for label, wanted, need, length in index.get(token, ()):
-                    share = best_containment(tokens, at, wanted, need, length)
-                    if share * len(wanted) >= need - 1e-9:
-                        labels.add(label)
-                        score = max(score, share)
+                    block = best_block(tokens, at, wanted, need, length)
+                    if block and block[0] * len(wanted) >= need - 1e-9:
+                        blocks.add((label, *block[1:], block[0]))
         return {"n_words": len(tokens), "n_base": len(places), "first_word": min(places, default=None),
                 "last_word": max(places, default=None), "base_labels": sorted(base),
-                "labels": sorted(base | labels), "score": 1.0 if base else score}
+                "labels": sorted(base | {x[0] for x in blocks}),
+                "score": 1.0 if base else max((x[3] for x in blocks), default=0.0),
+                "blocks": [dict(zip(("label", "first_word", "last_word", "share"), x)) for x in separate(blocks)]}
 
     kind = pa.struct([("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.int64()),
                       ("last_word", pa.int64()), ("base_labels", pa.list_(pa.string())),
-                      ("labels", pa.list_(pa.string())), ("score", pa.float64())])
+                      ("labels", pa.list_(pa.string())), ("score", pa.float64()),
+                      ("blocks", pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()),
+                                                     ("last_word", pa.int64()), ("share", pa.float64())])))])
 
     @F.arrow_udf(f"struct<{FIELDS.replace(' ', ':').replace(',:', ',')}>")
     def scanned(texts: pa.Array) -> pa.Array:

@@ -1,6 +1,7 @@
 """Corpus operators against brute force, on small made-up tables with odd rows."""
 
 import os
+import math
 import random
 import time
 from itertools import combinations, product
@@ -162,6 +163,45 @@ def test_license_statements(spark):
     assert all(r.n_base == 0 and r.score == 0 and r.first_word is None for r in got[:8])
 
 
+def test_license_blocks_equal_every_window(spark):
+    """Made-up texts of template words and others, compared with a look at every block of words."""
+    rng = random.Random(8)
+    templates = [("a", "one two three four five six seven eight nine ten"), ("b", "red one green two blue"),
+                 ("a", "the end of the line of the page")]
+    listed = [(label, wording.split()) for label, wording in templates]
+    texts = []
+    for _ in range(150):
+        text = []
+        for _ in range(rng.randint(1, 4)):
+            text += rng.choices(["x", "the", "one", "two", "of"], k=rng.randint(0, 12))
+            part = list(rng.choice(listed)[1])
+            for _ in range(rng.randint(0, 3)):
+                part[rng.randrange(len(part))] = rng.choice(["x", "one", "the"])
+            text += part
+        texts.append(" ".join(text))
+    found = licenses.find_licenses(_docs(spark, [*texts, None, ""]), threshold=0.8, phrases={}, templates=templates)
+    rows = found.orderBy("doc_id").collect()
+    assert not rows[-1].blocks and not rows[-2].blocks
+    for text, row in zip(texts, rows):
+        words, want = text.split(), {}
+        for label, wording in listed:
+            length = math.ceil(len(wording) / 0.8)
+            for at in range(len(words)):
+                share = len(set(wording) & set(words[at:at + length])) / len(set(wording))
+                if share >= 0.8 - 1e-9:
+                    want[label] = max(share, want.get(label, 0))
+        assert row.labels == sorted(want) and row.score == pytest.approx(max(want.values(), default=0))
+        for label in want:
+            assert max(b.share for b in row.blocks if b.label == label) == pytest.approx(want[label])
+        for block in row.blocks:
+            inside = set(words[block.first_word:block.last_word + 1])
+            assert any(len(inside & set(w)) / len(set(w)) == pytest.approx(block.share)
+                       for label, w in listed if label == block.label)
+        for label in want:
+            own = [b for b in row.blocks if b.label == label]
+            assert all(a.last_word < b.first_word for a, b in zip(own, own[1:]))
+
+
 def test_toxicity_is_learned(spark):
     """Made-up insults in half of the documents; a third of them is held out."""
     rng = random.Random(5)
