@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,25 +12,18 @@ from adfunnel.session import checkpoint_root
 SAMPLE_BUCKETS = 1 << 20
 
 
-# Markers appended to the user id so that each extra sketch hashes it independently.
-SKETCH_MARKERS = ("", "\u0001", "\u0002")
-
-
 def approx_unique_users_per_job(events: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct users per job (0 when a job has no user id), from three sketches.
-
-    Each job keeps three HyperLogLog++ sketches (about 3.3 KB each at 2% relative
-    standard deviation, less than one sketch at 1%), merged across tasks, so the
-    cost does not grow with a job's traffic. Each sketch sees the user id with
-    a different marker appended, which hashes it independently. For a job with
-    few users an estimate is a count of filled registers and a collision only
-    ever lowers it, so the largest of the three is wrong only when all three
-    collide. For large jobs a 10% error is a five-sigma event for each sketch.
+    """Estimated distinct users per job (0 when a job has no user id), from one sketch per job.
+
+    The HyperLogLog sketch of a job with few users is a short list of their hashes, which counts
+    them all but exactly; it turns into registers (4 KB at 2% relative standard deviation) only
+    for jobs with hundreds of users. Memory and shuffle thus follow the users seen, not the
+    number of jobs times the size of a full sketch, and do not grow with a job's traffic.
     """
-    uid = F.col("uid")
-    sketches = [F.approx_count_distinct(F.concat(uid, F.lit(m)) if m else uid, rsd)
-                for m in SKETCH_MARKERS]
-    return events.groupBy("job_id").agg(F.greatest(*sketches).cast("long").alias("users"))
+    size = math.ceil(2 * math.log2(1.04 / rsd))
+    # Sketches skip empty texts, which are user ids like any other, so each id gets a letter more.
+    sketch = F.hll_sketch_agg(F.concat("uid", F.lit("u")), size)
+    return events.groupBy("job_id").agg(F.hll_sketch_estimate(sketch).alias("users"))
 
 
 def heavy_jobs(events: DataFrame, share: float = 0.01) -> DataFrame:

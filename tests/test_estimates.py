@@ -20,6 +20,23 @@ def test_approx_unique_users_within_ten_percent(spark, sf001):
         assert abs(approx[job] - n) <= 0.1 * n
 
 
+def test_user_sketches_stay_small_for_jobs_with_few_users(spark):
+    """One of the two users of job 0 has an empty id, and job -1 has no users."""
+    made = spark.range(20_000).selectExpr("id div 2 as job_id", "if(id = 0, '', concat('u', id)) as uid")
+    made = made.union(spark.sql("select -1L, cast(null as string)"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = estimates.approx_unique_users_per_job(made)
+        assert {r.job_id: r.users for r in found.collect()} == {-1: 0} | dict.fromkeys(range(10_000), 2)
+        step = found._jdf.queryExecution().executedPlan()
+        while step.nodeName() != "Exchange":
+            step = step.children().apply(0)
+        assert step.metrics().apply("dataSize").value() < 10_001 * 200
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def test_heavy_jobs_bounds(spark, sf001):
     counts = {r.job_id: r.n for r in ev.funnel_events(read_table(spark, sf001, "tracking"))
               .groupBy("job_id").agg(F.count(F.lit(1)).alias("n")).collect()}
