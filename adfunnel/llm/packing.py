@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,8 +23,8 @@ from tokenizers import Tokenizer
 from adfunnel.llm.text import stored
 
 DIMENSIONS, BITS = 4, 12
-#: Tokenized words that a worker keeps for reuse.
-CACHED_WORDS = 1_000_000
+#: Tokenized words that a worker keeps for reuse, twice.
+CACHED_WORDS = 300_000
 #: ASCII punctuation that a tokenizer parts from the letters before it. Apostrophes may join them.
 _TRAILING = "".join(c for c in string.punctuation if c != "'")
 
@@ -40,7 +41,8 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = id_type(self.tokenizer.get_vocab_size(with_added_tokens=True))
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def packed(self, ids: list[int]) -> bytes:
         return np.array(ids, self.kind).tobytes()
@@ -58,37 +60,47 @@ class WordTokenizer:
         ends = np.r_[np.flatnonzero(np.diff(of)) + 1, len(of)] * width
         return [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
-    def learn(self, words: set[bytes]) -> None:
-        """Make all ``words`` known."""
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, new = {}, list(words)
-        parts, runs = [], {}
-        for word in new:
-            text = word.decode()
-            letters = text.rstrip(_TRAILING)
+    def unseen(self, words: Iterable[str]) -> list[str]:
+        """The new ones of ``words``. Those known before the last change of tables are taken over."""
+        found = [w for w in words if w not in self.known]
+        self.known.update((w, self.before[w]) for w in found if w in self.before)
+        return [w for w in found if w not in self.before]
+
+    def learn(self, words: list[str]) -> None:
+        """Make all ``words``, each given once, known."""
+        if len(self.known) > CACHED_WORDS:
+            self.before, self.known = self.known, {}
+        stems: dict[str, str] = {}
+        for word in self.unseen(words):
+            letters = word.rstrip(_TRAILING)
             # Some letters, from "İ" on, become a letter and a mark, which the tokenizer joins with punctuation.
             if letters.isalpha() and (letters[-1] < "İ" or normalize("NFC", letters[-1]).lower()[-1].isalpha()):
-                runs[letters] = b""
-                parts.append((word, letters, text[len(letters):]))
+                stems[word] = letters
             else:
-                self.known[word] = self.encode(text)
+                self.known[word] = self.encode(word)
+        runs = self.unseen(dict.fromkeys(stems.values()))
         if runs:
-            runs = dict(zip(runs, self.encode_runs(list(runs))))
-        ends = {end: self.encode(end) if end else b"" for end in {x[2] for x in parts}}
-        self.known.update((word, runs[letters] + ends[end]) for word, letters, end in parts)
+            self.known.update(zip(runs, self.encode_runs(runs)))
+        ended = [(word, run, word[len(run):]) for word, run in stems.items() if len(word) > len(run)]
+        ends = {end: self.encode(end) for end in {x[2] for x in ended}}
+        self.known.update((word, self.known[run] + ends[end]) for word, run, end in ended)
 
-    def ids(self, texts: list[str | None]) -> list[bytes]:
+    def ids(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """The packed ids of each text."""
-        found = []
-        for at in range(0, len(texts), 64):
-            data = [(x or "").encode() for x in texts[at:at + 64]]
-            # Lower-casing A-Z first saves look-ups. Names of special tokens must stay as they are, and so
-            # must letters with marks of their own (U+0300 on), as only some small ones join with them.
-            words = [(x if b"<|" in x or b"\xcc" in x or b"\xcd" in x else x.lower()).split() for x in data]
-            self.learn(set().union(*words))
-            found += [b"".join(map(self.known.__getitem__, x)) for x in words]
-        return found
+        texts = pc.coalesce(texts, "")
+        # Lower-casing A-Z first saves look-ups. Names of special tokens must stay as they are, and so
+        # must letters with marks of their own (U+0300 on), as only some small ones join with them.
+        as_is = pc.match_substring_regex(texts, r"<\||[\x{300}-\x{37F}]")
+        words = pc.ascii_split_whitespace(pc.if_else(as_is, texts, pc.ascii_lower(texts)))
+        coded = words.flatten().dictionary_encode()
+        listed = pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)
+        distinct = pc.binary_join(listed, "\n")[0].as_py().split("\n")
+        self.learn(distinct)
+        packed = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(coded.indices)
+        # The ids of all words lie end to end; a text's begin where those of its first word do.
+        starts = np.frombuffer(packed.buffers()[1], np.int64)[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        data = packed.buffers()[2] or pa.py_buffer(b"")
+        return [data[a:b].to_pybytes() for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
 
 
 @lru_cache(maxsize=1)
@@ -135,8 +147,8 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id",
         directions = np.random.default_rng(7).standard_normal((1 << 16, DIMENSIONS), np.float32)
         end = np.array([end_id], encoder.kind).tobytes()
         for batch in (whole.slice(at, 256) for whole in batches for at in range(0, whole.num_rows, 256)):
-            ids = [x + end for x in encoder.ids(batch.column(1).to_pylist())]
-            points = np.array([directions[np.frombuffer(x, encoder.kind) & 0xFFFF].mean(axis=0)
+            ids = [x + end for x in encoder.ids(batch.column(1))]
+            points = np.array([directions.take(np.frombuffer(x, encoder.kind) & 0xFFFF, axis=0).mean(axis=0)
                                for x in ids]).reshape(-1, DIMENSIONS)
             cells = (1 / (1 + np.exp(-8 * points)) * ((1 << BITS) - 1)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -179,18 +191,19 @@ def cut(rows: Iterator[tuple[object, np.ndarray]], length: int
 
 
 def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, key: str = "doc_id",
-         text: str = "text") -> DataFrame:
+         text: str = "text", id_bytes: int | None = None) -> DataFrame:
     """Cut all documents into sequences of at most ``length`` tokens, similar documents together.
 
     ``tokenizer`` is the path of a tokenizer file that every task can read, of a lower-casing kind
     that fits ``WordTokenizer``. Returns one row per
-    piece: ``key``, ``start`` (the document's ids before the piece), ``ids`` (little-endian, 2 bytes
-    each, or 4 for vocabularies over 65,536), ``doc_tokens``, ``sequence_id`` and ``offset`` there.
+    piece: ``key``, ``start`` (the document's ids before the piece), ``ids`` (little-endian, ``id_bytes``
+    each; if not given, 2, or 4 for vocabularies over 65,536), ``doc_tokens``, ``sequence_id`` and ``offset`` there.
     Each id of a document, ``end_id`` at its end included, is in exactly one piece. NULL is an
     empty text. Repeated rows are packed as often as they occur.
     """
     tokens = stored(tokenize(docs, tokenizer, end_id, key, text), "tokens")
     width = id_type(Tokenizer.from_file(tokenizer).get_vocab_size(with_added_tokens=True))
+    given = f"<u{id_bytes}" if id_bytes else width
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -204,7 +217,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, k
             sequence, offset, doc, start, ids, total = zip(*found)
             return pa.RecordBatch.from_arrays(
                 [pa.array(doc, kind), pa.array(start, pa.int64()),
-                 pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(total, pa.int64()),
+                 pa.array([x.astype(given).tobytes() for x in ids], pa.binary()), pa.array(total, pa.int64()),
                  pa.array([first + x for x in sequence], pa.int64()), pa.array(offset, pa.int64())],
                 names=[key, "start", "ids", "doc_tokens", "sequence_id", "offset"])
 

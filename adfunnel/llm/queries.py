@@ -4,10 +4,7 @@ applies one operator to the whole table and returns one row per input row or pie
 from __future__ import annotations
 
 import os
-from zlib import crc32
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,17 +39,10 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens, with a checksum of each piece's ids.
     The environment variable ``TOKENIZER_DIR`` names the folder of tokenizer files."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.pack(_table(spark, folder, "documents"), path)
-
-    @F.arrow_udf("struct<length:bigint,ids_crc32:bigint>")
-    def digest(ids: pa.Array) -> pa.Array:
-        found = [np.frombuffer(x.as_py(), "<u2").astype("<u4") for x in ids]
-        return pa.StructArray.from_arrays(
-            [pa.array([len(x) for x in found], pa.int64()),
-             pa.array([crc32(x.tobytes()) for x in found], pa.int64())], ["length", "ids_crc32"])
-
-    return pieces.withColumn("digest", digest("ids")).select(
-        "doc_id", "start", "digest.length", "digest.ids_crc32", "doc_tokens", "sequence_id", "offset")
+    pieces = packing.pack(_table(spark, folder, "documents"), path, id_bytes=4)
+    return pieces.select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:

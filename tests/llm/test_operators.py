@@ -5,6 +5,7 @@ import math
 import random
 import time
 from itertools import combinations, product
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adfunnel.llm import (decontamination, embeddings, htmltext, licenses, linededup, ngram_join, packing,
-                          sharding, toxicity, urlfilter)
+                          queries, sharding, toxicity, urlfilter)
 from adfunnel.llm.text import word_list
 
 SCHEMA = "doc_id bigint, text string, n_removed string, toxicity string, items string"
@@ -264,6 +265,34 @@ def test_ids_equal_the_tokenizer_beside_letters_that_become_marks(spark):
         assert np.frombuffer(ids, "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_ids_stay_right_when_a_worker_forgets_words(monkeypatch):
+    """Made-up words, more than a worker keeps."""
+    monkeypatch.setattr(packing, "CACHED_WORDS", 50)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng = random.Random(3)
+    made = [" ".join("".join(rng.choices("abéß", k=3)) + rng.choice(["", ".", ",)"]) for _ in range(20)) for _ in range(300)]
+    encoder, plain = packing.WordTokenizer(path), Tokenizer.from_file(path)
+    for at in range(0, 300, 3):
+        texts = [*made[at:at + 3], None, " \n"]
+        assert [np.frombuffer(x, "<u2").tolist() for x in encoder.ids(texts)] == [
+            plain.encode(x or "", add_special_tokens=False).ids for x in texts]
+        assert len(encoder.known) + len(encoder.before) < 2 * (50 + 2 * 60)
+    assert encoder.ids([None, ""]) == [b"", b""]
+
+
+def test_piece_digests_need_no_further_python_worker(spark, texts, tmp_path):
+    _docs(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.pack_documents(spark, str(tmp_path))
+    assert "ArrowEvalPython" not in found._jdf.queryExecution().executedPlan().toString()
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rows = found.collect()
+    for doc, text in enumerate(texts):
+        ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        own = sorted((r.start, r.length, r.ids_crc32) for r in rows if r.doc_id == doc)
+        assert sum(x[1] for x in own) == len(ids)
+        assert all(crc32(ids[at:at + n].tobytes()) == code for at, n, code in own)
+
+
 def test_marginals_equal_all_labellings():
     model = htmltext.learn(htmltext.LABELLED_PAGES)
     page = htmltext.parse("<main><p>Some words here</p><div class=ad>Buy now</div></main><footer>Imprint</footer>")
