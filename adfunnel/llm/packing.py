@@ -7,11 +7,11 @@ other on the curve are similar. The ordered corpus is cut into sequences, range
 
 from __future__ import annotations
 
+import json
 import os
-import string
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterator
 from functools import lru_cache
-from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -19,71 +19,125 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from adfunnel.llm.text import stored
 
 DIMENSIONS, BITS = 4, 12
-#: Tokenized words that a worker keeps for reuse, twice.
-CACHED_WORDS = 300_000
+#: Tokenized words that a worker keeps for reuse, and bytes of text whose words it looks up at once.
+CACHED_WORDS, TEXT_BYTES = 300_000, 16 << 20
 #: ASCII punctuation that a tokenizer parts from the letters before it. Apostrophes may join them.
-_TRAILING = "".join(c for c in string.punctuation if c != "'")
+_TRAILING = r"[!-&(-/:-@\[-`{-~]"
+#: Latin, Greek and Cyrillic letters that stay single letters when lower-cased ("İ" does not).
+_LETTER = "[a-zA-ZÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-ҁҊ-ԯ]"
+#: Words of such letters, with or without punctuation after them.
+_SIMPLE = f"^{_LETTER}+{_TRAILING}*$"
+
+
+def byte_characters() -> np.ndarray:
+    """The character that stands for each byte in byte-level tokens: printable ones for themselves,
+    those from U+0100 on for the others."""
+    shown = np.array(sorted(map(ord, ByteLevel.alphabet())), "<u4")
+    own = shown[shown < 256]
+    out = np.zeros(256, "<u4")
+    out[own] = own
+    out[np.setdiff1d(np.arange(256), own)] = shown[len(own):]
+    return out
+
+
+BYTE_CHARACTERS = byte_characters()
+SPACE = chr(BYTE_CHARACTERS[ord(" ")])
+
+
+def spaces_as_ends(tokenizer: Tokenizer) -> Tokenizer | None:
+    """A tokenizer with the same merges and ids that takes a space for the end of the word before it,
+    so that one call merges many words. It needs the characters of lower-cased words' bytes, and a
+    space after each run of letters or punctuation. None if ``tokenizer`` doesn't mark the ends of
+    words in bytes, or has special tokens that may stand in such runs."""
+    spec = json.loads(tokenizer.to_str())
+    model, end = spec["model"], spec["model"].get("end_of_word_suffix")
+    special = any(re.fullmatch(f"{_LETTER}*{_TRAILING}*", token["content"]) for token in spec["added_tokens"])
+    if special or not end or model.get("ignore_merges") or '"ByteLevel"' not in json.dumps(spec["pre_tokenizer"]):
+        return None
+    vocab = {token.replace(end, SPACE): i for token, i in model["vocab"].items()}
+    ends = [(token[0], SPACE) for token in model["vocab"] if token[1:] == end]
+    merges = [(a.replace(end, SPACE), b.replace(end, SPACE)) for a, b in model["merges"]]
+    return Tokenizer(BPE(vocab=vocab, merges=ends + merges))
+
+
+def packed_array(data: np.ndarray | pa.Buffer, offsets: np.ndarray) -> pa.Array:
+    """Binary values that lie end to end in ``data``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [
+        None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
 
 
 class WordTokenizer:
     """Ids of whole texts, by looking up words already seen.
 
-    For tokenizers that never join text across white space, nor letters with the punctuation after
-    them: a new word is looked up as letters and punctuation, and all new runs of letters are
-    encoded in one call.
+    For tokenizers that lower-case, never join text across white space, nor letters with the
+    punctuation after them, and take a run of punctuation as one word. Words and their ids are
+    columns: the distinct words of many texts are found at once, and the new ones encoded together.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.kind = id_type(self.tokenizer.get_vocab_size(with_added_tokens=True))
-        self.known: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}
-
-    def packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.kind).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def encode_runs(self, runs: list[str]) -> list[bytes]:
-        """Ids of each run of letters."""
-        found = self.tokenizer.encode(" ".join(runs), add_special_tokens=False)
-        of = np.array(found.word_ids, np.int64)
-        if not len(of) or of[-1] != len(runs) - 1 or len(np.unique(of)) != len(runs):
-            return [self.encode(x) for x in runs]  # a letter that turns into several characters
-        data, width = self.packed(found.ids), int(self.kind[-1])
-        ends = np.r_[np.flatnonzero(np.diff(of)) + 1, len(of)] * width
-        return [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
-
-    def unseen(self, words: Iterable[str]) -> list[str]:
-        """The new ones of ``words``. Those known before the last change of tables are taken over."""
-        found = [w for w in words if w not in self.known]
-        self.known.update((w, self.before[w]) for w in found if w in self.before)
-        return [w for w in found if w not in self.before]
-
-    def learn(self, words: list[str]) -> None:
-        """Make all ``words``, each given once, known."""
-        if len(self.known) > CACHED_WORDS:
-            self.before, self.known = self.known, {}
-        stems: dict[str, str] = {}
-        for word in self.unseen(words):
-            letters = word.rstrip(_TRAILING)
-            # Some letters, from "İ" on, become a letter and a mark, which the tokenizer joins with punctuation.
-            if letters.isalpha() and (letters[-1] < "İ" or normalize("NFC", letters[-1]).lower()[-1].isalpha()):
-                stems[word] = letters
-            else:
-                self.known[word] = self.encode(word)
-        runs = self.unseen(dict.fromkeys(stems.values()))
-        if runs:
-            self.known.update(zip(runs, self.encode_runs(runs)))
-        ended = [(word, run, word[len(run):]) for word, run in stems.items() if len(word) > len(run)]
-        ends = {end: self.encode(end) for end in {x[2] for x in ended}}
-        self.known.update((word, self.known[run] + ends[end]) for word, run, end in ended)
+        self.joined = spaces_as_ends(self.tokenizer)
+        vocab = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.kind = id_type(len(vocab))
+        self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
+        if self.joined:
+            end = self.tokenizer.model.end_of_word_suffix
+            self.ends_word[[i for token, i in vocab.items() if token.endswith(end)]] = True
+        #: Words found in several calls, and those that were new in the call before; ``packed`` has the ids of both.
+        self.known = self.before = pa.array([], pa.string())
+        self.packed = pa.array([], pa.large_binary())
+
+    def encode_runs(self, runs: pa.Array) -> pa.Array:
+        """Packed ids of lower-cased runs of letters, or of punctuation."""
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(runs)], runs), " ")[0].as_buffer()
+        shown = BYTE_CHARACTERS[np.frombuffer(text, np.uint8)].tobytes().decode("utf-32-le") + SPACE
+        stops = np.cumsum(pc.binary_length(runs).to_numpy().astype(np.int64) + 1)
+        cuts = [0, *stops[49:-1:50].tolist(), len(shown)]
+        lines = [shown[a:b] for a, b in zip(cuts, cuts[1:])]
+        ids = np.concatenate([np.array(found.ids, self.kind) for at in range(0, len(lines), 100)
+                              for found in self.joined.encode_batch_fast(lines[at:at + 100])])
+        return packed_array(ids, np.r_[0, np.flatnonzero(self.ends_word[ids]) + 1] * ids.itemsize)
+
+    def encode_simple(self, words: pa.Array) -> pa.Array:
+        """Packed ids of words that ``_SIMPLE`` matches: those of the letters, then of the punctuation."""
+        parted = pc.replace_substring_regex(pc.utf8_lower(words), f"({_TRAILING}+)$", r" \1")
+        runs = pc.ascii_split_whitespace(parted)
+        coded = runs.flatten().dictionary_encode()
+        packed = self.encode_runs(coded.dictionary).take(coded.indices)
+        return packed_array(packed.buffers()[2], np.frombuffer(packed.buffers()[1], np.int64)[runs.offsets.to_numpy()])
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """Packed ids of each word."""
+        simple = pc.and_(pc.match_substring_regex(words, _SIMPLE), self.joined is not None)
+        some, others = words.filter(simple), words.filter(pc.invert(simple))
+        found = [np.array(x.ids, self.kind).tobytes() for at in range(0, len(others), 1000)
+                 for x in self.tokenizer.encode_batch_fast(others[at:at + 1000].to_pylist(), add_special_tokens=False)]
+        ids = [self.encode_simple(some)] if len(some) else []
+        first = simple.to_numpy(zero_copy_only=False)
+        place = np.where(first, np.cumsum(first) - 1, len(some) + np.cumsum(~first) - 1)
+        return pa.concat_arrays([*ids, pa.array(found, pa.large_binary())]).take(pa.array(place))
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """Packed ids of each of ``words``, which may repeat."""
+        n_known, n_old = len(self.known), len(self.known) + len(self.before)
+        coded = pa.concat_arrays([self.known, self.before, words]).dictionary_encode()
+        old, new, places = coded.dictionary[:n_old], coded.dictionary[n_old:], coded.indices[n_old:]
+        packed = pa.concat_arrays([self.packed, self.encode(new)])
+        kept = np.zeros(len(packed), bool)
+        kept[places.to_numpy()] = True
+        if n_known <= CACHED_WORDS:
+            kept[:n_known] = True
+        kept[n_old:] = True
+        self.known, self.before = old.filter(pa.array(kept[:n_old])), new
+        self.packed = packed.filter(pa.array(kept))
+        return packed.take(places)
 
     def ids(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """The packed ids of each text."""
@@ -92,11 +146,7 @@ class WordTokenizer:
         # must letters with marks of their own (U+0300 on), as only some small ones join with them.
         as_is = pc.match_substring_regex(texts, r"<\||[\x{300}-\x{37F}]")
         words = pc.ascii_split_whitespace(pc.if_else(as_is, texts, pc.ascii_lower(texts)))
-        coded = words.flatten().dictionary_encode()
-        listed = pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary)
-        distinct = pc.binary_join(listed, "\n")[0].as_py().split("\n")
-        self.learn(distinct)
-        packed = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(coded.indices)
+        packed = self.look_up(words.flatten())
         # The ids of all words lie end to end; a text's begin where those of its first word do.
         starts = np.frombuffer(packed.buffers()[1], np.int64)[words.offsets.to_numpy() - words.offsets[0].as_py()]
         data = packed.buffers()[2] or pa.py_buffer(b"")
@@ -137,6 +187,13 @@ def hilbert_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return index
 
 
+def portions(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with about ``TEXT_BYTES`` of text each, more only for a single longer text."""
+    sizes = pc.coalesce(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)
+    starts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // TEXT_BYTES)) + 1).tolist(), len(sizes)]
+    return (batch.slice(a, b - a) for a, b in zip(starts, starts[1:]) if b > a)
+
+
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id", text: str = "text"
              ) -> DataFrame:
     """``key``, ``curve`` (the place on the Hilbert curve) and ``ids`` (packed, with ``end_id``
@@ -146,7 +203,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_id",
         encoder = word_tokenizer(tokenizer)
         directions = np.random.default_rng(7).standard_normal((1 << 16, DIMENSIONS), np.float32)
         end = np.array([end_id], encoder.kind).tobytes()
-        for batch in (whole.slice(at, 256) for whole in batches for at in range(0, whole.num_rows, 256)):
+        for batch in (part for whole in batches for part in portions(whole, 1)):
             ids = [x + end for x in encoder.ids(batch.column(1))]
             points = np.array([directions.take(np.frombuffer(x, encoder.kind) & 0xFFFF, axis=0).mean(axis=0)
                                for x in ids]).reshape(-1, DIMENSIONS)

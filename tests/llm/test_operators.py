@@ -3,11 +3,13 @@
 import os
 import math
 import random
+import re
 import time
 from itertools import combinations, product
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -280,6 +282,32 @@ def test_ids_stay_right_when_a_worker_forgets_words(monkeypatch):
     assert encoder.ids([None, ""]) == [b"", b""]
 
 
+def test_new_words_are_merged_together():
+    """Every letter that needs no rule of its own, in made-up words with and without punctuation."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, plain = packing.WordTokenizer(path), Tokenizer.from_file(path)
+    rng = random.Random(4)
+    letters = [chr(i) for i in range(0x530) if re.match(packing._SIMPLE, chr(i))]
+    assert len(letters) > 700 and all(x.isalpha() for x in letters)
+    made = [f"a{x} {x}b{x}, {x}" for x in letters]
+    made += [" ".join("".join(rng.choices(letters, k=rng.randint(1, 9))) + "".join(rng.choices("!\"#&(-/:@[`{~", k=rng.randint(0, 3)))
+                      for _ in range(30)) for _ in range(200)]
+    made += ["some known words," + " some known words," * 9, "Some KNOWN words!!"]
+    encoder.tokenizer = None  # the slower way, for all other words
+    for text, ids in zip(made, encoder.ids(made)):
+        assert np.frombuffer(ids, "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
+def test_texts_are_looked_up_in_portions(monkeypatch):
+    monkeypatch.setattr(packing, "TEXT_BYTES", 10)
+    texts = ["abc", None, "x" * 35, "", "y" * 9, "z", "z"]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(7)), pa.array(texts)], names=["doc_id", "text"])
+    parts = [part.column(1).to_pylist() for part in packing.portions(batch, 1)]
+    assert sum(parts, []) == texts and len(parts) > 2
+    assert all(sum(len(x or "") for x in part) <= 20 or len([x for x in part if x]) == 1 for part in parts)
+    assert not list(packing.portions(batch.slice(0, 0), 1))
+
+
 def test_piece_digests_need_no_further_python_worker(spark, texts, tmp_path):
     _docs(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.pack_documents(spark, str(tmp_path))
