@@ -23,14 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from adfunnel.llm.packing import WordTokenizer, portions, word_tokenizer
 from adfunnel.llm.text import stored
 
 #: The white space that parts words. It also ends each word in the automaton.
 WHITE_SPACE, END = r"[\t\n\x0B\f\r ]+", ord("\n")
 #: Longer words are left to the tokenizer, so that a lexicon's size is bounded by its word count.
 LONGEST_WORD = 64
-#: Looked-up words that a worker keeps for reuse, twice.
-CACHED_WORDS = 300_000
+#: Bytes of text whose words are looked up at once. A worker's memory grows with them, not with the corpus.
+TEXT_BYTES = 2 << 20
 
 
 def frequent_words(docs: DataFrame, size: int, text: str = "text") -> list[bytes]:
@@ -92,11 +93,13 @@ class Lexicon:
         parts = np.cumsum([edges, edges, edges, words + 1])
         self.keys, self.targets, self.passed, self.starts, self.ids = np.split(data[3:], parts)
 
-    def ranks(self, words: list[bytes]) -> np.ndarray:
+    def ranks(self, words: pa.Array | list[bytes]) -> np.ndarray:
         """Place of each word in the table of ids, -1 for words that the automaton lacks. All words
         take their next step together."""
-        text = np.frombuffer(b"".join(word + bytes([END]) for word in words), np.uint8)
-        at = np.cumsum([0, *(len(word) + 1 for word in words)])[:-1]
+        words = pa.array(words, pa.binary()) if isinstance(words, list) else words
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), bytes([END]))[0]
+        text = np.frombuffer(joined.as_py() + bytes([END]), np.uint8)
+        at = np.cumsum(np.r_[0, pc.binary_length(words).to_numpy().astype(np.int64) + 1])[:-1]
         found = np.full(len(words), -1)
         alive = np.arange(len(words) if len(self.keys) else 0)
         state, rank = np.full(len(alive), self.root, np.uint32), np.zeros(len(alive), np.int64)
@@ -113,39 +116,26 @@ class Lexicon:
         return found
 
 
-class WordEncoder:
-    """Ids of whole texts, word by word, as packed 4-byte numbers."""
-
-    def __init__(self, tokenizer: str, lexicon: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = open_tokenizer(tokenizer)
-        self.lexicon = Lexicon(SparkFiles.get(lexicon))
-        self.known: dict[bytes, bytes] = {}
-        self.before: dict[bytes, bytes] = {}
-
-    def learn(self, words: set[bytes]) -> None:
-        """Make all ``words`` known."""
-        new = [word for word in words if word not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS:  # what is still in use is taken over from before
-            self.before, self.known, new = self.known, {}, list(words)
-        self.known.update((word, self.before[word]) for word in new if word in self.before)
-        new = [word for word in new if word not in self.known]
-        ranks = self.lexicon.ranks(new)
-        ids, starts = self.lexicon.ids.astype("<i4", copy=False), self.lexicon.starts
-        for at in np.flatnonzero(ranks >= 0):
-            self.known[new[at]] = ids[starts[ranks[at]]:starts[ranks[at] + 1]].tobytes()
-        unseen = [new[at] for at in np.flatnonzero(ranks < 0)]
-        merged = self.tokenizer.encode_batch_fast([x.decode() for x in unseen], add_special_tokens=False)
-        self.known.update((word, np.array(x.ids, "<i4").tobytes()) for word, x in zip(unseen, merged))
-
-    def ids(self, texts: list[str | None]) -> pa.ListArray:
-        """The ids of each text."""
-        words = [(text or "").encode().split() for text in texts]
-        self.learn(set().union(*words))
-        found = [b"".join(map(self.known.__getitem__, x)) for x in words]
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(found))])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+def text_ids(texts: pa.Array, tokenizer: WordTokenizer, lexicon: Lexicon) -> pa.ListArray:
+    """The ids of each text. Each different word is looked up once, or else merged, and then forgotten."""
+    words = pc.ascii_split_whitespace(pc.coalesce(texts, "").cast(pa.string()))
+    coded = words.flatten().dictionary_encode()
+    places = lexicon.ranks(coded.dictionary.cast(pa.binary()))
+    unseen = places < 0
+    places[unseen] = len(lexicon.starts) - 1 + np.arange(unseen.sum())
+    merged = tokenizer.encode(coded.dictionary.filter(pa.array(unseen)))
+    ids = np.frombuffer(merged.buffers()[2] or b"", tokenizer.kind)
+    starts = np.frombuffer(merged.buffers()[1], np.int64)[:len(merged) + 1] // ids.itemsize
+    known = pa.concat_arrays([id_lists(lexicon.starts, lexicon.ids), id_lists(starts, ids)])
+    found = known.take(pa.array(places).take(coded.indices))
+    # The ids of all words lie end to end; a text's begin where those of its first word do.
+    firsts = words.offsets.to_numpy() - words.offsets[0].as_py()
+    return pa.ListArray.from_arrays(found.offsets.take(pa.array(firsts)), found.values)
+
+
+def id_lists(starts: np.ndarray, ids: np.ndarray) -> pa.ListArray:
+    """Lists of ids that lie end to end."""
+    return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids.astype(np.int32)))
 
 
 def open_tokenizer(path: str) -> Tokenizer:
@@ -156,12 +146,6 @@ def open_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer: str, lexicon: str) -> WordEncoder:
-    """This worker's encoder, with what it knows from earlier tasks."""
-    return WordEncoder(tokenizer, lexicon)
-
-
 def share_lexicon(docs: DataFrame, tokenizer: str, size: int = 1 << 16, text: str = "text") -> str:
     """Compile the frequent words of ``docs``, at most ``size``, and send the file to all machines
     of the cluster. Returns the name under which workers find it."""
@@ -183,12 +167,12 @@ def encode(docs: DataFrame, tokenizer: str, size: int = 1 << 16, text: str = "te
     by itself: repeated rows stay, an empty table stays empty, and texts may have any length.
     """
     docs = docs.drop("ids")
-    lexicon = share_lexicon(docs, tokenizer, size, text)
+    lexicon, place = share_lexicon(docs, tokenizer, size, text), docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer, lexicon)
-        for batch in (whole.slice(at, 256) for whole in batches for at in range(0, whole.num_rows, 256)):
-            yield batch.append_column("ids", encoder.ids(batch.column(text).to_pylist()))
+        merger, frequent = word_tokenizer(tokenizer), Lexicon(SparkFiles.get(lexicon))
+        for batch in (part for whole in batches for part in portions(whole, place, TEXT_BYTES)):
+            yield batch.append_column("ids", text_ids(batch.column(place), merger, frequent))
 
     schema = docs.withColumn("ids", F.array().cast("array<int>")).schema
     return docs.mapInArrow(run, schema)
@@ -204,9 +188,9 @@ def decode(ids: Column | str, tokenizer: str) -> Column:
         parts = [ids.slice(at, 256) for at in range(0, len(ids), 256)]
         ends = [pa.array(np.cumsum([0, *pc.fill_null(pc.list_value_length(x), 0).to_pylist()]), pa.int32())
                 for x in parts]
-        joined = [pc.binary_join(pa.ListArray.from_arrays(end, texts.take(x.flatten())), " ")
+        joined = [pc.if_else(x.is_valid(), pc.binary_join(pa.ListArray.from_arrays(end, texts.take(x.flatten())), " "), None)
                   for x, end in zip(parts, ends)]
-        return pc.if_else(ids.is_valid(), pa.concat_arrays(joined), None) if joined else pa.array([], pa.string())
+        return pa.concat_arrays(joined) if joined else pa.array([], pa.string())
 
     return run(ids)
 

@@ -53,13 +53,16 @@ SPACE = chr(BYTE_CHARACTERS[ord(" ")])
 def spaces_as_ends(tokenizer: Tokenizer) -> Tokenizer | None:
     """A tokenizer with the same merges and ids that takes a space for the end of the word before it,
     so that one call merges many words. It needs the characters of lower-cased words' bytes, and a
-    space after each run of letters or punctuation. None if ``tokenizer`` doesn't mark the ends of
-    words in bytes, or has special tokens that may stand in such runs."""
+    space after each run of letters or punctuation. None if ``tokenizer`` doesn't lower-case, part
+    such runs and mark the ends of words in bytes, or has special tokens that may stand in them."""
     spec = json.loads(tokenizer.to_str())
     model, end = spec["model"], spec["model"].get("end_of_word_suffix")
     special = any(re.fullmatch(f"{_LETTER}*{_TRAILING}*", token["content"]) for token in spec["added_tokens"])
     if special or not end or model.get("ignore_merges") or '"ByteLevel"' not in json.dumps(spec["pre_tokenizer"]):
         return None
+    shown = tokenizer.normalizer.normalize_str("AB.)") if tokenizer.normalizer else "AB.)"
+    if [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(shown)] != ["ab", ".)"]:
+        return None
     vocab = {token.replace(end, SPACE): i for token, i in model["vocab"].items()}
     ends = [(token[0], SPACE) for token in model["vocab"] if token[1:] == end]
     merges = [(a.replace(end, SPACE), b.replace(end, SPACE)) for a, b in model["merges"]]
@@ -187,10 +190,11 @@ def hilbert_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return index
 
 
-def portions(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` with about ``TEXT_BYTES`` of text each, more only for a single longer text."""
+def portions(batch: pa.RecordBatch, column: int, size: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with about ``size`` bytes of text each (if not given, ``TEXT_BYTES``), more only
+    for a single longer text."""
     sizes = pc.coalesce(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)
-    starts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // TEXT_BYTES)) + 1).tolist(), len(sizes)]
+    starts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // (size or TEXT_BYTES))) + 1).tolist(), len(sizes)]
     return (batch.slice(a, b - a) for a, b in zip(starts, starts[1:]) if b > a)
 
 

@@ -1,16 +1,19 @@
 """Token ids and alignments against the tokenizers themselves, on made-up texts with odd characters."""
 
+import json
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from adfunnel.llm import alignment, lexicon
+from adfunnel.llm import alignment, lexicon, packing
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 WORDS, BYTES, PIECES = (os.path.join(FOLDER, x) for x in (
@@ -49,6 +52,41 @@ def test_automaton_holds_its_words_only(tmp_path):
     assert len(found.keys) < sum(len(x) + 1 for x in words) - 7
 
 
+def compiled(path, tokenizer, words):
+    """A lexicon of ``words``."""
+    ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in sorted(words)]
+    np.save(path, lexicon.compile_words([word.encode() for word in sorted(words)], ids))
+    return lexicon.Lexicon(str(path))
+
+
+def test_memory_does_not_grow_with_the_words_seen(tmp_path):
+    """Made-up words, each in one text only."""
+    merger = packing.WordTokenizer(WORDS)
+    frequent = compiled(tmp_path / "words.npy", merger.tokenizer, ["the"])
+    sizes = []
+    tracemalloc.start()
+    for at in range(6):
+        texts = pa.array([" ".join(f"the w{at}x{i}x{j}" for j in range(100)) for i in range(100)])
+        lexicon.text_ids(texts, merger, frequent)
+        del texts
+        sizes.append(tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes())
+    tracemalloc.stop()
+    assert sizes[-1] - sizes[0] < 200_000  # 50,000 more words
+
+
+@pytest.mark.parametrize("lower", [True, False])
+def test_known_and_new_words_get_the_tokenizers_ids(tmp_path, lower):
+    spec = json.loads(Tokenizer.from_file(WORDS).to_str())
+    if not lower:
+        spec["normalizer"]["normalizers"].pop()
+    (tmp_path / "own.json").write_text(json.dumps(spec))
+    merger, plain = packing.WordTokenizer(str(tmp_path / "own.json")), Tokenizer.from_file(str(tmp_path / "own.json"))
+    frequent = compiled(tmp_path / "words.npy", plain, ["The", "end."])
+    for texts in ([], [None], ["", " "], ["The end.", None], ["New WORDS, only"], ["The New end.", None, "the END. The"]):
+        found = lexicon.text_ids(pa.array(["cut off", *texts], pa.string())[1:], merger, frequent)
+        assert found.to_pylist() == [plain.encode(x or "", add_special_tokens=False).ids for x in texts]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert lexicon.encode(empty, WORDS).collect() == []
