@@ -173,6 +173,7 @@ def encode(docs: DataFrame, tokenizer: str, size: int = 1 << 16, text: str = "te
         merger, frequent = word_tokenizer(tokenizer), Lexicon(SparkFiles.get(lexicon))
         for batch in (part for whole in batches for part in portions(whole, place, TEXT_BYTES)):
             yield batch.append_column("ids", text_ids(batch.column(place), merger, frequent))
+            pa.default_memory_pool().release_unused()  # several workers share an executor's memory
 
     schema = docs.withColumn("ids", F.array().cast("array<int>")).schema
     return docs.mapInArrow(run, schema)
@@ -190,6 +191,7 @@ def decode(ids: Column | str, tokenizer: str) -> Column:
                 for x in parts]
         joined = [pc.if_else(x.is_valid(), pc.binary_join(pa.ListArray.from_arrays(end, texts.take(x.flatten())), " "), None)
                   for x, end in zip(parts, ends)]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(joined) if joined else pa.array([], pa.string())
 
     return run(ids)
