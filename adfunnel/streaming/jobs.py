@@ -19,7 +19,7 @@ from adfunnel.functions.numeric import MONEY
 from adfunnel.functions.timeparse import event_time, utc_date, utc_hour
 from adfunnel.operators import messages as msg
 from adfunnel.operators import warehouse as wh
-from adfunnel.operators.events import FILLED_IDS, HOUR_KEY, fill_ids, is_stage
+from adfunnel.operators.events import FILLED_IDS, FUNNEL_COLUMNS, HOUR_KEY, fill_ids, is_stage
 from adfunnel.operators.funnel import MEASURES, finish_measures, funnel_aggregates
 from adfunnel.operators.jobchanges import VALUES
 from adfunnel.schemas import MESSAGE_FIELDS, MESSAGE_FIELDS_SCHEMA
@@ -139,6 +139,18 @@ def start_checkpoint(facts: FactTable, state_dir: str) -> int:
     return int(json.loads(files.read_text(path))["checkpoint_micros"])
 
 
+def arrivals_after(stream: DataFrame, lo: int) -> DataFrame:
+    """Each newly arrived event with a job and a time after ``lo`` (epoch microseconds) once, with the
+    columns that a load needs.
+
+    Spark cannot see which rows and columns a micro-batch's function uses, so the others are dropped
+    here, before events are shuffled by id and their ids are kept.
+    """
+    events = (stream.where(F.col("job_id").isNotNull()).withColumn("event_time", event_time("ts"))
+              .where(F.col("event_time") > F.timestamp_micros(F.lit(lo))))
+    return distinct_arrivals(events.select("create_time", "event_time", *FUNNEL_COLUMNS))
+
+
 def start_stream_load(stream: DataFrame, job: DataFrame, facts: FactTable, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Keep appending hourly facts of newly arrived events after the start checkpoint.
@@ -150,12 +162,10 @@ def start_stream_load(stream: DataFrame, job: DataFrame, facts: FactTable, check
     """
     name = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
     lo = start_checkpoint(facts, f"{checkpoint.rstrip('/')}_start")
-    unique = distinct_arrivals(stream.where(F.col("job_id").isNotNull()))
+    unique = arrivals_after(stream, lo)
 
     def write(batch: DataFrame, batch_id: int):
-        taken = (batch.withColumn("event_time", event_time("ts"))
-                 .where(F.col("event_time") > F.timestamp_micros(F.lit(lo)))
-                 .withColumns({"date": utc_date("event_time"), "hour": utc_hour("event_time")}))
+        taken = batch.withColumns({"date": utc_date("event_time"), "hour": utc_hour("event_time")})
         aggs = wh.slice_aggregates(taken).persist()
         try:
             stamp = aggs.agg(F.max(F.unix_micros("newest"))).first()[0]

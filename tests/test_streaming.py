@@ -80,6 +80,35 @@ def test_stream_load_restart_neither_loses_nor_repeats(spark, data_dir, split_lo
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_stream_load_keeps_ids_of_taken_events_only(spark, tmp_path):
+    """Copies count once, and events that the load doesn't take are dropped before ids are kept."""
+    made_up = [("a", 1, "click", 2, "2024-05-02 10:00:00"), ("a", 1, "click", 2, "2024-05-02 10:00:00"),
+               ("b", 1, "click", None, "2024-05-02 10:59:59"), ("c", 1, None, None, "2024-05-02 11:00:00"),
+               ("old", 1, "click", 5, "2024-04-30 10:00:00"), ("at start", 1, "click", 5, "2024-05-01 00:00:00"),
+               ("no job", None, "click", 5, "2024-05-02 10:00:00"), ("no time", 1, "click", 5, None),
+               ("bad time", 1, "click", 5, "2024-05-02T10:00:00Z")]
+    names = ("create_time", "job_id", "custom_track", "bid", "ts")
+    rows = [tuple(dict(zip(names, r)).get(c) for c in TRACKING_SCHEMA.names) for r in made_up]
+    spark.createDataFrame(rows, TRACKING_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "landed"))
+    job = spark.createDataFrame([(1, 7)], "id long, company_id long")
+    facts, checkpoint = FactTable(spark, work_dir(spark, "narrow")), work_dir(spark, "narrow-ck")
+    start = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    jobs.HadoopFiles(spark, checkpoint).create_exclusive(
+        f"{checkpoint}_start/start.json", f'{{"checkpoint_micros": {int(start.timestamp()) * 1_000_000}}}')
+    stream = spark.readStream.schema(TRACKING_SCHEMA).parquet(str(tmp_path / "landed"))
+    query = jobs.start_stream_load(stream, job, facts, checkpoint, DRAIN)
+    query.awaitTermination()
+    got = facts.read().select("job_id", "hour", "publisher_id", "company_id", "click", "spend_hour").collect()
+    assert [tuple(r) for r in got] == [(1, 10, 0, 7, 2, 2.0)]
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == 3
+
+
+def test_stream_load_moves_only_the_columns_it_needs(spark, tmp_path):
+    stream = spark.readStream.schema(TRACKING_SCHEMA).parquet(str(tmp_path))
+    assert set(jobs.arrivals_after(stream, 0).columns) == {
+        "create_time", "event_time", "read_at", "job_id", "custom_track", "bid", "publisher_id", "campaign_id", "group_id"}
+
+
 def test_stream_dedupe_passes_each_event_once(spark, split_log):
     folder, _ = split_log
     out = work_dir(spark, "clean")
