campaign_move_effect: the log is read and moved once, not twice

Symptom: comparing a job's weeks around a move shuffled three times as many bytes as the log it read.
Evidence: the sums within a day and the sums over days each scanned, de-duplicated and grouped the whole log, as the two plans kept different columns and could not share a shuffle; views and other actions that no figure counts were moved too.
Fix: only clicks and qualified applications are de-duplicated, and the first row of each day carries the day's totals to the sum over days, so one pass serves both and their join is gone.
Effect: at 1 GB of input CPU 640 -> 385 s, shuffle 2.13 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.25 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 2002 -> 1051 s, shuffle 12.94 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 1.52 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 839 -> 503 MB; with hot keys, at 1 GB of input CPU 625 -> 355 s, shuffle 2.09 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.25 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -27,22 +27,28 @@ def totals_until(events: DataFrame, points: DataFrame) -> DataFrame:
     spend before that second.
 
     Events are summed per second, then within each day and over the days, so a busy job's events are
-    spread over its days, however many points it has.
+    spread over its days, however many points it has. Each day's first row takes the day's totals on,
+    so the events are read and moved once for both sums.
     """
     second, click = F.unix_seconds("event_time"), F.col("custom_track") == "click"
-    sums = events.groupBy("job_id", second.alias("second")).agg(
-        F.count_if(click).alias("clicks"), F.count_if(F.col("custom_track") == "qualified").alias("qualified"),
+    counted = events.where(F.col("custom_track").isin("click", "qualified"))
+    sums = counted.groupBy("job_id", second.alias("second")).agg(
+        F.count_if(click).alias("clicks"), F.count_if(~click).alias("qualified"),
         F.coalesce(F.sum(F.when(click, F.coalesce("bid", F.lit(0)).cast(MONEY))), F.lit(0)).alias("spend"))
-    asked = F.struct(*(c for c in points.columns if c not in ("job_id", "second")))
-    rows = (sums.unionByName(points.select("job_id", "second", asked.alias("point")), allowMissingColumns=True)
-            .withColumn("day", F.floor(F.col("second") / DAY)))
-    in_day = Window.partitionBy("job_id", "day").orderBy("second").rangeBetween(Window.unboundedPreceding, -1)
+    asked = F.struct("second", *(c for c in points.columns if c not in ("job_id", "second")))
+    placed = points.dropna(subset=["job_id", "second"]).select("job_id", "second", asked.alias("point"))
+    rows = sums.unionByName(placed, allowMissingColumns=True).withColumn("day", F.floor(F.col("second") / DAY))
+    in_day = Window.partitionBy("job_id", "day").orderBy("second")
+    before = in_day.rangeBetween(Window.unboundedPreceding, -1)
+    all_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first = F.row_number().over(in_day) == 1
+    today = rows.select("job_id", "day", "point", first.alias("first"), *(F.sum(c).over(before).alias(c) for c in TOTALS),
+                        *(F.when(first, F.sum(c).over(all_day)).alias(f"{c}_day") for c in TOTALS))
     days_before = Window.partitionBy("job_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy("job_id", "day").agg(*(F.sum(c).alias(c) for c in TOTALS))
-    earlier = days.select("job_id", "day", *(F.sum(c).over(days_before).alias(f"{c}_earlier") for c in TOTALS))
-    today = rows.select("job_id", "day", "second", "point", *(F.sum(c).over(in_day).alias(c) for c in TOTALS))
-    return today.where("point is not null").join(earlier, ["job_id", "day"]).select(
-        "job_id", "second", "point.*",
+    until = today.where("first or point is not null").select(
+        "job_id", "point", *TOTALS, *(F.sum(f"{c}_day").over(days_before).alias(f"{c}_earlier") for c in TOTALS))
+    return until.where("point is not null").select(
+        "job_id", "point.*",
         *((F.coalesce(c, F.lit(0)) + F.coalesce(f"{c}_earlier", F.lit(0))).alias(c) for c in TOTALS))
 
 

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from adfunnel.operators.jobchanges import click_billing, job_versions
+from adfunnel.operators.moves import totals_until
 from adfunnel.operators.similar import similar_jobs
 from adfunnel.schemas import JOB_CHANGES_SCHEMA
 from adfunnel.session import work_dir
@@ -67,6 +68,26 @@ def test_billing_finds_old_changes_and_repeated_clicks(spark):
         (1, 21): (1, 1, 0, 0, 0.0), (None, 2): (1, 0, 0, 1, 4.0), (2, 4): (1, 1, 0, 0, 0.0), (None, 4): (1, 1, 0, 0, 0.0)}
 
 
+def test_totals_until_equal_a_plain_count(spark):
+    """Several points and events in one second, days without either, and rows without a job or a time."""
+    rng, day = random.Random(2), 86_400
+    start = int(dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc).timestamp())
+    times = [start + rng.randrange(9) * day + rng.choice([0, 1, 40_000, day - 1]) for _ in range(400)]
+    events = [(rng.choice([1, 1, 1, 2]), rng.choice(["click", "qualified", "Click", "alive", None]), rng.choice([None, 0, 3]), t)
+              for t in times]
+    points = [(job, t + shift, name) for name, (job, t, shift) in enumerate(
+        (job, t, shift) for job in (1, 2, 3) for t in times[:12] for shift in (-day, 0, 1))]
+    log = spark.createDataFrame(events, "job_id long, custom_track string, bid int, second long").selectExpr(
+        "*", "timestamp_seconds(second) AS event_time").drop("second")
+    asked = spark.createDataFrame([*points, (None, start, -1), (1, None, -2)], "job_id long, second long, name int")
+    found = {r["name"]: (r["job_id"], r["second"], r["clicks"], r["qualified"], float(r["spend"]))
+             for r in totals_until(log, asked).collect()}
+    assert found == {name: (job, second, *(sum(e[0] == job and e[3] < second and e[1] == stage for e in events)
+                                           for stage in ("click", "qualified")),
+                            float(sum(e[2] or 0 for e in events if e[0] == job and e[3] < second and e[1] == "click")))
+                     for job, second, name in points}
+
+
 @pytest.mark.parametrize("busy", [2, 5, 1000])
 def test_similar_jobs_equal_all_pairs(spark, busy):
     """One user clicks every job, a few click many."""

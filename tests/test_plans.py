@@ -40,3 +40,12 @@ def test_company_attribution_aggregates_before_join(spark, sf001):
     assert join_at > 0
     assert "Aggregate" in formatted[join_at:]
     assert os.path.isdir(sf001)
+
+
+def test_campaign_moves_read_the_log_once(spark, sf001):
+    from adfunnel.plans import jobs
+    formatted = _formatted(spark, jobs.campaign_move_effect(spark, sf001))
+    tree = formatted.split("\n\n")[0]
+    assert tree.count("Scan parquet") == 2  # the log and the changes
+    assert "Join" not in tree
+    assert "In(custom_track, [click,qualified])" in formatted
