@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adfunnel.functions.numeric import MONEY, half_up_ratio
 from adfunnel.functions.timeparse import utc_date, utc_hour
 from adfunnel.operators.events import HOUR_KEY, STAGES
+from adfunnel.operators.funnel import stage_count
 from adfunnel.operators.reports import job_companies
 
 
@@ -51,24 +52,20 @@ def nullable_stage_rows(events: DataFrame) -> DataFrame:
 
     Keys whose six values are all present merge their stages into one row; a
     key holding a NULL id never equals another, so it yields one row per stage
-    present. Written as one aggregate and one re-aggregate instead of joins.
+    present. Written as one aggregate instead of joins.
     """
-    per_stage = events.groupBy(*HOUR_KEY, "custom_track").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("bid").cast(MONEY)).alias("bid_sum"),
-        F.count("bid").alias("bid_count"))
     complete = F.lit(True)
     for k in HOUR_KEY:
         complete = complete & F.col(k).isNotNull()
-    # Rows of incomplete keys keep their stage as a group key; complete keys merge.
-    tagged = per_stage.withColumn("part", F.when(complete, F.lit(None)).otherwise(F.col("custom_track")))
-    stage = F.col("custom_track")
-    merged = tagged.groupBy(*HOUR_KEY, "part").agg(
-        *[F.sum(F.when(stage == F.lit(s), F.col("n"))).alias(s) for s in STAGES],
-        F.sum(F.when(stage == F.lit("click"), F.col("bid_sum"))).alias("bid_sum"),
-        F.sum(F.when(stage == F.lit("click"), F.col("bid_count"))).alias("bid_count"))
+    # Events of incomplete keys keep their stage as a group key; those of complete keys merge.
+    part = F.when(~complete, F.col("custom_track")).alias("part")
+    click_bid = F.when(F.col("custom_track") == F.lit("click"), F.col("bid").cast(MONEY))
+    merged = events.groupBy(*HOUR_KEY, part).agg(
+        *[stage_count(s).alias(s) for s in STAGES],
+        F.sum(click_bid).alias("bid_sum"), F.count(click_bid).alias("bid_count"))
     return merged.select(
         *HOUR_KEY, "unqualified", "qualified", "conversion", "click",
-        F.when(F.col("click").isNotNull(), half_up_ratio(F.col("bid_sum"), F.col("bid_count"))).alias("bid_set"),
+        half_up_ratio(F.col("bid_sum"), F.col("bid_count")).alias("bid_set"),
         F.col("bid_sum").cast("double").alias("spend_hour"))
 
 

@@ -96,6 +96,22 @@ def test_nullable_merge_keeps_null_ids_apart(spark):
     assert len(job2) == 3
 
 
+def test_nullable_rows_skip_missing_bids(spark):
+    """Only click bids count, and a key with a NULL id keeps a row for each stage."""
+    day = dt.date(2024, 5, 2)
+    made_up = [(1, day, 9, 5, 6, 7, stage, bid) for stage, bid in (
+        ("click", 1), ("click", 2), ("click", None), ("qualified", 50), ("conversion", None))]
+    made_up += [(1, day, 10, 5, 6, 7, "click", None), (1, day, 11, 5, 6, 7, "unqualified", 9)]
+    made_up += [(1, day, 9, None, 6, 7, stage, bid) for stage, bid in (("click", 3), ("click", 4), ("qualified", 8))]
+    events = spark.createDataFrame(made_up, "job_id long, date date, hour int, publisher_id long, campaign_id long, "
+                                            "group_id long, custom_track string, bid int")
+    found = dimensions.nullable_stage_rows(events).drop("job_id", "date", "campaign_id", "group_id").collect()
+    assert {tuple(r) for r in found} == {
+        (9, 5, None, 1, 1, 3, 1.5, 3.0), (10, 5, None, None, None, 1, None, None), (11, 5, 1, None, None, None, None, None),
+        (9, None, None, None, None, 2, 3.5, 7.0), (9, None, None, 1, None, None, None, None)}
+    assert len(found) == 5
+
+
 def test_merge_by_joins_equals_one_pass(spark):
     from adfunnel.operators import funnel
     events = ev.funnel_events(tracking_df(spark))

@@ -49,3 +49,12 @@ def test_campaign_moves_read_the_log_once(spark, sf001):
     assert tree.count("Scan parquet") == 2  # the log and the changes
     assert "Join" not in tree
     assert "In(custom_track, [click,qualified])" in formatted
+
+
+def test_nullable_stage_rows_move_events_once(spark, sf001):
+    """One shuffle drops copies, one brings a key's events together."""
+    from adfunnel.operators import dimensions
+    from adfunnel.operators import events as ev
+    from adfunnel.sources.tables import read_table
+    events = ev.clean_events(read_table(spark, sf001, "tracking"), stages_only=True)
+    assert _formatted(spark, dimensions.nullable_stage_rows(events)).split("\n\n")[0].count("Exchange") == 2
